@@ -158,11 +158,25 @@ def inactive_clerks(orders: DataFrame, day: str) -> DataFrame:
 
 def approx_distinct_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per column: HyperLogLog++ estimate of distinct non-null values, and the exact row count.
-    One pass; each executor keeps one sketch per column."""
-    sketches = [F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(f"d{i}") for i, c in enumerate(df.columns)]
-    one = df.agg(F.count(F.lit(1)).alias("total_rows"), *sketches)
-    pairs = [F.struct(F.lit(c).alias("column_name"), F.col(f"d{i}").cast("double").alias("approx_distinct")) for i, c in enumerate(df.columns)]
-    return one.select("total_rows", F.inline(F.array(*pairs))).select("column_name", "approx_distinct", "total_rows")
+
+    Each row is unpivoted to one ``(column_name, 64-bit hash)`` pair per column, and one
+    sketch per column name is aggregated (partially on every executor). Keeping a single
+    sketch per group, instead of one per column in one wide buffer, keeps the aggregation
+    buffer small at the 1% error target.
+    """
+    pairs = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.when(F.col(f"`{c}`").isNull(), F.lit(None)).otherwise(F.xxhash64(F.col(f"`{c}`"))).alias("h"),
+        )
+        for c in df.columns
+    ]
+    long = df.select(F.inline(F.array(*pairs)))
+    per = long.groupBy("column_name").agg(
+        F.approx_count_distinct("h", rsd).cast("double").alias("approx_distinct"),
+        F.count(F.lit(1)).alias("total_rows"),
+    )
+    return per
 
 
 def time_component_share(*timestamps: DataFrame) -> DataFrame:
