@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -148,7 +149,7 @@ class Expectation:
     """One configured check, in the suite file's own vocabulary."""
 
     expectation_type: str
-    kwargs: Mapping[str, object]
+    kwargs: Mapping[str, Any]
 
 
 def parse_suite(suite: object, table: str | None = None) -> list[Expectation]:
@@ -160,7 +161,7 @@ def parse_suite(suite: object, table: str | None = None) -> list[Expectation]:
         suite = suite["expectations"]
     if not suite:
         return []
-    return [Expectation(e["expectation_type"], dict(e.get("kwargs", {}))) for e in suite]  # type: ignore[index]
+    return [Expectation(e["expectation_type"], dict(e.get("kwargs", {}))) for e in suite]
 
 
 def _type_matches(dt: DataType, expected: str) -> bool:
@@ -220,21 +221,21 @@ def run_suite(df: DataFrame, expectations: Iterable[Expectation]) -> DataFrame:
         kw = e.kwargs
         kind = e.expectation_type
         if kind == "expect_table_columns_to_match_ordered_list":
-            fixed(kind, None, list(df.columns) == list(kw["column_list"]))  # type: ignore[arg-type]
+            fixed(kind, None, list(df.columns) == list(kw["column_list"]))
         elif kind == "expect_table_columns_to_match_set":
-            wanted = set(kw["column_set"])  # type: ignore[arg-type]
+            wanted = set(kw["column_set"])
             ok = wanted == cols if kw.get("exact_match") else wanted <= cols
             fixed(kind, None, ok)
         elif kw.get("column") not in cols:
             continue
         elif kind == "expect_column_values_to_be_unique":
             c = F.col(f"`{kw['column']}`")
-            counted(kind, kw["column"], F.count(F.lit(1)) - F.count_distinct(F.struct(c)))  # type: ignore[arg-type]
+            counted(kind, kw["column"], F.count(F.lit(1)) - F.count_distinct(F.struct(c)))
         elif kind == "expect_column_values_to_not_be_null":
-            counted(kind, kw["column"], F.count_if(_missing(df, kw["column"])))  # type: ignore[arg-type]
+            counted(kind, kw["column"], F.count_if(_missing(df, kw["column"])))
         elif kind == "expect_column_values_to_be_between":
             name = kw["column"]
-            if not isinstance(df.schema[name].dataType, NumericType):  # type: ignore[index]
+            if not isinstance(df.schema[name].dataType, NumericType):
                 continue
             c = F.col(f"`{name}`")
             bad = F.lit(False)
@@ -242,18 +243,18 @@ def run_suite(df: DataFrame, expectations: Iterable[Expectation]) -> DataFrame:
                 bad = bad | (c < F.lit(kw["min_value"]))
             if kw.get("max_value") is not None:
                 bad = bad | (c > F.lit(kw["max_value"]))
-            counted(kind, name, F.count_if(F.coalesce(bad, F.lit(False))))  # type: ignore[arg-type]
+            counted(kind, name, F.count_if(F.coalesce(bad, F.lit(False))))
         elif kind == "expect_column_values_to_be_in_set":
             c = F.col(f"`{kw['column']}`")
-            values = list(kw["value_set"])  # type: ignore[arg-type]
-            counted(kind, kw["column"], F.count_if(c.isNotNull() & ~c.isin(values)))  # type: ignore[arg-type]
+            values = list(kw["value_set"])
+            counted(kind, kw["column"], F.count_if(c.isNotNull() & ~c.isin(values)))
         elif kind == "expect_column_values_to_match_regex":
             c = F.col(f"`{kw['column']}`").cast("string")
             pattern = f"^(?:{kw['regex']})"
-            counted(kind, kw["column"], F.count_if(c.isNotNull() & ~c.rlike(pattern)))  # type: ignore[arg-type]
+            counted(kind, kw["column"], F.count_if(c.isNotNull() & ~c.rlike(pattern)))
         elif kind == "expect_column_values_to_be_of_type":
-            dt = df.schema[kw["column"]].dataType  # type: ignore[index]
-            fixed(kind, kw["column"], _type_matches(dt, str(kw["type_"])))  # type: ignore[arg-type]
+            dt = df.schema[kw["column"]].dataType
+            fixed(kind, kw["column"], _type_matches(dt, str(kw["type_"])))
         else:
             raise ValueError(f"unknown expectation type {kind!r}")
 

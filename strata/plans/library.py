@@ -202,6 +202,13 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
+def _reader(spark: SparkSession, folder: str):
+    def read(name: str) -> DataFrame:
+        return read_table(spark, folder, name)
+
+    return read
+
+
 def _store(spark: SparkSession, label: str) -> TableStore:
     return TableStore(spark, fresh_folder(default_output_root(spark), label))
 
@@ -241,7 +248,7 @@ def run_popular_books(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_loan_foreign_key_check(spark: SparkSession, folder: str) -> DataFrame:
-    t = lambda n: _t(spark, folder, n)
+    t = _reader(spark, folder)
     return foreign_key_checks(t("lib_loans"), t("lib_books"), t("lib_users"), t("lib_authors"))
 
 

@@ -184,6 +184,13 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
+def _reader(spark: SparkSession, folder: str):
+    def read(name: str) -> DataFrame:
+        return read_table(spark, folder, name)
+
+    return read
+
+
 def run_high_value_lines(spark: SparkSession, folder: str) -> DataFrame:
     return high_value_lines(_t(spark, folder, "lineitem"))
 
@@ -193,7 +200,7 @@ def run_part_buyers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_nation_customer_totals(spark: SparkSession, folder: str) -> DataFrame:
-    t = lambda n: _t(spark, folder, n)
+    t = _reader(spark, folder)
     return nation_customer_totals(t("customer"), t("nation"), t("orders"), t("lineitem"), "NATION_3")
 
 
@@ -206,12 +213,12 @@ def run_multi_supplier_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_order_line_detail(spark: SparkSession, folder: str) -> DataFrame:
-    t = lambda n: _t(spark, folder, n)
+    t = _reader(spark, folder)
     return order_line_detail(t("orders"), t("lineitem"), t("customer"), t("part"))
 
 
 def run_last_purchase_category(spark: SparkSession, folder: str) -> DataFrame:
-    t = lambda n: _t(spark, folder, n)
+    t = _reader(spark, folder)
     return last_purchase_category(t("customer"), t("orders"), t("lineitem"), t("part"))
 
 
@@ -232,7 +239,7 @@ def run_suspects_with_controls(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_late_orders_by_territory(spark: SparkSession, folder: str) -> DataFrame:
-    t = lambda n: _t(spark, folder, n)
+    t = _reader(spark, folder)
     return late_orders_by_territory(t("orders"), t("lineitem"), t("customer"), t("nation"))
 
 
