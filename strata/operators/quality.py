@@ -60,14 +60,17 @@ def _pct(part: Column, total: Column) -> Column:
     return F.when(total > 0, F.round(F.lit(100.0) * part / total, 2)).otherwise(F.lit(0.0))
 
 
-def profile_nulls(df: DataFrame) -> DataFrame:
+def profile_nulls(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per column: ``null_count`` (NaN counts as missing), ``null_percentage`` (2 dp),
-    ``has_nulls`` and ``total_rows``. One pass over the data."""
-    counts = [F.count_if(_missing(df, c)).alias(f"n{i}") for i, c in enumerate(df.columns)]
-    one = df.agg(F.count(F.lit(1)).alias("total_rows"), *counts)
-    pairs = [F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("null_count")) for i, c in enumerate(df.columns)]
-    rows = one.select("total_rows", F.inline(F.array(*pairs)))
+    ``has_nulls`` and ``total_rows``. One pass over the data; with ``by`` one profile per
+    group (for example per extraction request) in the same pass."""
+    cols = [c for c in df.columns if c not in by]
+    counts = [F.count_if(_missing(df, c)).alias(f"n{i}") for i, c in enumerate(cols)]
+    one = _grouped(df, by).agg(F.count(F.lit(1)).alias("total_rows"), *counts)
+    pairs = [F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("null_count")) for i, c in enumerate(cols)]
+    rows = one.select(*by, "total_rows", F.inline(F.array(*pairs)))
     return rows.select(
+        *by,
         "column_name",
         "null_count",
         _pct(F.col("null_count"), F.col("total_rows")).alias("null_percentage"),
@@ -76,15 +79,20 @@ def profile_nulls(df: DataFrame) -> DataFrame:
     )
 
 
-def profile_duplicates(df: DataFrame) -> DataFrame:
+def _grouped(df: DataFrame, by: Sequence[str]):
+    return df.groupBy(*by) if by else df.groupBy()
+
+
+def profile_duplicates(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Whole-row copies beyond the first of each set (NULL equals NULL, NaN equals NaN)."""
     groups = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
-    one = groups.agg(
+    one = _grouped(groups, by).agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("total_rows"),
         F.count(F.lit(1)).alias("_distinct"),
     )
     dup = F.col("total_rows") - F.col("_distinct")
     return one.select(
+        *by,
         "total_rows",
         dup.alias("duplicate_rows"),
         _pct(dup, F.col("total_rows")).alias("duplicate_percentage"),
@@ -182,14 +190,15 @@ def _type_matches(dt: DataType, expected: str) -> bool:
 CHECK_COLUMNS = "check_type string, column_name string, success boolean, element_count bigint, unexpected_count bigint"
 
 
-def run_suite(df: DataFrame, expectations: Iterable[Expectation]) -> DataFrame:
-    """Evaluate the suite; one row per check that ran.
+def run_suite(df: DataFrame, expectations: Iterable[Expectation], by: Sequence[str] = ()) -> DataFrame:
+    """Evaluate the suite; one row per check that ran (per group of ``by``).
 
     Columns: ``check_type, column_name, success, element_count, unexpected_count``. A check on
     a missing column is skipped. Counting checks fail when ``unexpected_count > 0``; schema
     checks (column list, type) carry a NULL ``unexpected_count``.
     """
-    cols = set(df.columns)
+    table_columns = [c for c in df.columns if c not in by]
+    cols = set(table_columns)
     aggs: list[Column] = [F.count(F.lit(1)).alias("_rows")]
     rows: list[Column] = []
 
@@ -221,7 +230,7 @@ def run_suite(df: DataFrame, expectations: Iterable[Expectation]) -> DataFrame:
         kw = e.kwargs
         kind = e.expectation_type
         if kind == "expect_table_columns_to_match_ordered_list":
-            fixed(kind, None, list(df.columns) == list(kw["column_list"]))
+            fixed(kind, None, table_columns == list(kw["column_list"]))
         elif kind == "expect_table_columns_to_match_set":
             wanted = set(kw["column_set"])
             ok = wanted == cols if kw.get("exact_match") else wanted <= cols
@@ -259,9 +268,10 @@ def run_suite(df: DataFrame, expectations: Iterable[Expectation]) -> DataFrame:
             raise ValueError(f"unknown expectation type {kind!r}")
 
     if not rows:
-        return df.sparkSession.createDataFrame([], CHECK_COLUMNS)
-    one = df.agg(*aggs)
-    return one.select(F.inline(F.array(*rows)))
+        key_types = ", ".join(f"{b} {df.schema[b].dataType.simpleString()}" for b in by)
+        return df.sparkSession.createDataFrame([], f"{key_types + ', ' if by else ''}{CHECK_COLUMNS}")
+    one = _grouped(df, by).agg(*aggs)
+    return one.select(*by, F.inline(F.array(*rows)))
 
 
 def expectation_summary(checks: DataFrame, nulls: DataFrame) -> DataFrame:
@@ -289,14 +299,21 @@ def expectation_summary(checks: DataFrame, nulls: DataFrame) -> DataFrame:
     )
 
 
-def quality_score(nulls: DataFrame, duplicates: DataFrame, checks: DataFrame) -> DataFrame:
+def quality_score(nulls: DataFrame, duplicates: DataFrame, checks: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``round(max(0, 100 - 0.1 * sum(null%) - 0.5 * duplicate% - 5 * failed checks), 2)``,
-    from the already rounded percentages; validation passes only with no failed check."""
-    n = nulls.agg(F.coalesce(F.sum("null_percentage"), F.lit(0.0)).alias("null_pct_sum"))
-    d = duplicates.select("duplicate_percentage")
-    f = checks.agg(F.count_if(~F.col("success")).cast("int").alias("failed_checks"))
+    from the already rounded percentages; validation passes only with no failed check.
+    With ``by``, one score per group; a group without checks has none failed."""
+    n = _grouped(nulls, by).agg(F.coalesce(F.sum("null_percentage"), F.lit(0.0)).alias("null_pct_sum"))
+    d = duplicates.select(*by, "duplicate_percentage")
+    f = _grouped(checks, by).agg(F.count_if(~F.col("success")).cast("int").alias("failed_checks"))
+    if by:
+        joined = n.join(d, list(by), "left").join(f, list(by), "left")
+    else:
+        joined = n.crossJoin(d).crossJoin(f)
+    joined = joined.withColumn("failed_checks", F.coalesce("failed_checks", F.lit(0)))
     raw = F.lit(100.0) - 0.1 * F.col("null_pct_sum") - 0.5 * F.col("duplicate_percentage") - 5 * F.col("failed_checks")
-    return n.crossJoin(d).crossJoin(f).select(
+    return joined.select(
+        *by,
         "null_pct_sum",
         "duplicate_percentage",
         "failed_checks",
