@@ -95,7 +95,7 @@ def build_fact(
     ``dimensions`` holds ``(column, name_expression, dimension_table, name_alias)``: the fact's
     ``column`` is replaced by the id of the dimension row whose name equals
     ``name_expression``; the matched name is kept as ``name_alias``. Inner joins, so a fact
-    whose value is missing from a dimension is dropped, as the reference load does.
+    whose value is missing from a dimension is dropped.
     """
     out = rows
     for column, name_expr, dim, alias in dimensions:
@@ -111,3 +111,35 @@ def unseen_keys(batch: DataFrame, loaded: DataFrame, key: str | Sequence[str]) -
     """Rows of ``batch`` whose key is not in ``loaded``: the insert-only half of a merge."""
     keys = [key] if isinstance(key, str) else list(key)
     return batch.join(loaded.select(*keys), keys, "left_anti")
+
+
+def assign_identity(df: DataFrame, order: Sequence[str], name: str = "id", seed: int = 1, step: int = 1,
+                    existing: DataFrame | None = None) -> DataFrame:
+    """Identity values ``seed + step * i`` in ``order``, continuing after the largest value
+    already in ``existing`` (an ``IDENTITY(seed, step)`` or serial column). Numbering is
+    distributed (see :func:`strata.operators.numbering.number_rows`)."""
+    if existing is None:
+        return number_rows(df, list(order), name=name, start=seed, step=step)
+    top = existing.agg(F.max(name).alias("_top"))
+    numbered = number_rows(df, list(order), name="_i", start=0)
+    start = F.coalesce(F.col("_top") + F.lit(step), F.lit(seed))
+    return numbered.crossJoin(F.broadcast(top)).withColumn(name, (start + F.col("_i") * step).cast("long")).drop("_i", "_top")
+
+
+def apply_defaults(rows: DataFrame, table_columns: Sequence[str], defaults: dict[str, object], types: dict[str, str]) -> DataFrame:
+    """Fill columns omitted from an insert with their defaults (NULL without one); a column
+    given explicitly keeps its value, even NULL."""
+    out = []
+    for c in table_columns:
+        if c in rows.columns:
+            out.append(F.col(c).cast(types[c]).alias(c))
+        else:
+            out.append(F.lit(defaults.get(c)).cast(types[c]).alias(c))
+    return rows.select(*out)
+
+
+def insert_through_view(base: DataFrame, rows: DataFrame, defaults: dict[str, object]) -> DataFrame:
+    """Rows inserted through a projection of ``base`` land in ``base``: missing columns take
+    their defaults. Returns the base table's next contents (write it as a new version)."""
+    types = {f.name: f.dataType.simpleString() for f in base.schema.fields}
+    return base.unionByName(apply_defaults(rows, base.columns, defaults, types))
