@@ -98,3 +98,22 @@ def ntile_global(
         .withColumn(name, tile.cast("int"))
         .drop("_pos", "_total")
     )
+
+
+def dense_ids(df: DataFrame, col: str, name: str = "id", start: int = 1, buckets: int | None = None) -> DataFrame:
+    """Distinct values of ``col`` (one row each) numbered ``start, start + 1, ...`` in an order
+    fixed by hashing, not by value.
+
+    Rows are spread over ``buckets`` by a hash of the value, numbered by value inside each
+    bucket, and shifted by the sizes of the buckets before them - one row per bucket meets in
+    one place. The hash is deterministic, so recomputing any part gives the same ids without a
+    checkpoint; use it where which id goes to which value is free (surrogate keys).
+    """
+    n = buckets or shuffle_partitions(df.sparkSession)
+    keyed = df.withColumn("_b", F.pmod(F.xxhash64(F.col(col)), F.lit(n)))
+    local = F.row_number().over(Window.partitionBy("_b").orderBy(col)) - 1
+    counts = keyed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select("_b", F.coalesce(before, F.lit(0)).alias("_offset"))
+    numbered = keyed.withColumn("_local", local).join(F.broadcast(offsets), "_b")
+    return numbered.withColumn(name, (F.lit(start) + F.col("_offset") + F.col("_local")).cast("long")).drop("_b", "_local", "_offset")

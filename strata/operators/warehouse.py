@@ -2,8 +2,8 @@
 ids, facts keyed by those ids, and incremental (insert-only) loads.
 
 All of these are relational compositions; the only global step, numbering new dimension names,
-goes through :func:`strata.operators.numbering.number_rows`, which never gathers the rows in
-one task.
+goes through :func:`strata.operators.numbering.dense_ids`, which never gathers the rows in one
+task.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.operators.numbering import number_rows
+from strata.operators.numbering import dense_ids, number_rows
 
 # A dimension side is broadcast only when its counted size is at or below this many rows;
 # larger sides fall back to a shuffled join.
@@ -69,7 +69,7 @@ def new_dimension_rows(
         top = existing.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long").alias("_top"))
     else:
         top = names.sparkSession.range(1).select(F.lit(0).cast("long").alias("_top"))
-    numbered = number_rows(distinct, ["name"], name="_n")
+    numbered = dense_ids(distinct, "name", name="_n")
     return numbered.crossJoin(F.broadcast(top)).select(
         (F.col("_top") + F.col("_n")).alias(id_col), "name"
     )
