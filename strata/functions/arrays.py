@@ -94,6 +94,25 @@ def scale_columns(m: Column | str, by: Column) -> Column:
     return F.transform(_c(m), lambda row: F.transform(row, lambda x, j: F.try_divide(x.cast("double"), F.get(by, j).cast("double"))))
 
 
+def reverse(col: Column | str) -> Column:
+    return F.reverse(_c(col))
+
+
+def column_mean(m: Column | str, cols: int) -> Column:
+    mat = _c(m)
+    return F.transform(F.sequence(F.lit(0), F.lit(cols - 1)), lambda j: array_sum(F.transform(mat, lambda row: F.get(row, j))) / F.size(mat))
+
+
+def random_ints(key: Column | str, n: int, low: int, high: int, seed: int = 0) -> Column:
+    """``n`` pseudo-random integers in ``[low, high)`` derived from a row key and a seed, so a
+    rerun or a recomputed partition gives the same values."""
+    k = _c(key)
+    return F.transform(
+        F.sequence(F.lit(0), F.lit(n - 1)),
+        lambda i: (F.pmod(F.xxhash64(k, i, F.lit(seed)), F.lit(high - low)) + low).cast("int"),
+    )
+
+
 def build(kind: str, n: int, value: float = 0.0) -> Column:
     """Literal vectors: ``zeros``/``full`` of length n, ``range`` 0..n-1, ``identity`` n x n."""
     if kind == "zeros":

@@ -231,6 +231,12 @@ def run_suite(df: DataFrame, expectations: Iterable[Expectation], by: Sequence[s
         kind = e.expectation_type
         if kind == "expect_table_columns_to_match_ordered_list":
             fixed(kind, None, table_columns == list(kw["column_list"]))
+        elif kind == "expect_compound_columns_to_be_unique":
+            group = list(kw["column_list"])
+            if not set(group) <= cols:
+                continue
+            tuple_col = F.struct(*[F.col(f"`{c}`") for c in group])
+            counted(kind, "+".join(group), F.count(F.lit(1)) - F.count_distinct(tuple_col))
         elif kind == "expect_table_columns_to_match_set":
             wanted = set(kw["column_set"])
             ok = wanted == cols if kw.get("exact_match") else wanted <= cols

@@ -89,6 +89,11 @@ def join(df: DataFrame, right: DataFrame, on: Keys | Column, how: str = "inner")
     return df.join(right, on, how)
 
 
+def join_bridge(df: DataFrame, bridge: DataFrame, right: DataFrame, left_on: Keys, right_on: Keys) -> DataFrame:
+    """Many-to-many through a link table (users, user_roles, roles): two inner joins."""
+    return df.join(bridge, left_on).join(right, right_on)
+
+
 def join_left_prefiltered(df: DataFrame, right: DataFrame, on: Keys, pred: Column) -> DataFrame:
     """Filter the right side first, so every left row survives."""
     return df.join(right.where(pred), on, "left")

@@ -60,6 +60,14 @@ def part_order_span(part: DataFrame, orders: DataFrame, lineitem: DataFrame) ->
     return part.select("p_partkey", "p_name").join(span, "p_partkey", "left")
 
 
+def part_order_span_filtered(part: DataFrame, orders: DataFrame, lineitem: DataFrame, colour: str) -> DataFrame:
+    """First and last order date of the parts of one colour (the first word of the name), with
+    their category; parts never ordered are kept, latest order first."""
+    parts = part.where(F.substring_index("p_name", " ", 1) == colour).select("p_partkey", "p_name", "p_type")
+    spans = part_order_span(parts, orders, lineitem).join(parts.select("p_partkey", "p_type"), "p_partkey")
+    return spans.orderBy(F.col("last_order").desc_nulls_last(), "p_partkey")
+
+
 def multi_supplier_customers(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
     lines = lineitem.select(F.col("l_orderkey").alias("o_orderkey"), "l_suppkey")
     joined = lines.join(orders.select("o_orderkey", "o_custkey"), "o_orderkey")

@@ -260,3 +260,29 @@ def test_csv_and_json_round_trip(spark, tmp_path):
     jpath = tmp_path / "rows.json"
     jpath.write_text(json.dumps([{"a": 1}, {"a": 2}]))
     assert files.read_json(spark, str(jpath), "a long", array_file=True).count() == 2
+
+
+def test_compound_unique_and_random_ints(spark):
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (None, None), (None, None)], "x int, y string")
+    r = Q.run_suite(df, [Q.Expectation("expect_compound_columns_to_be_unique", {"column_list": ["x", "y"]})]).first()
+    assert (r.column_name, r.unexpected_count, r.success) == ("x+y", 2, False)
+    keys = spark.range(0, 50).select(A.random_ints("id", 5, 10, 20, seed=3).alias("v"))
+    values = [x for r in keys.collect() for x in r.v]
+    assert all(10 <= x < 20 for x in values) and len(set(values)) > 5
+    again = [x for r in keys.collect() for x in r.v]
+    assert values == again
+
+
+def test_bridge_join_and_colour_span(spark, small):
+    from strata.plans import sales
+    from strata.session import read_table
+
+    users = spark.createDataFrame([(1, "ann"), (2, "bo")], "user_id long, username string")
+    links = spark.createDataFrame([(1, 10), (1, 11), (2, 11)], "user_id long, role_id long")
+    roles = spark.createDataFrame([(10, "admin"), (11, "reader")], "role_id long, name string")
+    got = sorted((r.username, r.name) for r in R.join_bridge(users, links, roles, "user_id", "role_id").collect())
+    assert got == [("ann", "admin"), ("ann", "reader"), ("bo", "reader")]
+    part = read_table(spark, small, "part")
+    colour = part.first().p_name.split(" ")[0]
+    spans = sales.part_order_span_filtered(part, read_table(spark, small, "orders"), read_table(spark, small, "lineitem"), colour).collect()
+    assert spans and all(r.p_name.split(" ")[0] == colour for r in spans)
