@@ -24,9 +24,12 @@ ORDER_STATUSES = ["F", "O", "P"]
 ORDER_PRIORITIES = ["1-URGENT", "2-HIGH", "3-MEDIUM", "4-NOT SPECIFIED", "5-LOW"]
 
 
-def distinct_orders(order_source: DataFrame) -> DataFrame:
-    """One row per order key, with the values of its earliest delivery."""
-    return first_delivery(order_source, "o_orderkey", "_loaded_at")
+def distinct_orders(order_source: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per order key, with the values of its earliest delivery. Name the ``columns``
+    a job needs: the struct aggregate that picks the earliest delivery would otherwise keep
+    every column alive and the scan could not prune any."""
+    keep = ["o_orderkey", "_loaded_at", *[c for c in (columns or order_source.columns) if c not in ("o_orderkey", "_loaded_at")]]
+    return first_delivery(order_source.select(*keep), "o_orderkey", "_loaded_at")
 
 
 def _year_range(year: int) -> tuple[str, str]:
@@ -74,7 +77,7 @@ def days_between_orders(orders: DataFrame) -> DataFrame:
     order of a day is compared with the customer's previous order day. That previous day comes
     from a per (customer, day) aggregate, so no task ever holds all of one customer's orders.
     """
-    o = distinct_orders(orders).select("o_orderkey", "o_custkey", "o_orderdate")
+    o = distinct_orders(orders, ["o_custkey", "o_orderdate"]).select("o_orderkey", "o_custkey", "o_orderdate")
     days = o.groupBy("o_custkey", "o_orderdate").agg(F.min("o_orderkey").alias("_first_key"))
     prev_day = F.lag("o_orderdate").over(Window.partitionBy("o_custkey").orderBy("o_orderdate"))
     days = days.withColumn("_prev_day", prev_day)
@@ -87,7 +90,7 @@ def days_between_orders(orders: DataFrame) -> DataFrame:
 
 def first_order_per_customer(orders: DataFrame) -> DataFrame:
     """Each customer's first order by date then key, with the customer's order count."""
-    o = distinct_orders(orders)
+    o = distinct_orders(orders, ["o_custkey", "o_orderdate", "o_totalprice"])
     per = o.groupBy("o_custkey").agg(
         F.min(F.struct("o_orderdate", "o_orderkey", "o_totalprice")).alias("_first"),
         F.count(F.lit(1)).alias("order_count"),
@@ -103,7 +106,7 @@ def first_order_per_customer(orders: DataFrame) -> DataFrame:
 
 def top_customer_orders(orders: DataFrame) -> DataFrame:
     """All orders of the customers with the most orders, ties kept."""
-    o = distinct_orders(orders)
+    o = distinct_orders(orders, ["o_custkey", "o_orderdate", "o_totalprice"])
     counts = o.groupBy("o_custkey").agg(F.count(F.lit(1)).alias("order_count"))
     top = counts.agg(F.max("order_count").alias("order_count"))
     leaders = counts.join(F.broadcast(top), "order_count")
@@ -114,7 +117,7 @@ def top_customer_orders(orders: DataFrame) -> DataFrame:
 
 def monthly_order_running_total(orders: DataFrame) -> DataFrame:
     """Orders per month (``2014/3 - March``) and the running total in calendar order."""
-    o = distinct_orders(orders)
+    o = distinct_orders(orders, ["o_orderdate"])
     per = o.groupBy(F.trunc("o_orderdate", "month").alias("_month")).agg(F.count(F.lit(1)).alias("orders"))
     # One row per calendar month: a bounded table, safe to order in one window.
     running = F.sum("orders").over(Window.orderBy("_month").rowsBetween(Window.unboundedPreceding, 0))
@@ -127,14 +130,9 @@ def monthly_order_running_total(orders: DataFrame) -> DataFrame:
 
 def order_status_pivot(orders: DataFrame, statuses: list[str] = ORDER_STATUSES) -> DataFrame:
     """Orders per year with one column per listed status; a status with none is NULL."""
-    o = distinct_orders(orders).where(F.col("o_orderstatus").isin(statuses))
-    counts = [
-        F.count(F.when(F.col("o_orderstatus") == s, 1)).alias(s) for s in statuses
-    ]
-    per = o.groupBy(F.year("o_orderdate").alias("order_year")).agg(*counts)
-    all_years = distinct_orders(orders).select(F.year("o_orderdate").alias("order_year")).distinct()
-    per = all_years.join(per, "order_year", "left")
-    return per.select("order_year", *[F.nullif(F.col(s), F.lit(0)).cast("long").alias(s) for s in statuses])
+    o = distinct_orders(orders, ["o_orderstatus", "o_orderdate"])
+    counts = [F.nullif(F.count(F.when(F.col("o_orderstatus") == s, 1)), F.lit(0)).alias(s) for s in statuses]
+    return o.groupBy(F.year("o_orderdate").alias("order_year")).agg(*counts)
 
 
 def late_arrivals(orders: DataFrame, late_days: int = 30) -> DataFrame:
