@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.sources.tables import TableStore
@@ -114,3 +114,51 @@ def snapshot_extracts(
         rows = extracts.where(F.col(time_col) == at).drop(time_col)
         snap.run(rows, at)
     return snap.versions()
+
+
+def replay_versions(extracts: DataFrame, time_col: str, key: Sequence[str], check_cols: Sequence[str]) -> DataFrame:
+    """Every version the run-by-run snapshot would hold after the last extract, computed in
+    one pass instead of one join per run.
+
+    Per key, the extract rows are ordered by time; a row opens a version when the key is new
+    or a checked column differs (NULL equal to NULL) from the key's previous extract row.
+    That previous row always carries the values of the key's open version: it either matched
+    it or opened it. A version ends when the key's next version opens. Each key's rows meet in
+    one task, and there are at most as many as there are extracts.
+    """
+    w = Window.partitionBy(*key).orderBy(time_col)
+    same = F.lit(True)
+    for c in check_cols:
+        same = same & F.col(c).eqNullSafe(F.lag(c).over(w))
+    first = F.lag(F.lit(1)).over(w).isNull()
+    opened = extracts.withColumn("_opens", first | ~same).where("_opens")
+    wv = Window.partitionBy(*key).orderBy(time_col)
+    cols = [c for c in extracts.columns if c != time_col]
+    return opened.select(
+        *cols,
+        F.col(time_col).alias("valid_from"),
+        F.lead(time_col).over(wv).alias("valid_to"),
+    )
+
+
+def snapshot_versions_by_run(versions: DataFrame, runs: DataFrame, time_col: str) -> DataFrame:
+    """The snapshot as each run left it: versions opened by then, with ``valid_to`` only when
+    closed by then. ``runs`` holds one row per run time."""
+    r = runs.select(F.col(time_col).alias("_run_at"))
+    joined = versions.join(F.broadcast(r), F.col("valid_from") <= F.col("_run_at"))
+    valid_to = F.when(F.col("valid_to") <= F.col("_run_at"), F.col("valid_to"))
+    return joined.withColumn("valid_to", valid_to)
+
+
+def snapshot_replay(
+    store: TableStore, name: str, extracts: DataFrame, time_col: str, key: Sequence[str], check_cols: Sequence[str]
+) -> DataFrame:
+    """Replay successive extracts: write each run's snapshot as a table version (one
+    ``_run_at`` partition per run, in a single write) and return the final versions."""
+    versions = replay_versions(extracts, time_col, key, check_cols)
+    runs = extracts.select(time_col).distinct()
+    by_run = snapshot_versions_by_run(versions, runs, time_col)
+    by_run.write.mode("append").partitionBy("_run_at").parquet(store.path(f"{name}_runs"))
+    written = store.read(f"{name}_runs")
+    last = written.agg(F.max("_run_at").alias("_last"))
+    return written.join(F.broadcast(last), F.col("_run_at") == F.col("_last")).drop("_run_at", "_last")

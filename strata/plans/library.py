@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.numbering import number_rows
 from strata.operators.quality import check_foreign_key, expect_format, test_is_recent
-from strata.operators.snapshots import Snapshot, snapshot_extracts
+from strata.operators.snapshots import Snapshot, snapshot_replay
 from strata.session import default_output_root, fresh_folder, read_table
 from strata.sources.tables import TableStore
 
@@ -290,14 +290,14 @@ def run_delete_loans_with_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_books_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return snapshot_extracts(
+    return snapshot_replay(
         _store(spark, "books_snapshot"), "snapshots.books", _t(spark, folder, "book_states"),
         "snapshot_at", ["book_id"], ["title", "author_id"],
     )
 
 
 def run_users_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return snapshot_extracts(
+    return snapshot_replay(
         _store(spark, "users_snapshot"), "snapshots.users", _t(spark, folder, "user_states"),
         "snapshot_at", ["user_id"], ["full_name", "email"],
     )
