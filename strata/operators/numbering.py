@@ -67,13 +67,15 @@ def global_rank(
 ) -> DataFrame:
     """``RANK()`` over the whole frame by one column: ties share the lowest position, gaps follow.
 
-    Range partitioning on the value alone keeps every tie in one partition, so the minimum
-    position per value is found without another shuffle of the rows.
+    Rows are numbered in value order, then each value's first position is found by a grouped
+    ``min`` (partially aggregated, so a value shared by very many rows collapses early) and
+    joined back, where adaptive execution can split a hot value's partition.
     """
     key = F.col(value).desc() if descending else F.col(value).asc()
     numbered = number_rows(df, [key], name="_pos", partitions=partitions)
-    first = F.min("_pos").over(Window.partitionBy(value))
-    return numbered.withColumn(name, first.cast("int")).drop("_pos")
+    first = numbered.groupBy(value).agg(F.min("_pos").alias("_first"))
+    joined = numbered.join(first, numbered[value].eqNullSafe(first[value])).drop(first[value])
+    return joined.withColumn(name, F.col("_first").cast("int")).drop("_pos", "_first")
 
 
 def ntile_global(
