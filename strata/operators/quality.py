@@ -118,22 +118,33 @@ def simple_type_name(dt: DataType) -> str:
     return dt.simpleString()
 
 
+# Bytes per non-null value of fixed-width types.
+FIXED_WIDTHS = {
+    "bigint": 8, "double": 8, "timestamp": 8, "timestamp_ntz": 8,
+    "int": 4, "float": 4, "date": 4,
+    "smallint": 2, "tinyint": 1, "boolean": 1,
+}
+
+
 def _byte_width(df: DataFrame, name: str) -> Column | None:
     dt = df.schema[name].dataType
     col = F.col(f"`{name}`")
     if isinstance(dt, StringType):
         return F.coalesce(F.sum(F.octet_length(col)), F.lit(0))
-    width = getattr(dt, "defaultSize", lambda: None)()
+    if isinstance(dt, DecimalType):
+        return F.count(col) * F.lit(8 if dt.precision <= 18 else 16)
+    width = FIXED_WIDTHS.get(dt.simpleString())
     if width is None:
         return None
-    return F.count(col) * F.lit(width)
+    # NaN is a missing value here, as in the null profile.
+    return F.count_if(~_missing(df, name)) * F.lit(width)
 
 
 def profile_schema(df: DataFrame) -> DataFrame:
     """Per column in table order: type, type class, row count and the table's data size.
 
     Size counts UTF-8 bytes of text and each type's fixed width for other non-null values
-    (8 for long, double and timestamp, 4 for int); nulls count 0.
+    (8 for long, double and timestamp, 4 for int); nulls and NaN count 0.
     """
     widths = [w for w in (_byte_width(df, c) for c in df.columns) if w is not None]
     size = sum(widths[1:], widths[0]) if widths else F.lit(0)
