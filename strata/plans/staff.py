@@ -47,10 +47,23 @@ def latest_records(staff: DataFrame) -> DataFrame:
 
 def salary_rank_in_department(staff: DataFrame) -> DataFrame:
     """Rank of each employee's latest salary in that record's department (descending, gaps on
-    ties). Ranks are over one row per employee, not per event."""
+    ties). Ranks are over one row per employee, not per event.
+
+    A rank is one plus the number of the department's employees paid more, so it is computed
+    from per (department, salary) counts - partially aggregated, one row per distinct salary -
+    and joined back, instead of sorting a large department's employees in one task.
+    """
     latest = latest_records(staff).where(F.col("salary").isNotNull())
-    rank = F.rank().over(Window.partitionBy("department").orderBy(F.col("salary").desc()))
-    return latest.select("id", "department", "salary", rank.cast("int").alias("rank"))
+    per = latest.groupBy("department", "salary").agg(F.count(F.lit(1)).alias("_n"))
+    above = F.sum("_n").over(
+        Window.partitionBy("department").orderBy(F.col("salary").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    ranks = per.select(
+        F.col("department").alias("_dept"), F.col("salary").alias("_salary"),
+        (F.coalesce(above, F.lit(0)) + 1).cast("int").alias("rank"),
+    )
+    cond = latest["department"].eqNullSafe(ranks["_dept"]) & (latest["salary"] == ranks["_salary"])
+    return latest.join(ranks, cond).select("id", "department", "salary", "rank")
 
 
 def top_earners_per_department(staff: DataFrame) -> DataFrame:

@@ -286,3 +286,23 @@ def test_bridge_join_and_colour_span(spark, small):
     colour = part.first().p_name.split(" ")[0]
     spans = sales.part_order_span_filtered(part, read_table(spark, small, "orders"), read_table(spark, small, "lineitem"), colour).collect()
     assert spans and all(r.p_name.split(" ")[0] == colour for r in spans)
+
+
+def test_results_do_not_depend_on_partitioning(spark, small):
+    from strata.operators.numbering import dense_ids
+    from strata.operators.windows import next_in_order
+    from strata.session import read_table
+
+    events = read_table(spark, small, "events")
+    outs = []
+    for n in (1, 3, 8):
+        ids = dense_ids(events.select("event_type").distinct(), "event_type", buckets=n)
+        nums = number_rows(events.select("event_id"), ["event_id"], partitions=n)
+        nxt = next_in_order(events.repartition(n), ["user_id"], ["ts", "event_id"], ["event_id"], F.to_date("ts"))
+        outs.append((
+            sorted(r.id for r in ids.collect()),
+            sorted((r.event_id, r.row_num) for r in nums.collect()),
+            sorted((r.event_id, r.next_event_id or -1) for r in nxt.collect()),
+        ))
+    assert outs[0] == outs[1] == outs[2]
+    assert outs[0][0] == list(range(1, len(outs[0][0]) + 1))
