@@ -9,12 +9,16 @@ micro-batch of the streaming load:
 4. swap date and status for dimension ids and append the facts.
 
 Each step's output lands in its own ``load_id=<id>`` partition of the target tables, dimensions
-before facts. Re-running a load id first ignores that id's own partition and then rewrites
-exactly the same rows, so a replayed micro-batch neither loses nor repeats anything.
+before facts. A load id whose partition is already committed is skipped; otherwise it is
+written into a fresh attempt folder of that partition, so a write interrupted by a failure
+leaves only hidden temporary files and its retry neither loses nor repeats rows, and no
+existing file is ever removed.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
@@ -61,29 +65,27 @@ class StarSchema:
         return self.store.exists(f"{name}.load_id={load_id}")
 
     def _write_partition(self, name: str, df: DataFrame, load_id: str) -> None:
-        (
-            df.withColumn("load_id", F.lit(load_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("load_id")
-            .parquet(self.store.path(name))
-        )
+        attempt = "a" + uuid.uuid4().hex[:12]
+        df.write.mode("errorifexists").parquet(f"{self.store.path(name)}/load_id={load_id}/attempt={attempt}")
 
     def _others(self, name: str, load_id: str) -> DataFrame | None:
         if not self.store.exists(name):
             return None
-        return self.store.read(name).where(F.col("load_id") != F.lit(load_id)).drop("load_id")
+        return self._table(name).where(F.col("load_id") != F.lit(load_id)).drop("load_id")
+
+    def _table(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.store.path(name)).drop("attempt")
 
     def dimension(self, name: str) -> DataFrame:
-        return self.store.read(name).drop("load_id")
+        return self._table(name).drop("load_id")
 
     def facts(self) -> DataFrame:
-        return self.store.read(self.FACT).drop("load_id")
+        return self._table(self.FACT).drop("load_id")
 
     def facts_of_load(self, load_id: str) -> DataFrame:
         if not self._committed(self.FACT, load_id):
             return self.spark.createDataFrame([], self._fact_schema())
-        return self.store.read(f"{self.FACT}.load_id={load_id}").select(*FACT_COLUMNS)
+        return self.spark.read.parquet(f"{self.store.path(self.FACT)}/load_id={load_id}").select(*FACT_COLUMNS)
 
     def _fact_schema(self) -> StructType:
         return StructType(

@@ -1,11 +1,15 @@
 """Path-addressed Parquet tables: create if missing, append, replace and versioned writes.
 
 No table format with in-place ``MERGE``/``DELETE`` is assumed; a changed table is computed as a
-``DataFrame`` and written to a new location (a new version), never over a path it reads.
+``DataFrame`` and written to a new location (a new version), never over a path it reads, and
+no write removes existing files: replacing a table adds a newer version that readers pick.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +37,15 @@ class TableStore:
         except AnalysisException:
             return False
 
+    VERSION = "table_version"
+
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The table; for a replaced table, its newest version only."""
+        df = self.spark.read.parquet(self.path(name))
+        if self.VERSION not in df.columns:
+            return df
+        latest = df.agg(F.max(self.VERSION)).first()[0]
+        return self.spark.read.parquet(f"{self.path(name)}/{self.VERSION}={latest}")
 
     def create_if_missing(self, name: str, schema: StructType) -> None:
         if not self.exists(name):
@@ -44,12 +55,14 @@ class TableStore:
         df.write.mode("append").parquet(self.path(name))
 
     def replace(self, name: str, df: DataFrame) -> None:
-        """Replace the table's contents. ``df`` must not read from the same table."""
-        df.write.mode("overwrite").parquet(self.path(name))
+        """Replace the table's contents: write them as a new version, named so versions sort
+        by write time; :meth:`read` returns the newest. Earlier versions are kept."""
+        stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(f"{self.path(name)}/{self.VERSION}={stamp}")
 
-    # Versioned tables: each write is a new ``version=N`` folder; readers take the newest.
+    # Numbered versions: each write is a new ``version=N`` folder, never written twice.
     def write_version(self, name: str, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path(name)}/version={version}")
+        df.write.mode("errorifexists").parquet(f"{self.path(name)}/version={version}")
 
     def read_version(self, name: str, version: int) -> DataFrame:
         return self.spark.read.parquet(f"{self.path(name)}/version={version}")

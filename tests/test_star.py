@@ -98,3 +98,26 @@ def test_stream_in_batches_with_restart_equals_batch_load(spark, small, tmp_path
     loads = StarSchema(spark, root).store.read(StarSchema.FACT).select("load_id").distinct().count()
     assert loads == 4
     assert FACT_COLUMNS == facts.columns
+
+
+def test_interrupted_write_is_invisible_and_retried(spark, small, tmp_path):
+    star = StarSchema(spark, str(tmp_path))
+    # An attempt that died before committing leaves only hidden temporary files.
+    partial = tmp_path / "silver" / "orders" / "load_id=x" / "attempt=adead" / "_temporary" / "0"
+    partial.mkdir(parents=True)
+    (partial / "part-00000.parquet").write_bytes(b"incomplete")
+    src = read_table(spark, small, "order_source")
+    star.load(src, "x")
+    assert natural(star.facts()) == normalized(duckdb_rows(small, EXPECTED_SQL, ["order_source"]))
+    check_ids(star)
+
+
+def test_replace_adds_a_version_and_reads_the_newest(spark, tmp_path):
+    from strata.sources.tables import TableStore
+
+    store = TableStore(spark, str(tmp_path))
+    store.replace("db.t", spark.createDataFrame([(1,)], "v int"))
+    store.replace("db.t", spark.createDataFrame([(2,), (3,)], "v int"))
+    assert sorted(r.v for r in store.read("db.t").collect()) == [2, 3]
+    versions = [p.name for p in (tmp_path / "db" / "t").iterdir() if p.name.startswith("table_version=")]
+    assert len(versions) == 2
