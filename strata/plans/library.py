@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from strata.operators.numbering import number_rows
 from strata.operators.quality import check_foreign_key, expect_format, test_is_recent
 from strata.operators.snapshots import Snapshot, snapshot_replay
-from strata.session import default_output_root, fresh_folder, read_table
+from strata.session import default_output_root, fresh_folder, read_table, utc_instants
 from strata.sources.tables import TableStore
 
 # Source table -> (staging model, key column) for the four library sources.
@@ -265,7 +265,7 @@ def run_duplicate_user_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_recent_users_test(spark: SparkSession, folder: str) -> DataFrame:
-    return test_is_recent(_t(spark, folder, "lib_users"), "created_at", "2025-01-01", years=5)
+    return utc_instants(test_is_recent(_t(spark, folder, "lib_users"), "created_at", "2025-01-01", years=5))
 
 
 def run_alert_on_bad_returns(spark: SparkSession, folder: str) -> DataFrame:
@@ -290,17 +290,17 @@ def run_delete_loans_with_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_books_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return snapshot_replay(
+    return utc_instants(snapshot_replay(
         _store(spark, "books_snapshot"), "snapshots.books", _t(spark, folder, "book_states"),
         "snapshot_at", ["book_id"], ["title", "author_id"],
-    )
+    ))
 
 
 def run_users_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return snapshot_replay(
+    return utc_instants(snapshot_replay(
         _store(spark, "users_snapshot"), "snapshots.users", _t(spark, folder, "user_states"),
         "snapshot_at", ["user_id"], ["full_name", "email"],
-    )
+    ))
 
 
 # Reference SQL (DuckDB dialect).

@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,3 +65,19 @@ def fresh_folder(root: str, label: str) -> str:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle parallelism, used to size range partitioning and salting."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def utc_instants(df: DataFrame) -> DataFrame:
+    """Zone-less timestamp columns that hold UTC wall-clock times, as timestamps (instants).
+
+    Apply it to a job's output, after its filters: a conversion on the scan side would keep
+    timestamp filters from reaching the Parquet reader.
+    """
+    zone = df.sparkSession.conf.get("spark.sql.session.timeZone")
+    out = []
+    for f in df.schema.fields:
+        col = F.col(f"`{f.name}`")
+        if f.dataType.typeName() == "timestamp_ntz":
+            col = F.convert_timezone(F.lit("UTC"), F.lit(zone), col).cast("timestamp")
+        out.append(col.alias(f.name))
+    return df.select(*out)
