@@ -112,8 +112,11 @@ def join_match_flag(df: DataFrame, right: DataFrame, on: Keys, pred: Column, fla
 
 
 def join_not_equal(df: DataFrame, right: DataFrame, a: str, b: str) -> DataFrame:
-    """Theta join on ``!=`` (nearly the full product); keep ``right`` small."""
-    return df.join(F.broadcast(right), F.col(a) != F.col(b))
+    """Theta join on ``!=`` (nearly the full product). ``right`` is broadcast only after
+    counting it; a large ``right`` makes this a nested-loop join over the product."""
+    from strata.operators.warehouse import join_checked
+
+    return join_checked(df, right, F.col(a) != F.col(b))
 
 
 def join_range(points: DataFrame, intervals: DataFrame, point: str, lo: str, hi: str, inclusive: bool = True) -> DataFrame:

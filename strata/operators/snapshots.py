@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.warehouse import join_checked
 from strata.sources.tables import TableStore
 
 
@@ -145,7 +146,7 @@ def snapshot_versions_by_run(versions: DataFrame, runs: DataFrame, time_col: str
     """The snapshot as each run left it: versions opened by then, with ``valid_to`` only when
     closed by then. ``runs`` holds one row per run time."""
     r = runs.select(F.col(time_col).alias("_run_at"))
-    joined = versions.join(F.broadcast(r), F.col("valid_from") <= F.col("_run_at"))
+    joined = join_checked(versions, r, F.col("valid_from") <= F.col("_run_at"))
     valid_to = F.when(F.col("valid_to") <= F.col("_run_at"), F.col("valid_to"))
     return joined.withColumn("valid_to", valid_to)
 

@@ -4,7 +4,7 @@ Stand-ins: a line's supplier plays the salesperson, ``p_type`` the product categ
 customer's nation the territory, and ``c_custkey div 10`` a person's manager.
 
 Joins are left to the optimizer and adaptive execution (which broadcasts a side only after
-measuring it); only ``nation`` - a fixed list of 25 rows - is broadcast by hint. Top-k
+measuring it); the nation table is broadcast only after counting it. Top-k
 reports are planned as ``TakeOrderedAndProject``; per-customer "first" or "top n" picks use
 aggregates or a window followed directly by a rank filter.
 """
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators.numbering import global_rank
+from strata.operators.warehouse import join_checked
 from strata.operators.windows import top_k_per_group
 from strata.session import read_table
 
@@ -40,7 +41,7 @@ def nation_customer_totals(customer: DataFrame, nation: DataFrame, orders: DataF
     """Per ordering customer of a nation: total line quantity and joined row count (an order
     without lines counts once)."""
     n = nation.where(F.col("n_name") == nation_name).select(F.col("n_nationkey").alias("c_nationkey"))
-    cust = customer.join(F.broadcast(n), "c_nationkey", "left_semi").select(F.col("c_custkey").alias("o_custkey"))
+    cust = join_checked(customer, n, "c_nationkey", "left_semi").select(F.col("c_custkey").alias("o_custkey"))
     o = orders.select("o_orderkey", "o_custkey").join(cust, "o_custkey", "left_semi")
     lines = lineitem.select(F.col("l_orderkey").alias("o_orderkey"), "l_quantity")
     joined = o.join(lines, "o_orderkey", "left")
@@ -142,9 +143,9 @@ def top_categories_wide(orders: DataFrame, lineitem: DataFrame, part: DataFrame,
 def top_nations_by_mean_order(orders: DataFrame, customer: DataFrame, nation: DataFrame, year: int, k: int = 3) -> DataFrame:
     lo, hi = f"{year}-01-01", f"{year + 1}-01-01"
     o = orders.where((F.col("o_orderdate") >= F.lit(lo).cast("timestamp_ntz")) & (F.col("o_orderdate") < F.lit(hi).cast("timestamp_ntz")))
-    joined = o.select("o_custkey", "o_totalprice").join(
+    joined = join_checked(o.select("o_custkey", "o_totalprice").join(
         customer.select(F.col("c_custkey").alias("o_custkey"), F.col("c_nationkey").alias("n_nationkey")), "o_custkey"
-    ).join(F.broadcast(nation.select("n_nationkey", "n_name")), "n_nationkey")
+    ), nation.select("n_nationkey", "n_name"), "n_nationkey")
     per = joined.groupBy("n_name").agg(F.avg("o_totalprice").alias("mean_totalprice"))
     top = per.orderBy(F.col("mean_totalprice").desc(), "n_name").limit(k)
     pos = F.row_number().over(Window.orderBy(F.col("mean_totalprice").desc(), "n_name")).cast("int")
@@ -178,8 +179,9 @@ def late_orders_by_territory(orders: DataFrame, lineitem: DataFrame, customer: D
     o = orders.select("o_orderkey", "o_custkey", F.date_add(F.to_date("o_orderdate"), due_days).alias("due_date")).join(
         shipped, "o_orderkey", "left"
     )
-    territory = customer.select(F.col("c_custkey").alias("o_custkey"), F.col("c_nationkey").alias("n_nationkey")).join(
-        F.broadcast(nation.select("n_nationkey", "n_name")), "n_nationkey"
+    territory = join_checked(
+        customer.select(F.col("c_custkey").alias("o_custkey"), F.col("c_nationkey").alias("n_nationkey")),
+        nation.select("n_nationkey", "n_name"), "n_nationkey",
     )
     rows = o.join(territory, "o_custkey")
     on_time = F.coalesce(F.to_date("ship_date") < F.col("due_date"), F.lit(False))
