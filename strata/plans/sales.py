@@ -221,6 +221,10 @@ def run_part_order_span(spark: SparkSession, folder: str) -> DataFrame:
     return part_order_span(_t(spark, folder, "part"), _t(spark, folder, "orders"), _t(spark, folder, "lineitem"))
 
 
+def run_colour_part_order_span(spark: SparkSession, folder: str) -> DataFrame:
+    return part_order_span_filtered(_t(spark, folder, "part"), _t(spark, folder, "orders"), _t(spark, folder, "lineitem"), "red")
+
+
 def run_multi_supplier_customers(spark: SparkSession, folder: str) -> DataFrame:
     return multi_supplier_customers(_t(spark, folder, "orders"), _t(spark, folder, "lineitem"))
 
@@ -282,6 +286,13 @@ FROM part p LEFT JOIN (lineitem l JOIN orders o ON o.o_orderkey = l.l_orderkey)
 GROUP BY p.p_partkey, p.p_name
 """
 
+COLOUR_PART_ORDER_SPAN_SQL = """
+SELECT p.p_partkey, p.p_name, min(o.o_orderdate) AS first_order, max(o.o_orderdate) AS last_order, p.p_type
+FROM part p LEFT JOIN (lineitem l JOIN orders o ON o.o_orderkey = l.l_orderkey) ON l.l_partkey = p.p_partkey
+WHERE split_part(p.p_name, ' ', 1) = 'red'
+GROUP BY p.p_partkey, p.p_name, p.p_type
+"""
+
 MULTI_SUPPLIER_CUSTOMERS_SQL = """
 SELECT o.o_custkey, count(DISTINCT l.l_suppkey) AS suppliers, count(DISTINCT o.o_orderkey) AS orders
 FROM orders o JOIN lineitem l ON l.l_orderkey = o.o_orderkey GROUP BY 1 HAVING count(DISTINCT l.l_suppkey) > 1

@@ -12,6 +12,7 @@ CASES = [
     (s.run_nation_customer_totals, s.NATION_CUSTOMER_TOTALS_SQL),
     (s.run_part_order_span, s.PART_ORDER_SPAN_SQL),
     (s.run_multi_supplier_customers, s.MULTI_SUPPLIER_CUSTOMERS_SQL),
+    (s.run_colour_part_order_span, s.COLOUR_PART_ORDER_SPAN_SQL),
     (s.run_order_line_detail, s.ORDER_LINE_DETAIL_SQL),
     (s.run_last_purchase_category, s.LAST_PURCHASE_CATEGORY_SQL),
     (s.run_top_categories_wide, s.TOP_CATEGORIES_WIDE_SQL),
