@@ -81,3 +81,29 @@ def test_overlap_days_equal_day_by_day_count(spark, spans):
     want = sorted((d, n) for d, n in counts.items() if n > 1)
     got = sorted((r.day, r.versions) for r in H.overlap_days(df, "product_id").collect())
     assert got == want
+
+
+@SLOW
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(1, 4), st.sampled_from(["a", "b", None]), st.integers(0, 2)),
+                min_size=1, max_size=40))
+def test_snapshot_replay_equals_brute_force(spark, rows):
+    from strata.operators.snapshots import replay_versions
+
+    # One row per (run, key): later duplicates of the same key in a run are dropped.
+    extracts = {}
+    for key, run, title, other in rows:
+        extracts.setdefault((run, key), (title, other))
+    data = [(dt.datetime(2024, 1, run), key, title, other) for (run, key), (title, other) in extracts.items()]
+    current, versions = {}, []
+    for at, key, title, other in sorted(data, key=lambda r: (r[0], r[1])):
+        if key in current and current[key]["title"] == title:
+            continue
+        if key in current:
+            current[key]["valid_to"] = at
+            versions.append(current[key])
+        current[key] = {"key": key, "title": title, "other": other, "valid_from": at, "valid_to": None}
+    versions.extend(current.values())
+    want = [(v["key"], v["title"], v["other"], v["valid_from"], v["valid_to"]) for v in versions]
+    df = spark.createDataFrame(data, "at timestamp_ntz, key long, title string, other long")
+    got = replay_versions(df, "at", ["key"], ["title"]).select("key", "title", "other", "valid_from", "valid_to")
+    assert normalized(got.collect()) == normalized(want)
