@@ -41,11 +41,15 @@ def load_listing(store: TableStore, pages: DataFrame, table: str = "shop.books",
     """Append the day's first ``n`` distinct titles to the books table, creating it if
     missing; an empty day fails instead of writing nothing."""
     records = listing_records(pages, ["page_id", "fetched_at"])
-    rows = first_distinct_titles(records, n)
-    if rows.limit(1).count() == 0:
-        raise ValueError("no listing records to load")
-    store.create_if_missing(table, rows.schema)
-    store.append(table, rows)
+    # At most n rows: kept in memory so the pages are parsed once for the check and the write.
+    rows = first_distinct_titles(records, n).persist()
+    try:
+        if rows.limit(1).count() == 0:
+            raise ValueError("no listing records to load")
+        store.create_if_missing(table, rows.schema)
+        store.append(table, rows)
+    finally:
+        rows.unpersist()
     return store.read(table)
 
 
