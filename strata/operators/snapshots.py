@@ -87,7 +87,9 @@ class Snapshot:
         self.store.write_version(f"{self.name}_current", opened.drop("_present"), self.runs)
         closed = closed.drop("_present")
         self.store.create_if_missing(f"{self.name}_history", closed.schema)
-        self.store.append(f"{self.name}_history", closed)
+        if current is not None:
+            # The first run closes nothing.
+            self.store.append(f"{self.name}_history", closed)
 
     def versions(self) -> DataFrame:
         current = self.store.read_version(f"{self.name}_current", self.runs)
