@@ -124,3 +124,27 @@ def test_streaming_ingestion_logs_each_valid_message_once(spark, small):
         if error is None and table.strip().lower() in stream_ing.SOURCES:
             valid += 1
     assert got.count() == valid == got.select("message_id").distinct().count()
+
+
+def test_ingestion_stream_in_batches_processes_each_message_once(spark, small, tmp_path):
+    import pyarrow.parquet as pq
+
+    from strata.sources.tables import TableStore
+
+    table = pq.read_table(f"{small}/ingest_messages.parquet").sort_by("publish_time")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    half = table.num_rows // 2
+    # The second file repeats the first file's last rows: redelivered messages.
+    pq.write_table(table.slice(0, half), str(landing / "part-0000.parquet"))
+    pq.write_table(table.slice(max(0, half - 5)), str(landing / "part-0001.parquet"))
+    run = stream_ing.IngestionRun(spark, small, TableStore(spark, str(tmp_path / "out")), "2025-01-01 00:00:00")
+    query = stream_ing.start_ingestion_stream(spark, str(landing), run, str(tmp_path / "ckpt"), files_per_batch=1)
+    query.awaitTermination()
+    assert query.exception() is None
+    executions = run.store.read(stream_ing.IngestionRun.EXECUTIONS)
+    quarantined = run.store.read("quarantine.messages")
+    raw = table.to_pandas().drop_duplicates("message_id")
+    assert executions.select("message_id").distinct().count() == executions.count()
+    seen = executions.select("message_id").union(quarantined.select("message_id"))
+    assert seen.distinct().count() == seen.count() == len(raw)
