@@ -132,10 +132,10 @@ def top_categories_wide(orders: DataFrame, lineitem: DataFrame, part: DataFrame,
         orders.select("o_orderkey", "o_custkey"), "o_orderkey"
     )
     spend = typed.groupBy("o_custkey", "o_orderkey", "p_type").agg(F.sum("l_extendedprice").alias("spend"))
-    # Two-phase top n: each input partition keeps its own top n per customer first, so a
-    # customer with very many orders is never sorted whole in one task.
+    # Top n per customer, limited per input partition before the shuffle, so a customer with
+    # very many orders is never sorted whole in one task.
     order = [F.col("spend").desc(), F.col("o_orderkey"), F.col("p_type")]
-    ranked = top_k_per_group(spend, ["o_custkey"], order, F.lit(n), name="_rn", keep_rank=True)
+    ranked = top_k_per_group(spend, ["o_custkey"], order, n, name="_rn", keep_rank=True)
     cols = [F.max(F.when(F.col("_rn") == i, F.col("p_type"))).alias(f"category_{i}") for i in range(1, n + 1)]
     return ranked.groupBy("o_custkey").agg(*cols)
 
