@@ -15,6 +15,11 @@ from pyspark.sql.types import StructType
 from strata.sources.tables import TableStore, with_strings
 
 
+def literal_table(spark: SparkSession, rows: list, schema: StructType | str | None = None) -> DataFrame:
+    """A small table from in-program rows; types are inferred when no schema is given."""
+    return spark.createDataFrame(rows, schema)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """CSV with a header row; quoted fields may hold the separator and escaped quotes."""
     reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
