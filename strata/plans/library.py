@@ -365,3 +365,27 @@ SELECT 'Loan data alert' AS subject, 'Loans returned before lending date' AS mes
   TIMESTAMP '2025-01-01 00:00:00' AS raised_at
 WHERE EXISTS (SELECT 1 FROM lib_loans WHERE return_date < loan_date)
 """
+
+BOOKS_SNAPSHOT_SQL = """
+WITH marked AS (
+  SELECT *, lag(snapshot_at) OVER w AS prev_at, lag(title) OVER w AS prev_title, lag(author_id) OVER w AS prev_author
+  FROM book_states WINDOW w AS (PARTITION BY book_id ORDER BY snapshot_at)),
+opened AS (
+  SELECT * FROM marked
+  WHERE prev_at IS NULL OR title IS DISTINCT FROM prev_title OR author_id IS DISTINCT FROM prev_author)
+SELECT book_id, title, author_id, published_year, snapshot_at AS valid_from,
+  lead(snapshot_at) OVER (PARTITION BY book_id ORDER BY snapshot_at) AS valid_to
+FROM opened
+"""
+
+USERS_SNAPSHOT_SQL = """
+WITH marked AS (
+  SELECT *, lag(snapshot_at) OVER w AS prev_at, lag(full_name) OVER w AS prev_name, lag(email) OVER w AS prev_email
+  FROM user_states WINDOW w AS (PARTITION BY user_id ORDER BY snapshot_at)),
+opened AS (
+  SELECT * FROM marked
+  WHERE prev_at IS NULL OR full_name IS DISTINCT FROM prev_name OR email IS DISTINCT FROM prev_email)
+SELECT user_id, full_name, email, created_at, snapshot_at AS valid_from,
+  lead(snapshot_at) OVER (PARTITION BY user_id ORDER BY snapshot_at) AS valid_to
+FROM opened
+"""

@@ -346,3 +346,13 @@ SELECT count(*) FILTER (WHERE ts <> date_trunc('day', ts)) AS with_time, count(t
   (count(*) FILTER (WHERE ts <> date_trunc('day', ts)))::DOUBLE / count(ts) AS share
 FROM v WHERE ts IS NOT NULL
 """
+
+ORDER_CODE_SET_CHECK_SQL = """
+SELECT 'o_orderstatus' AS column_name, count(o_orderstatus) = 0 AS success, count(o_orderstatus) AS unexpected_count,
+  coalesce(list_sort(list_distinct(list(o_orderstatus))), []) AS offenders
+FROM order_source WHERE o_orderstatus NOT IN ('F', 'O', 'P')
+UNION ALL
+SELECT 'o_orderpriority', count(o_orderpriority) = 0, count(o_orderpriority),
+  coalesce(list_sort(list_distinct(list(o_orderpriority))), [])
+FROM order_source WHERE o_orderpriority NOT IN ('1-URGENT', '2-HIGH', '3-MEDIUM', '4-NOT SPECIFIED', '5-LOW')
+"""

@@ -227,3 +227,22 @@ SELECT product_id, list_price, standard_cost, margin, margin::DOUBLE / list_pric
   CAST(ntile(4) OVER (ORDER BY margin::DOUBLE / list_price::DOUBLE * 100, product_id) AS INTEGER) AS quartile
 FROM m
 """
+
+HISTORY_PRICE_MISMATCH_SQL = f"""
+WITH m AS (SELECT product_id, list_price AS master_list_price FROM {_V}
+           QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY modified_date DESC, list_price DESC NULLS LAST) = 1),
+cur AS (SELECT product_id, start_date, list_price AS current_list_price FROM {_V} WHERE end_date IS NULL)
+SELECT c.product_id, c.start_date, m.master_list_price, c.current_list_price,
+  m.master_list_price - c.current_list_price AS difference
+FROM cur c JOIN m USING (product_id) WHERE m.master_list_price - c.current_list_price > 0
+"""
+
+SALES_OUTSIDE_WINDOW_SQL = """
+WITH w AS (SELECT product_id, min(start_date) AS sell_start, max(end_date) AS sell_end FROM price_history GROUP BY 1),
+s AS (SELECT l.l_orderkey, l.l_linenumber, l.l_partkey AS product_id, CAST(o.o_orderdate AS DATE) AS sale_date
+      FROM lineitem l JOIN orders o ON o.o_orderkey = l.l_orderkey)
+SELECT s.l_orderkey, s.l_linenumber, s.product_id, s.sale_date, w.sell_start, w.sell_end,
+  CASE WHEN s.sale_date < w.sell_start THEN w.sell_start - s.sale_date ELSE s.sale_date - w.sell_end END AS days_outside,
+  CASE WHEN s.sale_date < w.sell_start THEN 'Sold before start date' ELSE 'Sold after end date' END AS reason
+FROM s JOIN w USING (product_id) WHERE s.sale_date < w.sell_start OR s.sale_date > w.sell_end
+"""

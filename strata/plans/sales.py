@@ -340,3 +340,13 @@ SELECT c_custkey, c_name, true AS is_suspect FROM customer WHERE c_custkey IN (3
 UNION ALL
 (SELECT c_custkey, c_name, false FROM customer WHERE c_custkey NOT IN (3, 17, 29, 101) ORDER BY c_custkey LIMIT 100)
 """
+
+LATE_ORDERS_BY_TERRITORY_SQL = """
+WITH shipped AS (SELECT l_orderkey, max(l_shipdate) AS ship_date FROM lineitem GROUP BY 1),
+o AS (SELECT o.o_orderkey, o.o_custkey, CAST(o.o_orderdate AS DATE) + 30 AS due_date, s.ship_date
+      FROM orders o LEFT JOIN shipped s ON s.l_orderkey = o.o_orderkey)
+SELECT n.n_name, count(*) AS total_orders,
+  nullif(count(*) FILTER (WHERE NOT coalesce(CAST(o.ship_date AS DATE) < o.due_date, false)), 0) AS late_orders
+FROM o JOIN customer c ON c.c_custkey = o.o_custkey JOIN nation n ON n.n_nationkey = c.c_nationkey
+GROUP BY n.n_name
+"""

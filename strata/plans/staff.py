@@ -239,3 +239,12 @@ SELECT CAST(id AS VARCHAR) AS employee_id, coalesce(lastname, '') || ' ' || coal
   position, department, strftime(event_date, '%Y-%m-%d') AS event_date, CAST(salary AS VARCHAR) AS salary
 FROM staff_records
 """
+
+LOWEST_PAID_BUSY_SQL = """
+WITH busy AS (SELECT id, count(DISTINCT position) AS projects FROM staff_records GROUP BY id
+              HAVING count(DISTINCT position) >= 3),
+latest AS (SELECT * FROM staff_records WHERE salary IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY id ORDER BY event_date DESC, salary DESC, department DESC NULLS LAST,
+                                      lastname DESC NULLS LAST, firstname DESC NULLS LAST, position DESC NULLS LAST) = 1)
+SELECT l.id, l.lastname, b.projects, l.salary FROM latest l JOIN busy b USING (id) ORDER BY l.salary, l.id LIMIT 3
+"""
