@@ -389,3 +389,17 @@ SELECT user_id, full_name, email, created_at, snapshot_at AS valid_from,
   lead(snapshot_at) OVER (PARTITION BY user_id ORDER BY snapshot_at) AS valid_to
 FROM opened
 """
+
+LIBRARY_BUILD_SQL = """
+SELECT 'stg_authors__source' AS model, 'view' AS materialized, count(*) AS row_count FROM lib_authors
+UNION ALL SELECT 'stg_books__source', 'view', count(*) FROM lib_books
+UNION ALL SELECT 'stg_users__source', 'view', count(*) FROM lib_users
+UNION ALL SELECT 'stg_loans__source', 'view', count(*) FROM lib_loans
+UNION ALL SELECT 'dim_authors', 'table', count(*) FROM lib_authors
+UNION ALL SELECT 'dim_users', 'table', count(*) FROM lib_users
+UNION ALL SELECT 'fact_loans', 'table', count(*) FROM lib_loans
+UNION ALL SELECT 'dim_books', 'table', count(*) FROM lib_books
+UNION ALL SELECT 'fact_book_usage', 'table', count(DISTINCT book_id) + max(CASE WHEN book_id IS NULL THEN 1 ELSE 0 END) FROM lib_loans
+UNION ALL SELECT 'books_snapshots', 'snapshot', count(*) FROM lib_books
+UNION ALL SELECT 'users_snapshots', 'snapshot', count(*) FROM lib_users
+"""
