@@ -50,3 +50,16 @@ SELECT vec_id, CAST(len(embedding) AS INTEGER) AS size,
   CAST(len(list_distinct(embedding)) AS INTEGER) AS distinct_values
 FROM embeddings
 """
+
+EMBEDDING_MATRIX_REDUCE_SQL = """
+WITH m AS (
+  SELECT vec_id, list_transform(embedding, lambda x: CAST(round(CAST(x AS DOUBLE) * 100) AS INTEGER)) AS v
+  FROM embeddings WHERE len(embedding) = 64),
+mm AS (SELECT vec_id, list_transform(range(8), lambda i: v[i * 8 + 1 : i * 8 + 8]) AS r FROM m),
+c AS (SELECT vec_id, r, list_transform(range(8), lambda j: list_max(list_transform(r, lambda row: row[j + 1]))) AS col_max FROM mm)
+SELECT vec_id, col_max,
+  list_transform(r, lambda row: list_sum(row) / len(row)) AS row_mean,
+  list_transform(range(8), lambda i: r[i + 1][i + 1]) AS diagonal,
+  list_transform(r, lambda row: list_transform(range(8), lambda j: CASE WHEN col_max[j + 1] = 0 THEN NULL ELSE row[j + 1] / col_max[j + 1] END)) AS col_scaled
+FROM c
+"""
