@@ -26,6 +26,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[str, str] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name.replace('.', '/')}"
@@ -40,7 +41,10 @@ class TableStore:
     VERSION = "table_version"
 
     def read(self, name: str) -> DataFrame:
-        """The table; for a replaced table, its newest version only."""
+        """The table; for a replaced table, its newest version only (for a table this store
+        replaced itself, the version it wrote)."""
+        if name in self._written:
+            return self.spark.read.parquet(f"{self.path(name)}/{self.VERSION}={self._written[name]}")
         df = self.spark.read.parquet(self.path(name))
         if self.VERSION not in df.columns:
             return df
@@ -59,6 +63,8 @@ class TableStore:
         by write time; :meth:`read` returns the newest. Earlier versions are kept."""
         stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(f"{self.path(name)}/{self.VERSION}={stamp}")
+        # This store wrote the newest version itself, so reading it needs no lookup.
+        self._written[name] = stamp
 
     # Numbered versions: each write is a new ``version=N`` folder, never written twice.
     def write_version(self, name: str, df: DataFrame, version: int) -> None:
