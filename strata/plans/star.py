@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
@@ -41,13 +42,7 @@ FACT_COLUMNS = [
     "date_name",
 ]
 
-DIMENSION_SCHEMA = StructType(
-    [
-        StructField("id", LongType()),
-        StructField("name", StringType()),
-        StructField("load_id", StringType()),
-    ]
-)
+DIMENSION_SCHEMA = StructType([StructField("id", LongType()), StructField("name", StringType())])
 
 
 class StarSchema:
@@ -69,12 +64,17 @@ class StarSchema:
         df.write.mode("errorifexists").parquet(f"{self.store.path(name)}/load_id={load_id}/attempt={attempt}")
 
     def _others(self, name: str, load_id: str) -> DataFrame | None:
-        if not self.store.exists(name):
+        try:
+            table = self._table(name)
+        except AnalysisException:
             return None
-        return self._table(name).where(F.col("load_id") != F.lit(load_id)).drop("load_id")
+        return table.where(F.col("load_id") != F.lit(load_id)).drop("load_id")
 
     def _table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.store.path(name)).drop("attempt")
+        # The layout is this class's own, so the schema is given instead of inferred.
+        data = self._fact_schema() if name == self.FACT else DIMENSION_SCHEMA
+        schema = StructType([*data.fields, StructField("load_id", StringType()), StructField("attempt", StringType())])
+        return self.spark.read.schema(schema).parquet(self.store.path(name)).drop("attempt")
 
     def dimension(self, name: str) -> DataFrame:
         return self._table(name).drop("load_id")
@@ -85,7 +85,8 @@ class StarSchema:
     def facts_of_load(self, load_id: str) -> DataFrame:
         if not self._committed(self.FACT, load_id):
             return self.spark.createDataFrame([], self._fact_schema())
-        return self.spark.read.parquet(f"{self.store.path(self.FACT)}/load_id={load_id}").select(*FACT_COLUMNS)
+        path = f"{self.store.path(self.FACT)}/load_id={load_id}/*"
+        return self.spark.read.schema(self._fact_schema()).parquet(path).select(*FACT_COLUMNS)
 
     def _fact_schema(self) -> StructType:
         return StructType(
