@@ -39,10 +39,11 @@ def snapshot_step(
     run_at: Column,
 ) -> tuple[DataFrame, DataFrame]:
     """One run. Returns ``(open_after_run, closed_by_run)``; both carry the extract's columns
-    plus ``valid_from`` and ``valid_to``."""
+    plus ``valid_from`` and ``valid_to``. Both inputs carry a non-null ``_present`` column,
+    which tells after the full outer join which side a key came from."""
     value_cols = [c for c in extract.columns if c not in key]
     if open_versions is None:
-        opened = extract.select(*extract.columns, run_at.alias("valid_from"), F.lit(None).cast(run_at_type(run_at, extract)).alias("valid_to"))
+        opened = extract.select(*extract.columns, run_at.alias("valid_from"), F.lit(None).cast(_type_name(run_at, extract)).alias("valid_to"))
         empty = opened.limit(0)
         return opened, empty
     e = extract.alias("e")
@@ -62,7 +63,7 @@ def snapshot_step(
     return kept.unionByName(opened), closed
 
 
-def run_at_type(run_at: Column, frame: DataFrame) -> str:
+def _type_name(run_at: Column, frame: DataFrame) -> str:
     return frame.select(run_at.alias("_t")).schema["_t"].dataType.simpleString()
 
 
