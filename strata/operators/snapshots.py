@@ -86,11 +86,8 @@ class Snapshot:
         opened, closed = snapshot_step(current, marked, self.key, self.check_cols, run_at)
         self.runs += 1
         self.store.write_version(f"{self.name}_current", opened.drop("_present"), self.runs)
-        closed = closed.drop("_present")
-        self.store.create_if_missing(f"{self.name}_history", closed.schema)
-        if current is not None:
-            # The first run closes nothing.
-            self.store.append(f"{self.name}_history", closed)
+        # The first run closes nothing; its empty append creates the history table.
+        self.store.append(f"{self.name}_history", closed.drop("_present"))
 
     def versions(self) -> DataFrame:
         current = self.store.read_version(f"{self.name}_current", self.runs)

@@ -151,7 +151,6 @@ def delete_with_audit(
         top_row = store.read(audit_table).agg(F.max("audit_id")).first()
         top = int(top_row[0]) if top_row and top_row[0] is not None else 0
     audit = number_rows(deleted, ["_k", "row_id"], name="audit_id", start=top + 1).select("audit_id", "row_id")
-    store.create_if_missing(audit_table, audit.schema)
     store.append(audit_table, audit)
     return store.read(audit_table).where(F.col("audit_id") > top)
 
@@ -276,7 +275,6 @@ def run_alert_on_bad_returns(spark: SparkSession, folder: str) -> DataFrame:
         "Loans returned before lending date",
         "2025-01-01 00:00:00",
     )
-    store.create_if_missing("alerts", alert.schema)
     store.append("alerts", alert)
     return store.read("alerts")
 

@@ -46,7 +46,6 @@ def load_listing(store: TableStore, pages: DataFrame, table: str = "shop.books",
     try:
         if rows.limit(1).count() == 0:
             raise ValueError("no listing records to load")
-        store.create_if_missing(table, rows.schema)
         store.append(table, rows)
     finally:
         rows.unpersist()

@@ -56,6 +56,8 @@ class TableStore:
             self.spark.createDataFrame([], schema).write.mode("append").parquet(self.path(name))
 
     def append(self, name: str, df: DataFrame) -> None:
+        """Append rows; the first append creates the table, with its schema even when there
+        are no rows."""
         df.write.mode("append").parquet(self.path(name))
 
     def replace(self, name: str, df: DataFrame) -> None:
