@@ -37,3 +37,18 @@ def test_timestamp_range_pushed_and_nations_broadcast(spark, small):
     text = plan(sales.top_nations_by_mean_order(t("orders"), t("customer"), t("nation"), 1997))
     assert "GreaterThanOrEqual(o_orderdate,1997-01-01T00:00)" in text
     assert "BroadcastExchange" in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_fact_build_joins_counted_dimensions_by_broadcast(spark, small, tmp_path):
+    from pyspark.sql import functions as F
+
+    from strata.operators.warehouse import build_dimension, build_fact, first_delivery
+
+    orders = first_delivery(read_table(spark, small, "order_source"), "o_orderkey", "_loaded_at")
+    orders = orders.withColumn("_date_name", F.date_format("o_orderdate", "yyyy-MM-dd"))
+    dates = build_dimension(orders, "_date_name")
+    dates.write.parquet(str(tmp_path / "dates"))
+    facts = build_fact(orders, [("o_orderdate", F.col("_date_name"), spark.read.parquet(str(tmp_path / "dates")), "date_name")])
+    text = plan(facts)
+    assert "BroadcastHashJoin" in text
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
