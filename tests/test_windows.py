@@ -107,3 +107,21 @@ def test_snapshot_replay_equals_brute_force(spark, rows):
     df = spark.createDataFrame(data, "at timestamp_ntz, key long, title string, other long")
     got = replay_versions(df, "at", ["key"], ["title"]).select("key", "title", "other", "valid_from", "valid_to")
     assert normalized(got.collect()) == normalized(want)
+
+
+@SLOW
+@given(st.lists(st.tuples(st.integers(0, 5), st.integers(0, 20), st.sampled_from(["x", "y", None])), min_size=1, max_size=50))
+def test_first_delivery_and_dense_ids(spark, rows):
+    from strata.operators.numbering import dense_ids
+    from strata.operators.warehouse import first_delivery
+
+    data = [(k, dt.datetime(2024, 1, 1) + dt.timedelta(minutes=m), v) for k, m, v in rows]
+    df = spark.createDataFrame(data, "k long, at timestamp_ntz, v string")
+    got = {r.k: (r.at, r.v) for r in first_delivery(df, "k", "at").collect()}
+    for k in {r[0] for r in data}:
+        earliest = min(r[1] for r in data if r[0] == k)
+        candidates = {r[2] for r in data if r[0] == k and r[1] == earliest}
+        assert got[k][0] == earliest and got[k][1] in candidates
+    names = df.select("v").where("v IS NOT NULL").distinct()
+    ids = [r.id for r in dense_ids(names, "v", buckets=3).collect()]
+    assert sorted(ids) == list(range(1, len(ids) + 1))
