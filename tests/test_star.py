@@ -119,5 +119,7 @@ def test_replace_adds_a_version_and_reads_the_newest(spark, tmp_path):
     store.replace("db.t", spark.createDataFrame([(1,)], "v int"))
     store.replace("db.t", spark.createDataFrame([(2,), (3,)], "v int"))
     assert sorted(r.v for r in store.read("db.t").collect()) == [2, 3]
+    # Another reader finds the newest version by looking it up.
+    assert sorted(r.v for r in TableStore(spark, str(tmp_path)).read("db.t").collect()) == [2, 3]
     versions = [p.name for p in (tmp_path / "db" / "t").iterdir() if p.name.startswith("table_version=")]
     assert len(versions) == 2
