@@ -401,3 +401,14 @@ UNION ALL SELECT 'fact_book_usage', 'table', count(DISTINCT book_id) + max(CASE
 UNION ALL SELECT 'books_snapshots', 'snapshot', count(*) FROM lib_books
 UNION ALL SELECT 'users_snapshots', 'snapshot', count(*) FROM lib_users
 """
+
+DELETE_LOANS_WITH_AUDIT_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY loan_id) AS BIGINT) AS audit_id, CAST(loan_id AS VARCHAR) AS row_id
+FROM lib_loans WHERE return_date < loan_date
+"""
+
+POPULAR_BOOKS_SQL = """
+SELECT b.title, count(*) AS total_loans
+FROM lib_loans l JOIN lib_books b ON b.book_id = l.book_id
+GROUP BY b.title ORDER BY total_loans DESC, b.title ASC NULLS LAST LIMIT 10
+"""
