@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.session import checkpoint_dir, fresh_folder
+
 
 def free_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, or a variation of it that no column of ``df`` uses (case aside)."""
@@ -30,3 +32,13 @@ def keep_documents(docs: DataFrame, keep_ids: DataFrame, id_col: str = "doc_id")
 def quoted(name: str) -> str:
     """A column name as a reference that may hold dots."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as Parquet below the shared checkpoint folder, and read again.
+
+    Takes less room than a checkpoint, and a scan of it reads only the columns it needs.
+    """
+    path = fresh_folder(checkpoint_dir(df.sparkSession), label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
