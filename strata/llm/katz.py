@@ -35,10 +35,13 @@ FOLDS, HELD_OUT = 5, 1
 #: Counts up to this are discounted.
 DISCOUNTED = 5
 #: Entries that every task holds, at most: words, and pairs.
-FREQUENT = {0: 1_000_000, 1: 4_000_000}
+FREQUENT = {0: 500_000, 1: 2_000_000}
 #: Bits of a filter that tells most pairs which the model lacks, as a power of two.
 FILTER_BITS = 27
 
+#: Documents whose tokens a task holds at once.
+TOGETHER = 1_000
+
 #: Marks that no word can equal, for they hold a space.
 START, END = (xxh64_intdigest(x) for x in (b" start", b" end"))
 HALF = 2**32 - 1
@@ -104,6 +107,12 @@ class KatzModel:
         return F.log10((n + 0.5) / (self.n_tokens + 0.5 * (self.n_words + 1)))
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, TOGETHER):
+            yield batch.slice(start, TOGETHER)
+
+
 def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     fold = F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit("")).cast("binary")) % FOLDS
     return docs.select(
@@ -190,8 +199,9 @@ class Frequent:
                     break
                 self.least[kind] = row.level
             own = model.entries.filter((F.col("kind") == kind) & (level >= self.least[kind]))
-            table = own.select("key", F.col("value").cast("float" if kind == PAIR else "double"), model.base(F.col("n")).alias("base")).toArrow()
-            columns = [table[c].to_numpy() for c in ("key", "value", "base")[: 2 if kind == PAIR else 3]]
+            value = F.col("value").cast("float" if kind == PAIR else "double").alias("value")
+            table = own.select("key", value, *([model.base(F.col("n"))] if kind == WORD else [])).toArrow()
+            columns = [c.to_numpy() for c in table.columns]
             order = np.argsort(columns[0].view(np.uint64))
             self.tables[kind] = [columns[0].view(np.uint64)[order], *(c[order] for c in columns[1:])]
         self.rest = model.entries.filter(level < F.when(F.col("kind") == WORD, self.least[WORD]).otherwise(self.least[PAIR]))
@@ -228,7 +238,7 @@ def _uses(texts: DataFrame, model: KatzModel, frequent: Frequent) -> DataFrame:
         table = Frequent.__new__(Frequent)
         table.tables, table.filter = held.value
         row = TaskContext.get().partitionId() << 33
-        for batch in batches:
+        for batch in _parts(batches):
             found, first = tokens(batch["text"])
             n = len(first) - 1
             rows = row + np.arange(n)
