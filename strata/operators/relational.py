@@ -122,7 +122,7 @@ def join_not_equal(df: DataFrame, right: DataFrame, a: str, b: str) -> DataFrame
 def join_range(points: DataFrame, intervals: DataFrame, point: str, lo: str, hi: str, inclusive: bool = True) -> DataFrame:
     """Points inside date intervals, as an equi-join on the month bucket plus a filter:
     intervals are expanded to the months they touch (few rows each), so no nested loop."""
-    months = intervals.withColumn(
+    months = intervals.where(F.col(lo) <= F.col(hi)).withColumn(
         "_b", F.explode(F.sequence(F.trunc(lo, "month"), F.trunc(hi, "month"), F.expr("INTERVAL 1 MONTH")))
     )
     keyed = points.withColumn("_b", F.trunc(point, "month"))

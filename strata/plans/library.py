@@ -82,8 +82,9 @@ def overdue_loans(loans: DataFrame, days: int = 14) -> DataFrame:
 
 def popular_books(loans: DataFrame, books: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most-lent titles; books sharing a title are counted together."""
-    lent = loans.select("book_id").join(books.select("book_id", "title"), "book_id")
-    per_title = lent.groupBy("title").agg(F.count(F.lit(1)).alias("total_loans"))
+    per_book = loans.groupBy("book_id").agg(F.count(F.lit(1)).alias("_n"))
+    lent = per_book.join(books.select("book_id", "title"), "book_id")
+    per_title = lent.groupBy("title").agg(F.sum("_n").alias("total_loans"))
     return per_title.orderBy(F.col("total_loans").desc(), F.col("title").asc_nulls_last()).limit(k)
 
 

@@ -108,7 +108,8 @@ def last_purchase_category(customer: DataFrame, orders: DataFrame, lineitem: Dat
     lines); ties go to the lower part key, then the lower type. Customers without lined
     orders are kept with NULLs. Two aggregates, no per-customer sort."""
     lines = lineitem.select(F.col("l_orderkey").alias("o_orderkey"), "l_partkey", "l_extendedprice")
-    typed = lines.join(part.select(F.col("p_partkey").alias("l_partkey"), "p_type"), "l_partkey")
+    # A line counts for the latest date even when its part is unknown.
+    typed = lines.join(part.select(F.col("p_partkey").alias("l_partkey"), "p_type"), "l_partkey", "left")
     dated = typed.join(orders.select("o_orderkey", F.col("o_custkey").alias("c_custkey"), "o_orderdate"), "o_orderkey")
     dated = dated.where(F.col("o_orderdate").isNotNull())
     latest = dated.groupBy("c_custkey").agg(F.max("o_orderdate").alias("last_order_date"))
@@ -308,7 +309,7 @@ ORDER BY position LIMIT 100
 
 LAST_PURCHASE_CATEGORY_SQL = """
 WITH d AS (SELECT o.o_custkey, o.o_orderdate, l.l_partkey, l.l_extendedprice, p.p_type
-           FROM lineitem l JOIN orders o ON o.o_orderkey = l.l_orderkey JOIN part p ON p.p_partkey = l.l_partkey
+           FROM lineitem l JOIN orders o ON o.o_orderkey = l.l_orderkey LEFT JOIN part p ON p.p_partkey = l.l_partkey
            WHERE o.o_orderdate IS NOT NULL),
 best AS (SELECT o_custkey, o_orderdate AS last_order_date, p_type, l_extendedprice FROM d
          QUALIFY row_number() OVER (PARTITION BY o_custkey ORDER BY o_orderdate DESC, l_extendedprice DESC, l_partkey, p_type) = 1)

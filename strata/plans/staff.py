@@ -73,9 +73,11 @@ def top_earners_per_department(staff: DataFrame) -> DataFrame:
 
 
 def salary_vs_mean_label(staff: DataFrame) -> DataFrame:
-    mean = staff.agg(F.avg("salary").alias("_mean"))
-    label = F.when(F.col("salary").isNull(), F.lit(None)).when(F.col("salary") >= F.col("_mean"), "above").otherwise("below")
-    return staff.crossJoin(F.broadcast(mean)).select("id", "event_date", "salary", label.alias("label"))
+    """Whether each salary reaches the mean, compared without division and so without rounding."""
+    whole = staff.agg(F.sum("salary").alias("_sum"), F.count("salary").alias("_n"))
+    reaches = F.col("salary") * F.col("_n") >= F.col("_sum")
+    label = F.when(F.col("salary").isNull(), F.lit(None)).when(reaches, "above").otherwise("below")
+    return staff.crossJoin(F.broadcast(whole)).select("id", "event_date", "salary", label.alias("label"))
 
 
 def salary_moving_average(staff: DataFrame, n: int = 3) -> DataFrame:
@@ -96,7 +98,7 @@ def salary_minmax_in_department(staff: DataFrame) -> DataFrame:
 def fill_missing_salary(staff: DataFrame, department_label: str = "Unknown") -> DataFrame:
     """Missing salaries take the mean of the present ones (2 decimals, halves away from zero);
     missing departments take a fixed label."""
-    mean = staff.agg(F.round(F.avg("salary"), 2).alias("_mean"))
+    mean = staff.agg(F.round(F.sum("salary") / F.nullif(F.count("salary"), F.lit(0)), 2).alias("_mean"))
     salary_type = staff.schema["salary"].dataType.simpleString()
     return staff.crossJoin(F.broadcast(mean)).select(
         "id", "lastname", "firstname", "position",

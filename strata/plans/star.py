@@ -9,10 +9,10 @@ micro-batch of the streaming load:
 4. swap date and status for dimension ids and append the facts.
 
 Each step's output lands in its own ``load_id=<id>`` partition of the target tables, dimensions
-before facts. A load id whose partition is already committed is skipped; otherwise it is
-written into a fresh attempt folder of that partition, so a write interrupted by a failure
-leaves only hidden temporary files and its retry neither loses nor repeats rows, and no
-existing file is ever removed.
+before facts. Each write goes to an attempt folder of its own, and a row in the table of
+commits, written last, makes it count: readers see only attempts named there. Whatever an
+interrupted write leaves behind is never read, its retry neither loses nor repeats rows, and
+no existing file is ever removed.
 """
 
 from __future__ import annotations
@@ -51,17 +51,28 @@ class StarSchema:
     DATE_DIM = "silver.time_dim"
     STATUS_DIM = "silver.orderstatus_dim"
     FACT = "silver.orders"
+    COMMITS = "silver.commits"
+    COMMIT_SCHEMA = "table string, load_id string, attempt string"
 
     def __init__(self, spark: SparkSession, root: str):
         self.store = TableStore(spark, root)
         self.spark = spark
 
+    def _commits(self, name: str) -> DataFrame:
+        try:
+            commits = self.spark.read.schema(self.COMMIT_SCHEMA).parquet(self.store.path(self.COMMITS))
+        except AnalysisException:
+            commits = self.spark.createDataFrame([], self.COMMIT_SCHEMA)
+        return commits.where(F.col("table") == name).drop("table")
+
     def _committed(self, name: str, load_id: str) -> bool:
-        return self.store.exists(f"{name}.load_id={load_id}")
+        return not self._commits(name).where(F.col("load_id") == load_id).isEmpty()
 
     def _write_partition(self, name: str, df: DataFrame, load_id: str) -> None:
         attempt = "a" + uuid.uuid4().hex[:12]
         df.write.mode("errorifexists").parquet(f"{self.store.path(name)}/load_id={load_id}/attempt={attempt}")
+        marker = self.spark.createDataFrame([(name, load_id, attempt)], self.COMMIT_SCHEMA)
+        marker.coalesce(1).write.mode("append").parquet(self.store.path(self.COMMITS))
 
     def _others(self, name: str, load_id: str) -> DataFrame | None:
         try:
@@ -74,7 +85,8 @@ class StarSchema:
         # The layout is this class's own, so the schema is given instead of inferred.
         data = self._fact_schema() if name == self.FACT else DIMENSION_SCHEMA
         schema = StructType([*data.fields, StructField("load_id", StringType()), StructField("attempt", StringType())])
-        return self.spark.read.schema(schema).parquet(self.store.path(name)).drop("attempt")
+        rows = self.spark.read.schema(schema).parquet(self.store.path(name))
+        return rows.join(self._commits(name), ["load_id", "attempt"], "left_semi").drop("attempt")
 
     def dimension(self, name: str) -> DataFrame:
         return self._table(name).drop("load_id")
@@ -85,8 +97,7 @@ class StarSchema:
     def facts_of_load(self, load_id: str) -> DataFrame:
         if not self._committed(self.FACT, load_id):
             return self.spark.createDataFrame([], self._fact_schema())
-        path = f"{self.store.path(self.FACT)}/load_id={load_id}/*"
-        return self.spark.read.schema(self._fact_schema()).parquet(path).select(*FACT_COLUMNS)
+        return self._table(self.FACT).where(F.col("load_id") == load_id).select(*FACT_COLUMNS)
 
     def _fact_schema(self) -> StructType:
         return StructType(
@@ -111,6 +122,10 @@ class StarSchema:
             "_date_name", F.date_format("o_orderdate", "yyyy-MM-dd")
         )
         loaded = self._others(self.FACT, load_id)
+        if loaded is not None:
+            # Only facts within the batch's range of keys can hold one of them.
+            first, last = batch.agg(F.min("o_orderkey"), F.max("o_orderkey")).first()
+            loaded = loaded.where(F.col("o_orderkey").between(F.lit(first), F.lit(last)))
         fresh = orders if loaded is None else unseen_keys(orders, loaded, "o_orderkey")
         fresh = fresh.persist()
         try:

@@ -11,7 +11,7 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -79,6 +79,18 @@ class TableStore:
         return self.spark.read.parquet(self.path(name))
 
 
+def _without_exponent(text: Column) -> Column:
+    """A floating number's shortest text, such as ``-1.25E-7``, written out in full."""
+    part = lambda group: F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", group)
+    power = part(4).try_cast("int")
+    digits = F.concat(part(2), F.regexp_replace(part(3), r"^0$", ""))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    padded = F.rpad(digits, F.greatest(power + 1, F.length(digits)), F.lit("0"))
+    rest = F.substring(padded, power + 2, F.length(padded))
+    large = F.concat(F.substring(padded, F.lit(1), power + 1), F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    return F.when(power.isNull(), text).when(power < 0, F.concat(part(1), small)).otherwise(F.concat(part(1), large))
+
+
 def with_strings(df: DataFrame) -> DataFrame:
     """Every column cast to text; decimals keep their scale and no float uses exponent form."""
     out = []
@@ -87,9 +99,7 @@ def with_strings(df: DataFrame) -> DataFrame:
         kind = field.dataType.typeName()
         col = F.col(name)
         if kind in ("double", "float"):
-            text = F.regexp_replace(F.format_number(col, 15), ",", "")
-            text = F.regexp_replace(F.regexp_replace(text, r"0+$", ""), r"\.$", ".0")
-            col = F.when(F.isnan(col), F.lit(None)).otherwise(text)
+            col = F.when(F.isnan(col), F.lit(None)).otherwise(_without_exponent(col.cast("string")))
         elif kind == "date":
             col = F.date_format(col, "yyyy-MM-dd")
         out.append(col.cast("string").alias(name))

@@ -3,6 +3,7 @@
 import math
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from strata.plans import ingestion as ing
@@ -16,7 +17,9 @@ def test_profile_schema_bytes(spark, request, which):
     cars = pd.read_parquet(f"{folder}/car_extract.parquet")
     width = {"car_id": 8, "year": 4, "price": 8, "created_at": 8, "last_modified": 8}
     size = sum(cars[c].dropna().map(lambda s: len(s.encode("utf-8"))).sum() for c in ("brand", "model"))
-    size += sum(int(cars[c].notna().sum()) * w for c, w in width.items())
+    # NaN is a value and takes its eight bytes; pandas can't tell it from null.
+    held = pq.read_table(f"{folder}/car_extract.parquet")
+    size += sum((len(cars) - held[c].null_count) * w for c, w in width.items())
     rows = ing.run_profile_schema(spark, folder).orderBy("position").collect()
     assert [r.column_name for r in rows] == list(cars.columns)
     assert [r.data_type for r in rows] == ["bigint", "string", "string", "int", "double", "timestamp", "timestamp"]
