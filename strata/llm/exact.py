@@ -1,10 +1,13 @@
-"""Exact deduplication: digests of whole texts, merged as a tree of runs.
+"""Exact deduplication: digests of whole texts, merged as a tree of sorted runs.
 
-Each partition of the input first reduces its documents to a run: one row for each digest with
-the id that stays and the number of copies. Runs then meet in rounds; in each round ``FAN_IN``
-neighbouring runs merge into one whose rows are spread over the cluster by digest. Copies of a
-text melt away where they lie, so a text that fills a third of the corpus crosses the network as
-one row for each run.
+Each partition of the input first sorts its documents by digest into a run: one row for each
+digest with the id that stays and the number of copies. Runs then meet in rounds; in each round
+``FAN_IN`` neighbouring runs merge, in order of digest, into one that is spread over the cluster.
+Copies of a text melt away where they lie, so a text that fills a third of the corpus crosses the
+network as one row for each run.
+
+The id that stays is carried as a struct, for which Spark aggregates sorted rows instead of
+hashing them: memory stays bounded, however many different texts a task meets.
 """
 
 from __future__ import annotations
@@ -45,7 +48,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     runs = (
         digests.withColumn("run", F.spark_partition_id() % RUNS)
         .groupBy("run", *IDENTITY)
-        .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        .agg(F.max(F.struct("doc_id")).alias("keep"), F.count("*").alias("group_size"))
     )
     left = RUNS
     while left > 1:
@@ -53,9 +56,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         runs = (
             runs.withColumn("run", F.floor(F.col("run") / FAN_IN))
             .groupBy("run", *IDENTITY)
-            .agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
+            .agg(F.max("keep").alias("keep"), F.sum("group_size").alias("group_size"))
         )
-    return digests.join(runs, IDENTITY).select(
+    kept = runs.select(*IDENTITY, F.col("keep.doc_id").alias("keep_id"), "group_size")
+    return digests.join(kept, IDENTITY).select(
         "doc_id",
         "keep_id",
         "group_size",
