@@ -67,15 +67,20 @@ def global_rank(
 ) -> DataFrame:
     """``RANK()`` over the whole frame by one column: ties share the lowest position, gaps follow.
 
-    Rows are numbered in value order, then each value's first position is found by a grouped
-    ``min`` (partially aggregated, so a value shared by very many rows collapses early) and
-    joined back, where adaptive execution can split a hot value's partition.
+    Rows are counted by value where they lie; only the distinct values are put in order. A value's
+    position follows from the counts before it, and is joined back to the rows, where adaptive
+    execution can split a hot value's partition.
     """
-    key = F.col(value).desc() if descending else F.col(value).asc()
-    numbered = number_rows(df, [key], name="_pos", partitions=partitions)
-    first = numbered.groupBy(value).agg(F.min("_pos").alias("_first"))
-    joined = numbered.join(first, numbered[value].eqNullSafe(first[value])).drop(first[value])
-    return joined.withColumn(name, F.col("_first").cast("int")).drop("_pos", "_first")
+    key = F.col("_value").desc() if descending else F.col("_value").asc()
+    values = df.groupBy(F.col(value).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+    pinned = _range_pinned(values, [key], partitions).withColumn("_pid", F.spark_partition_id())
+    earlier = lambda w: F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # One row per partition: a bounded table, safe to order in one place and to broadcast.
+    sizes = pinned.groupBy("_pid").agg(F.sum("_n").alias("_n"))
+    offsets = sizes.select("_pid", earlier(Window.orderBy("_pid")).alias("_offset"))
+    placed = pinned.withColumn("_before", earlier(Window.partitionBy("_pid").orderBy(key))).join(F.broadcast(offsets), "_pid")
+    first = placed.select("_value", (F.col("_offset") + F.col("_before") + 1).cast("int").alias(name))
+    return df.join(first, F.col(value).eqNullSafe(F.col("_value"))).drop("_value")
 
 
 def ntile_global(

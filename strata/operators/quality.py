@@ -205,7 +205,8 @@ def run_suite(df: DataFrame, expectations: Iterable[Expectation], by: Sequence[s
 
     Columns: ``check_type, column_name, success, element_count, unexpected_count``. A check on
     a missing column is skipped. Counting checks fail when ``unexpected_count > 0``; schema
-    checks (column list, type) carry a NULL ``unexpected_count``.
+    checks (column list, type) carry a NULL ``unexpected_count``. Format checks count non-null
+    values and pass as in :func:`expect_format`.
     """
     table_columns = [c for c in df.columns if c not in by]
     cols = set(table_columns)
@@ -225,6 +226,19 @@ def run_suite(df: DataFrame, expectations: Iterable[Expectation], by: Sequence[s
             )
         )
 
+    def matching(check: str, column: str, elements: Column, unexpected: Column, mostly: float) -> None:
+        total, bad = f"_e{len(aggs)}", f"_u{len(aggs)}"
+        aggs.extend([elements.alias(total), unexpected.alias(bad)])
+        rows.append(
+            F.struct(
+                F.lit(check).alias("check_type"),
+                F.lit(column).cast("string").alias("column_name"),
+                _mostly_expected(F.col(total), F.col(bad), mostly).alias("success"),
+                F.col(total).alias("element_count"),
+                F.col(bad).alias("unexpected_count"),
+            )
+        )
+
     def fixed(check: str, column: str | None, ok: bool) -> None:
         rows.append(
             F.struct(
@@ -247,7 +261,7 @@ def run_suite(df: DataFrame, expectations: Iterable[Expectation], by: Sequence[s
                 continue
             tuple_col = F.struct(*[F.col(f"`{c}`") for c in group])
             counted(kind, "+".join(group), F.count(F.lit(1)) - F.count_distinct(tuple_col))
-        elif kind == "expect_table_columns_to_match_set":
+        elif kind in ("expect_table_columns_to_match_set", "expect_columns_to_match_set"):
             wanted = set(kw["column_set"])
             ok = wanted == cols if kw.get("exact_match") else wanted <= cols
             fixed(kind, None, ok)
@@ -273,10 +287,10 @@ def run_suite(df: DataFrame, expectations: Iterable[Expectation], by: Sequence[s
             c = F.col(f"`{kw['column']}`")
             values = list(kw["value_set"])
             counted(kind, kw["column"], F.count_if(c.isNotNull() & ~c.isin(values)))
-        elif kind == "expect_column_values_to_match_regex":
+        elif kind in ("expect_column_values_to_match_regex", "expect_column_values_to_match_string_format"):
             c = F.col(f"`{kw['column']}`").cast("string")
             pattern = f"^(?:{kw['regex']})"
-            counted(kind, kw["column"], F.count_if(c.isNotNull() & ~c.rlike(pattern)))
+            matching(kind, kw["column"], F.count(c), F.count_if(~c.rlike(pattern)), kw.get("mostly", MOSTLY))
         elif kind == "expect_column_values_to_be_of_type":
             dt = df.schema[kw["column"]].dataType
             fixed(kind, kw["column"], _type_matches(dt, str(kw["type_"])))
@@ -338,7 +352,21 @@ def quality_score(nulls: DataFrame, duplicates: DataFrame, checks: DataFrame, by
     )
 
 
-def expect_format(df: DataFrame, column: str, pattern: str, mostly: float = 0.95) -> DataFrame:
+#: Share of non-null values that must match a format.
+MOSTLY = 0.95
+
+
+def _mostly_expected(elements: Column, unexpected: Column, mostly: float) -> Column:
+    return (elements > 0) & (elements - unexpected >= F.lit(mostly) * elements)
+
+
+def unexpected_percent() -> Column:
+    """Share of a check's elements that are unexpected: 0 without elements, NULL without a count."""
+    share = 100.0 * F.col("unexpected_count") / F.col("element_count")
+    return F.when(F.col("unexpected_count").isNotNull(), F.when(F.col("element_count") > 0, share).otherwise(0.0))
+
+
+def expect_format(df: DataFrame, column: str, pattern: str, mostly: float = MOSTLY) -> DataFrame:
     """Start-anchored regex expectation over non-null values; passes when matches reach
     ``mostly`` of them, fails when there are none."""
     c = F.col(f"`{column}`").cast("string")
@@ -346,14 +374,11 @@ def expect_format(df: DataFrame, column: str, pattern: str, mostly: float = 0.95
         F.count(c).alias("element_count"),
         F.count_if(c.isNotNull() & ~c.rlike(f"^(?:{pattern})")).alias("unexpected_count"),
     )
-    matched = F.col("element_count") - F.col("unexpected_count")
     return one.select(
         "element_count",
         "unexpected_count",
-        F.when(F.col("element_count") > 0, 100.0 * F.col("unexpected_count") / F.col("element_count"))
-        .otherwise(0.0)
-        .alias("unexpected_percent"),
-        ((F.col("element_count") > 0) & (matched >= F.lit(mostly) * F.col("element_count"))).alias("success"),
+        unexpected_percent().alias("unexpected_percent"),
+        _mostly_expected(F.col("element_count"), F.col("unexpected_count"), mostly).alias("success"),
     )
 
 

@@ -8,12 +8,15 @@ an output root.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.numbering import number_rows
-from strata.operators.quality import check_foreign_key, expect_format, test_is_recent
+from strata.operators.quality import check_foreign_key, expect_format, parse_suite, run_suite, test_is_recent, unexpected_percent
 from strata.operators.snapshots import Snapshot, snapshot_replay
+from strata.operators.windows import top_k_per_group
 from strata.session import default_output_root, fresh_folder, read_table, utc_instants
 from strata.sources.tables import TableStore
 
@@ -140,12 +143,11 @@ def alert_if_exists(rows: DataFrame, subject: str, message: str, raised_at: str)
 def delete_with_audit(
     store: TableStore, table: str, rows: DataFrame, predicate: F.Column, key: str, audit_table: str
 ) -> DataFrame:
-    """Delete the rows where ``predicate`` holds (NULL deletes nothing): the survivors are
-    written as the table's new contents and every deleted row's key is appended to the audit
-    table as text, with audit ids continuing after the existing ones. Returns this run's
-    audit rows."""
+    """Delete the rows where ``predicate`` holds (NULL deletes nothing): every deleted row's key
+    is appended to the audit table as text, with audit ids continuing after the existing ones,
+    and then the survivors are written as the table's new contents, so that no row goes
+    unaudited. Returns this run's audit rows."""
     hit = F.coalesce(predicate, F.lit(False))
-    store.replace(table, rows.where(~hit))
     deleted = rows.where(hit).select(F.col(key).cast("string").alias("row_id"), F.col(key).alias("_k"))
     top = 0
     if store.exists(audit_table):
@@ -153,6 +155,7 @@ def delete_with_audit(
         top = int(top_row[0]) if top_row and top_row[0] is not None else 0
     audit = number_rows(deleted, ["_k", "row_id"], name="audit_id", start=top + 1).select("audit_id", "row_id")
     store.append(audit_table, audit)
+    store.replace(table, rows.where(~hit))
     return store.read(audit_table).where(F.col("audit_id") > top)
 
 
@@ -195,6 +198,55 @@ def library_build(spark: SparkSession, folder: str, store: TableStore, run_at: s
     return out
 
 
+# Checks of the sources before a build, by table, as a suite file would hold them.
+SOURCE_SUITE = {
+    "lib_authors": [{"expectation_type": "expect_column_values_to_not_be_null", "kwargs": {"column": "full_name"}}],
+    "lib_books": [
+        {"expectation_type": "expect_column_values_to_not_be_null", "kwargs": {"column": "author_id"}},
+        {"expectation_type": "expect_column_values_to_be_of_type", "kwargs": {"column": "author_id", "type_": "integer"}},
+        {"expectation_type": "expect_column_values_to_be_between", "kwargs": {"column": "published_year", "max_value": 2024}},
+    ],
+    "lib_users": [
+        {"expectation_type": "expect_columns_to_match_set", "kwargs": {"column_set": STAGED_COLUMNS["lib_users"], "exact_match": True}},
+        {"expectation_type": "expect_column_values_to_be_unique", "kwargs": {"column": "email"}},
+        {"expectation_type": "expect_column_values_to_match_string_format", "kwargs": {"column": "email", "regex": EMAIL_PATTERN}},
+    ],
+    "lib_loans": [{"expectation_type": "expect_compound_columns_to_be_unique", "kwargs": {"column_list": ["user_id", "book_id", "loan_date"]}}],
+}
+
+
+def validate_sources(tables: dict[str, DataFrame], suite: dict = SOURCE_SUITE) -> DataFrame:
+    """One row per check of a suite keyed by table, with the share of unexpected values. A failed
+    check stops no other; a check on a missing column is left out."""
+    parts = [
+        run_suite(df, parse_suite(suite, table)).select(F.lit(table).alias("table_name"), "*", unexpected_percent().alias("unexpected_percent"))
+        for table, df in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def books_borrowed_together(loans: DataFrame, books: DataFrame, k: int = 3) -> DataFrame:
+    """For each book, the ``k`` other books that share most readers with it.
+
+    A reader counts once for a book, however often it was lent to them. Each pair of a reader's
+    books is formed once and counted where it arises, so that only counts are exchanged; the
+    other direction is added afterwards.
+    """
+    known = books.select("book_id", "title")
+    read = loans.select("user_id", "book_id").distinct().join(known.select("book_id"), "book_id", "left_semi")
+    other = read.select("user_id", F.col("book_id").alias("companion_id"))
+    shared = read.join(other, "user_id").where("book_id < companion_id").groupBy("book_id", "companion_id").agg(
+        F.count(F.lit(1)).alias("shared_readers")
+    )
+    directions = F.array(
+        F.struct("book_id", "companion_id"), F.struct(F.col("companion_id").alias("book_id"), F.col("book_id").alias("companion_id"))
+    )
+    both = shared.select("shared_readers", F.inline(directions))
+    top = top_k_per_group(both, ["book_id"], [F.col("shared_readers").desc(), "companion_id"], k, "position", keep_rank=True)
+    titles = known.select(F.col("book_id").alias("companion_id"), F.col("title").alias("companion_title"))
+    return top.join(titles, "companion_id").select("book_id", "position", "companion_id", "companion_title", "shared_readers")
+
+
 # Jobs over a folder of input tables.
 
 
@@ -213,6 +265,14 @@ def _store(spark: SparkSession, label: str) -> TableStore:
     return TableStore(spark, fresh_folder(default_output_root(spark), label))
 
 
+def run_validate_library_suite(spark: SparkSession, folder: str) -> DataFrame:
+    return validate_sources({s: _t(spark, folder, s) for s in SOURCES})
+
+
+def run_books_borrowed_together(spark: SparkSession, folder: str) -> DataFrame:
+    return books_borrowed_together(_t(spark, folder, "lib_loans"), _t(spark, folder, "lib_books"))
+
+
 def run_mart_dim_books(spark: SparkSession, folder: str) -> DataFrame:
     store = _store(spark, "mart_dim_books")
     store.replace("mart.dim_books", dim_books(stage(spark, folder, "lib_books"), stage(spark, folder, "lib_authors")))
@@ -413,3 +473,30 @@ SELECT b.title, count(*) AS total_loans
 FROM lib_loans l JOIN lib_books b ON b.book_id = l.book_id
 GROUP BY b.title ORDER BY total_loans DESC, b.title ASC NULLS LAST LIMIT 10
 """
+
+VALIDATE_LIBRARY_SUITE_SQL = r"""
+WITH checks(table_name, check_type, column_name, passes, element_count, unexpected_count) AS (
+  SELECT 'lib_authors', 'expect_column_values_to_not_be_null', 'full_name', NULL, count(*), count(*) - count(full_name) FROM lib_authors
+  UNION ALL SELECT 'lib_books', 'expect_column_values_to_not_be_null', 'author_id', NULL, count(*), count(*) - count(author_id) FROM lib_books
+  UNION ALL SELECT 'lib_books', 'expect_column_values_to_be_of_type', 'author_id', true, count(*), NULL FROM lib_books
+  UNION ALL SELECT 'lib_books', 'expect_column_values_to_be_between', 'published_year', NULL, count(*), count(*) FILTER (WHERE published_year > 2024) FROM lib_books
+  UNION ALL SELECT 'lib_users', 'expect_columns_to_match_set', NULL, true, count(*), NULL FROM lib_users
+  UNION ALL SELECT 'lib_users', 'expect_column_values_to_be_unique', 'email', NULL, count(*),
+    count(*) - (SELECT count(*) FROM (SELECT DISTINCT email FROM lib_users)) FROM lib_users
+  UNION ALL SELECT 'lib_users', 'expect_column_values_to_match_string_format', 'email',
+    count(email) > 0 AND count(*) FILTER (WHERE regexp_matches(email, '^[a-z0-9._]+@[a-z0-9.-]+\.[a-z]+')) >= 0.95 * count(email),
+    count(email), count(*) FILTER (WHERE NOT regexp_matches(email, '^[a-z0-9._]+@[a-z0-9.-]+\.[a-z]+')) FROM lib_users
+  UNION ALL SELECT 'lib_loans', 'expect_compound_columns_to_be_unique', 'user_id+book_id+loan_date', NULL, count(*),
+    count(*) - (SELECT count(*) FROM (SELECT DISTINCT user_id, book_id, loan_date FROM lib_loans)) FROM lib_loans)
+SELECT table_name, check_type, column_name, coalesce(passes, unexpected_count = 0) AS success, element_count, unexpected_count,
+  CASE WHEN unexpected_count IS NULL THEN NULL WHEN element_count = 0 THEN 0 ELSE 100.0 * unexpected_count / element_count END AS unexpected_percent
+FROM checks
+"""
+
+BOOKS_BORROWED_TOGETHER_SQL = """
+WITH r AS (SELECT DISTINCT user_id, book_id FROM lib_loans WHERE book_id IN (SELECT book_id FROM lib_books))
+SELECT a.book_id, CAST(row_number() OVER (PARTITION BY a.book_id ORDER BY count(*) DESC, b.book_id) AS INTEGER) AS position,
+  b.book_id AS companion_id, any_value(t.title) AS companion_title, count(*) AS shared_readers
+FROM r a JOIN r b ON a.user_id = b.user_id AND a.book_id <> b.book_id JOIN lib_books t ON t.book_id = b.book_id
+GROUP BY a.book_id, b.book_id QUALIFY position <= 3
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators.quality import check_primary_key, expect_in_set
-from strata.operators.warehouse import first_delivery, join_checked
+from strata.operators.warehouse import first_delivery
 from strata.session import read_table
 
 # Allowed order status and priority codes.
@@ -110,7 +110,7 @@ def top_customer_orders(orders: DataFrame) -> DataFrame:
     counts = o.groupBy("o_custkey").agg(F.count(F.lit(1)).alias("order_count"))
     top = counts.agg(F.max("order_count").alias("order_count"))
     leaders = counts.join(F.broadcast(top), "order_count")
-    return join_checked(o, leaders, "o_custkey").select(
+    return o.join(leaders, "o_custkey").select(
         "o_orderkey", "o_custkey", "o_orderdate", "o_totalprice", "order_count"
     )
 

@@ -79,6 +79,25 @@ class TableStore:
         return self.spark.read.parquet(self.path(name))
 
 
+def recreate_table(spark: SparkSession, name: str, columns: str, path: str) -> None:
+    """Forget the catalog table ``name`` if there is one, and create it anew over ``path``.
+
+    The old table's files stay where they are; a table that owns its files is refused, because
+    dropping it would remove them.
+    """
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} owns its files, which dropping it would remove")
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{path}'")
+
+
+def insert_columns(rows: DataFrame, name: str) -> None:
+    """Insert ``rows`` by column name; the table's other columns take their defaults."""
+    columns = ", ".join(f"`{c}`" for c in rows.columns)
+    rows.sparkSession.sql(f"INSERT INTO {name} ({columns}) SELECT * FROM {{rows}}", rows=rows)
+
+
 def _without_exponent(text: Column) -> Column:
     """A floating number's shortest text, such as ``-1.25E-7``, written out in full."""
     part = lambda group: F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", group)
