@@ -64,9 +64,16 @@ def profile_nulls(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per column: ``null_count`` (NaN counts as missing), ``null_percentage`` (2 dp),
     ``has_nulls`` and ``total_rows``. One pass over the data; with ``by`` one profile per
     group (for example per extraction request) in the same pass."""
+    return _null_profile(_grouped(df, by).agg(*_null_counts(df, by)), df, by)
+
+
+def _null_counts(df: DataFrame, by: Sequence[str] = ()) -> list[Column]:
+    counts = [F.count_if(_missing(df, c)).alias(f"n{i}") for i, c in enumerate(c for c in df.columns if c not in by)]
+    return [F.count(F.lit(1)).alias("total_rows"), *counts]
+
+
+def _null_profile(one: DataFrame, df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     cols = [c for c in df.columns if c not in by]
-    counts = [F.count_if(_missing(df, c)).alias(f"n{i}") for i, c in enumerate(cols)]
-    one = _grouped(df, by).agg(F.count(F.lit(1)).alias("total_rows"), *counts)
     pairs = [F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("null_count")) for i, c in enumerate(cols)]
     rows = one.select(*by, "total_rows", F.inline(F.array(*pairs)))
     return rows.select(
@@ -208,6 +215,30 @@ def run_suite(df: DataFrame, expectations: Iterable[Expectation], by: Sequence[s
     checks (column list, type) carry a NULL ``unexpected_count``. Format checks count non-null
     values and pass as in :func:`expect_format`.
     """
+    aggs, rows = _suite_counts(df, expectations, by)
+    if not rows:
+        return _no_checks(df, by)
+    return _grouped(df, by).agg(*aggs).select(*by, F.inline(F.array(*rows)))
+
+
+def measurements(df: DataFrame, expectations: Iterable[Expectation]) -> DataFrame:
+    """All that null profile and suite count, in one row and one pass: see :func:`measured_profile`."""
+    return df.agg(*_null_counts(df), *_suite_counts(df, expectations)[0])
+
+
+def measured_profile(one: DataFrame, df: DataFrame, expectations: Iterable[Expectation]) -> tuple[DataFrame, DataFrame]:
+    """The results of :func:`profile_nulls` and :func:`run_suite` from the :func:`measurements` of ``df``."""
+    rows = _suite_counts(df, expectations)[1]
+    return _null_profile(one, df), one.select(F.inline(F.array(*rows))) if rows else _no_checks(df)
+
+
+def _no_checks(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    keys = "".join(f"{b} {df.schema[b].dataType.simpleString()}, " for b in by)
+    return df.sparkSession.createDataFrame([], keys + CHECK_COLUMNS)
+
+
+def _suite_counts(df: DataFrame, expectations: Iterable[Expectation], by: Sequence[str] = ()) -> tuple[list[Column], list[Column]]:
+    """The aggregates that a suite needs, and a struct for each check made from them."""
     table_columns = [c for c in df.columns if c not in by]
     cols = set(table_columns)
     aggs: list[Column] = [F.count(F.lit(1)).alias("_rows")]
@@ -297,11 +328,7 @@ def run_suite(df: DataFrame, expectations: Iterable[Expectation], by: Sequence[s
         else:
             raise ValueError(f"unknown expectation type {kind!r}")
 
-    if not rows:
-        key_types = ", ".join(f"{b} {df.schema[b].dataType.simpleString()}" for b in by)
-        return df.sparkSession.createDataFrame([], f"{key_types + ', ' if by else ''}{CHECK_COLUMNS}")
-    one = _grouped(df, by).agg(*aggs)
-    return one.select(*by, F.inline(F.array(*rows)))
+    return aggs, rows
 
 
 def expectation_summary(checks: DataFrame, nulls: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
-"""Relational building blocks: projections, filters, joins, subqueries, aggregates, reshaping
-and set operations, with the NULL rules of the SQL they come from.
+"""Relational building blocks: filters, joins, subqueries, aggregates, reshaping and set
+operations, with the NULL rules of the SQL they come from.
 
-Most are one Spark call; the functions exist where a rule differs from the obvious call
+Many are one Spark call; the functions exist where a rule differs from the obvious call
 (anti-join keeps NULL keys, ``INTERSECT`` written as a join never matches NULL, a
 pre-filtered left join keeps every left row, ...). Scalars computed from the data stay in
 the plan (one-row aggregates joined back), never fetched to the driver.
@@ -9,7 +9,7 @@ the plan (one-row aggregates joined back), never fetched to the driver.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,35 +24,15 @@ def _keys(on: Keys) -> list[str]:
 # Projection and filtering.
 
 
-def select_columns(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    return df if not cols or list(cols) == ["*"] else df.select(*cols)
-
-
-def derive_columns(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
-    return df.withColumns(dict(exprs))
-
-
-def rename_drop(df: DataFrame, mapping: Mapping[str, str], drop: Sequence[str] = ()) -> DataFrame:
-    return df.withColumnsRenamed(dict(mapping)).drop(*drop)
-
-
 def filter_expr(df: DataFrame, text: str) -> DataFrame:
     """Predicate given as Spark SQL text, e.g. ``"salary > 1000 AND hired >= DATE'2020-01-01'"``."""
     return df.where(F.expr(text))
 
 
-def filter_in(df: DataFrame, col: str, values: Sequence) -> DataFrame:
-    return df.where(F.col(col).isin(list(values)))
-
-
 def drop_nulls(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     return df.dropna(how="any", subset=list(subset) if subset else None)
 
 
-def fill_nulls(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
-    return df.fillna(dict(values))
-
-
 def fill_mean(df: DataFrame, col: str) -> DataFrame:
     """Missing values take the mean of the present ones (a one-row aggregate, broadcast)."""
     mean = df.agg(F.avg(col).alias("_mean"))
@@ -68,10 +48,6 @@ def case_when(branches: Sequence[tuple[Column, Column | object]], default: Colum
     return expr.otherwise(default) if default is not None else expr
 
 
-def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    return (df.select(*cols) if cols else df).distinct()
-
-
 def dedup_keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """First row per key in an explicit order (``dropDuplicates`` keeps an arbitrary one).
     A grouped ``min`` over a struct led by the order columns: partially aggregated, no sort
@@ -165,10 +141,6 @@ def previous_value(df: DataFrame, key: str, seq: str, col: str, name: str | None
 # Aggregation and reshaping.
 
 
-def agg_having(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column], pred: Column, drop: Sequence[str] = ()) -> DataFrame:
-    return df.groupBy(*keys).agg(*aggs).where(pred).drop(*drop)
-
-
 def count_histogram(df: DataFrame, key: str, col: str) -> DataFrame:
     """Number of keys for each distinct count of ``col`` per key."""
     per = df.groupBy(key).agg(F.count_distinct(col).alias("n"))
@@ -198,10 +170,6 @@ def unpivot(df: DataFrame, ids: Sequence[str], cols: Sequence[str], name: str =
 # Set operations.
 
 
-def union_all(df: DataFrame, other: DataFrame) -> DataFrame:
-    return df.union(other)
-
-
 def union_distinct(df: DataFrame, other: DataFrame) -> DataFrame:
     return df.union(other).distinct()
 
@@ -216,11 +184,3 @@ def except_keys(df: DataFrame, other: DataFrame, on: Keys) -> DataFrame:
     """Distinct keys only on the left, as an anti-join: a NULL key survives."""
     k = _keys(on)
     return df.select(*k).distinct().join(other.select(*k), k, "left_anti")
-
-
-# Sorting and limits.
-
-
-def top_k(df: DataFrame, k: int, order: Sequence[Column | str]) -> DataFrame:
-    """First ``k`` rows in order, planned as a top-k (no full sort)."""
-    return df.orderBy(*order).limit(k)

@@ -20,7 +20,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.warehouse import join_checked
 from strata.sources.tables import TableStore
 
 
@@ -95,28 +94,6 @@ class Snapshot:
         return history.unionByName(current)
 
 
-def snapshot_extracts(
-    store: TableStore,
-    name: str,
-    extracts: DataFrame,
-    time_col: str,
-    key: Sequence[str],
-    check_cols: Sequence[str],
-) -> DataFrame:
-    """Run the snapshot once per distinct ``time_col`` value, in time order, each run on the rows
-    of that extract; returns every version after the last run.
-
-    Only the distinct extract times reach the driver (one value per run), never the rows.
-    """
-    times = [r[0] for r in extracts.select(time_col).distinct().orderBy(time_col).collect()]
-    snap = Snapshot(store, name, key, check_cols)
-    for t in times:
-        at = F.lit(t).cast(extracts.schema[time_col].dataType)
-        rows = extracts.where(F.col(time_col) == at).drop(time_col)
-        snap.run(rows, at)
-    return snap.versions()
-
-
 def replay_versions(extracts: DataFrame, time_col: str, key: Sequence[str], check_cols: Sequence[str]) -> DataFrame:
     """Every version the run-by-run snapshot would hold after the last extract, computed in
     one pass instead of one join per run.
@@ -142,24 +119,28 @@ def replay_versions(extracts: DataFrame, time_col: str, key: Sequence[str], chec
     )
 
 
-def snapshot_versions_by_run(versions: DataFrame, runs: DataFrame, time_col: str) -> DataFrame:
-    """The snapshot as each run left it: versions opened by then, with ``valid_to`` only when
-    closed by then. ``runs`` holds one row per run time."""
-    r = runs.select(F.col(time_col).alias("_run_at"))
-    joined = join_checked(versions, r, F.col("valid_from") <= F.col("_run_at"))
-    valid_to = F.when(F.col("valid_to") <= F.col("_run_at"), F.col("valid_to"))
-    return joined.withColumn("valid_to", valid_to)
+def snapshot_changes(versions: DataFrame) -> DataFrame:
+    """What each run changed, with its time in ``_run_at``: a version it opened, without
+    ``valid_to``, or one it closed."""
+    still_open = F.lit(None).cast(versions.schema["valid_to"].dataType)
+    opened = F.struct(F.col("valid_from").alias("_run_at"), still_open.alias("valid_to"))
+    closed = F.struct(F.col("valid_to").alias("_run_at"), F.col("valid_to"))
+    others = [c for c in versions.columns if c != "valid_to"]
+    return versions.select(*others, F.inline(F.array(opened, closed))).where(F.col("_run_at").isNotNull())
+
+
+def snapshot_as_of(changes: DataFrame, run_at: Column | None = None) -> DataFrame:
+    """The snapshot as the run at ``run_at`` left it, or the last run."""
+    made = changes if run_at is None else changes.where(F.col("_run_at") <= run_at)
+    return made.groupBy(*[c for c in changes.columns if c not in ("valid_to", "_run_at")]).agg(F.max("valid_to").alias("valid_to"))
 
 
 def snapshot_replay(
     store: TableStore, name: str, extracts: DataFrame, time_col: str, key: Sequence[str], check_cols: Sequence[str]
 ) -> DataFrame:
-    """Replay successive extracts: write each run's snapshot as a table version (one
-    ``_run_at`` partition per run, in a single write) and return the final versions."""
-    versions = replay_versions(extracts, time_col, key, check_cols)
-    runs = extracts.select(time_col).distinct()
-    by_run = snapshot_versions_by_run(versions, runs, time_col)
-    by_run.write.mode("append").partitionBy("_run_at").parquet(store.path(f"{name}_runs"))
-    written = store.read(f"{name}_runs")
-    last = written.agg(F.max("_run_at").alias("_last"))
-    return written.join(F.broadcast(last), F.col("_run_at") == F.col("_last")).drop("_run_at", "_last")
+    """Replay successive extracts and return the final versions. Every run that changes the
+    snapshot adds a table version, one ``_run_at`` partition with its changes alone, so storage
+    grows with changes and :func:`snapshot_as_of` reads the snapshot of any run."""
+    changes = snapshot_changes(replay_versions(extracts, time_col, key, check_cols))
+    changes.write.mode("append").partitionBy("_run_at").parquet(store.path(f"{name}_runs"))
+    return snapshot_as_of(store.read(f"{name}_runs"))

@@ -7,7 +7,10 @@ Nothing here names a concrete data folder; callers pass paths in.
 
 from __future__ import annotations
 
+import os
+import re
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,8 +56,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def default_output_root(spark: SparkSession) -> str:
-    """Root under which jobs write their tables when the caller names none: the warehouse folder."""
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    """Root under which jobs write their tables when the caller names none: the warehouse folder.
+
+    On a cluster it has to be set: Spark's default lies in the working folder of one machine.
+    """
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    unset = urlsplit(root).path == os.path.join(os.getcwd(), "spark-warehouse")
+    if unset and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError("No shared output folder: set spark.sql.warehouse.dir to a folder shared by all executors")
+    return root
 
 
 def fresh_folder(root: str, label: str) -> str:

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strata.sources.tables import TableStore, with_strings
@@ -65,11 +66,12 @@ def write_jdbc_append(df: DataFrame, url: str, table: str, properties: Mapping[s
     the number of rows written (counted by an observation of the write, not a second pass)."""
     if df.limit(1).count() == 0:
         raise ValueError(f"nothing to write to {table}")
-    writer = df.write.mode("append")
+    written = Observation()
+    writer = df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("append")
     if column_types:
         writer = writer.option("createTableColumnTypes", column_types)
     writer.jdbc(url, table, properties=dict(properties or {}))
-    return df.count()
+    return written.get["rows"]
 
 
 def write_all_strings(store: TableStore, table: str, df: DataFrame) -> DataFrame:

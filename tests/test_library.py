@@ -101,18 +101,17 @@ def test_popular_books_no_omitted_title_beats_a_returned_one(spark, small):
 def test_replay_equals_run_by_run_snapshots(spark, odd, tmp_path):
     from pyspark.sql import functions as F
 
-    from strata.operators.snapshots import Snapshot, replay_versions, snapshot_versions_by_run
+    from strata.operators.snapshots import Snapshot, replay_versions, snapshot_as_of, snapshot_changes
     from strata.session import read_table
     from strata.sources.tables import TableStore
 
     states = read_table(spark, odd, "user_states")
     times = [r[0] for r in states.select("snapshot_at").distinct().orderBy("snapshot_at").collect()]
     snap = Snapshot(TableStore(spark, str(tmp_path)), "s.users", ["user_id"], ["full_name", "email"])
-    by_run = snapshot_versions_by_run(replay_versions(states, "snapshot_at", ["user_id"], ["full_name", "email"]),
-                                      states.select("snapshot_at").distinct(), "snapshot_at")
+    changes = snapshot_changes(replay_versions(states, "snapshot_at", ["user_id"], ["full_name", "email"]))
     for t in times[:3]:
         at = F.lit(t).cast("timestamp_ntz")
         snap.run(states.where(F.col("snapshot_at") == at).drop("snapshot_at"), at)
         want = snap.versions()
-        got = by_run.where(F.col("_run_at") == at).drop("_run_at")
+        got = snapshot_as_of(changes, at)
         assert normalized(got.select(*want.columns).collect()) == normalized(want.collect())

@@ -39,19 +39,22 @@ def test_ntile_sizes_differ_by_one_larger_first(spark):
 
 
 def test_fill_mean_and_drop_nulls(spark):
-    df = spark.createDataFrame([(10.0,), (None,), (30.0,), (None,), (50.0,)], "x double")
-    assert [r.x for r in R.fill_mean(df, "x").collect()] == [10.0, 30.0, 30.0, 30.0, 50.0]
-    people = spark.createDataFrame([("Ali", 25), (None, 30), ("Vali", None)], "name string, age int")
-    assert [tuple(r) for r in R.drop_nulls(people).collect()] == [("Ali", 25)]
+    # Zero is a value and counts towards the mean; only NULL is filled.
+    df = spark.createDataFrame([(1, 0.0), (2, None), (3, 4.5)], "i int, x double")
+    assert [r.x for r in R.fill_mean(df, "x").orderBy("i").collect()] == [0.0, 2.25, 4.5]
+    rows = spark.createDataFrame([(1, "", 0), (2, None, 7), (3, "c", None), (4, None, None)], "i int, s string, n int")
+    assert [r.i for r in R.drop_nulls(rows).collect()] == [1]
+    assert sorted(r.i for r in R.drop_nulls(rows, ["n"]).collect()) == [1, 2]
 
 
 def test_reduce_by_key_and_label(spark):
-    df = spark.createDataFrame([("Alice", 25), ("Bob", 30), ("Charlie", 35), ("Alice", 40)], "k string, v int")
-    assert {r.k: r.v for r in R.reduce_by_key(df, "k", "v").collect()} == {"Alice": 65, "Bob": 30, "Charlie": 35}
-    sal = spark.createDataFrame([(1000,), (2000,), (1500,)], "s int")
-    mean = sal.agg(F.avg("s").alias("m"))
-    got = [r.l for r in sal.crossJoin(mean).select(N.label_vs("s", F.col("m")).alias("l")).collect()]
-    assert got == ["below", "above", "above"]
+    # A NULL key is a group; NULL values add nothing; a group of NULLs alone stays NULL.
+    df = spark.createDataFrame([("x", -3), (None, 8), ("x", 3), ("y", None), (None, None)], "k string, v int")
+    assert {r.k: r.v for r in R.reduce_by_key(df, "k", "v").collect()} == {"x": 0, None: 8, "y": None}
+    # A value equal to the reference is above it.
+    df = spark.createDataFrame([(1, 7), (2, 8), (3, None), (4, 9)], "i int, s int")
+    got = [r.l for r in df.orderBy("i").select(N.label_vs("s", F.lit(8.0)).alias("l")).collect()]
+    assert got == ["below", "above", None, "above"]
 
 
 def test_set_operations_null_rules(spark):
@@ -130,19 +133,19 @@ def test_numeric_functions(spark):
 
 
 def test_array_functions(spark):
-    df = spark.createDataFrame([([-10, 15, 20, -25, 30], [1, 2, 3, 4, 5, 6])], "v array<int>, w array<int>")
+    # Zero sits on the boundary of both conditions, and the repeated value has two positions.
+    df = spark.createDataFrame([([0, 7, -1, 7], [9, 8, 7, 6, 5, 4])], "v array<int>, w array<int>")
     r = df.select(
-        A.where("v", lambda x: x > 0, lambda x: F.lit(1), lambda x: F.lit(-1)).alias("sign"),
-        A.positions("v", lambda x: x > 0).alias("pos"),
-        A.reshape("w", 2, 3).alias("m"),
+        A.where("v", lambda x: x > 0, lambda x: x * 2, lambda x: F.lit(0)).alias("doubled"),
+        A.positions("v", lambda x: x == 7).alias("pos"),
+        A.reshape("w", 3, 2).alias("m"),
         A.reshape("w", 4, 2).alias("bad"),
         A.diagonal(A.reshape("w", 2, 3)).alias("diag"),
-        A.column_max(A.reshape("w", 2, 3), 3).alias("cmax"),
-        A.mask("v", lambda x: F.pmod(x, F.lit(5)) == 0).alias("m5"),
+        A.column_max(A.reshape("w", 3, 2), 2).alias("cmax"),
+        A.mask("v", lambda x: x <= 0).alias("low"),
     ).first()
-    assert r.sign == [-1, 1, 1, -1, 1] and r.pos == [1, 2, 4]
-    assert r.m == [[1, 2, 3], [4, 5, 6]] and r.bad is None and r.diag == [1, 5] and r.cmax == [4, 5, 6]
-    assert r.m5 == [-10, 15, 20, -25, 30]
+    assert r.doubled == [0, 14, 0, 14] and r.pos == [1, 3] and r.low == [0, -1]
+    assert r.m == [[9, 8], [7, 6], [5, 4]] and r.bad is None and r.diag == [9, 5] and r.cmax == [9, 8]
     stats = spark.createDataFrame([([],), (None,), ([0.0, 2.0, 2.0, -1.0],)], "v array<double>").select(
         *[c.alias(n) for n, c in A.array_stats("v").items()]
     ).collect()

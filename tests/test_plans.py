@@ -52,3 +52,15 @@ def test_fact_build_joins_counted_dimensions_by_broadcast(spark, small, tmp_path
     text = plan(facts)
     assert "BroadcastHashJoin" in text
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_an_extract_is_validated_in_two_scans(spark, small):
+    from strata.operators.quality import measurements, profile_duplicates
+    from strata.plans.ingestion import CARS_SUITE, ValidationRun
+
+    cars = read_table(spark, small, "car_extract")
+    tree = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    assert [tree(x).count("FileScan") for x in (measurements(cars, CARS_SUITE), profile_duplicates(cars))] == [1, 1]
+    run = ValidationRun(cars)
+    for result in (run.nulls, run.duplicates, run.checks, run.score, run.summary):
+        assert "FileScan" not in tree(result)
