@@ -12,7 +12,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.llm import exact, mixing, packing, quality, simhash
-from strata.llm.rows import keep_documents
 from strata.session import checkpoint_dir, fresh_folder, read_table
 
 
@@ -23,7 +22,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of equal texts."""
-    return keep_documents(docs, exact.exact_duplicates(docs).filter("kept").select("doc_id"))
+    return exact.drop_exact_duplicates(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

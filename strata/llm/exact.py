@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.rows import keep_documents
 from strata.llm.words import lower_ascii
 from strata.session import cut_lineage, read_table
 
@@ -68,6 +69,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     )
 
 
+def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents without exact duplicates: of each group of equal texts one row stays."""
+    kept = exact_duplicates(docs, id_col, text_col).filter("kept").select("doc_id", "text_sha256")
+    return keep_documents(docs, kept, F.sha2(lower_ascii(F.col(text_col)), 256), id_col, once=True)
+
+
 def run_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of equal texts among all ``documents``, with the row of each that stays."""
     return exact_duplicates(read_table(spark, folder, "documents"))

@@ -1,6 +1,6 @@
 """Mixing sources to target weights, by a random order whose prefix sums are cut at each budget.
 
-Every document gets a random key from a hash of its id, the same in every run. Keys cut each
+Every document gets a random key from a hash of its id and text, the same in every run. Keys cut each
 source into ranges of a bounded number of rows; sums over ranges and sums inside a range together
 give the number of words before each document, so no source is ever sorted in one task.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.rows import free_name, quoted
+from strata.llm.rows import free_name, quoted, text_key
 from strata.llm.words import WORD, word_count
 from strata.session import cut_lineage, read_table
 
@@ -54,18 +54,22 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     ``taken`` counts repeats: a source whose target exceeds its size is taken whole, then again
     from the start of its random order. The document at the cut is taken in part, so that each
     source gives its target to the word. Documents without words take part with zero. Null
-    sources form one source; rows that repeat an id lie side by side in the order.
+    sources form one source; equal rows lie side by side in the order.
 
-    Returns ``doc_id``, ``size``, ``source_size``, ``target`` and ``taken``.
+    Returns ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` and ``text_key``, which
+    tells rows with the same id apart.
     """
     sized = cut_lineage(
         docs.select(
-            F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")
+            F.col(id_col).alias("doc_id"),
+            F.col(source_col).alias("source"),
+            word_count(F.col(text_col)).alias("size"),
+            text_key(F.col(text_col)).alias("text_key"),
         )
     )
     targets = source_targets(sized).withColumnRenamed("source", "of")
     bits = F.greatest(F.lit(0), F.ceil(F.log2(F.col("n_docs") / RANGE_ROWS))).cast("int")
-    key = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("mix")), 64 - KEY_BITS)
+    key = F.shiftrightunsigned(F.xxhash64("doc_id", "text_key", F.lit("mix")), 64 - KEY_BITS)
     keyed = (
         sized.join(targets, F.col("source").eqNullSafe(F.col("of")))
         .withColumn("key", key)
@@ -85,7 +89,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     epochs = F.floor(budget / F.greatest("source_size", F.lit(1))).cast("long")
     rest = budget - epochs * F.col("source_size") - F.col("start") - F.col("inside")
     taken = epochs * F.col("size") + F.greatest(F.lit(0), F.least("size", rest))
-    return placed.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    return placed.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"), "text_key")
 
 
 def first_words(text: Column, n: Column) -> Column:
@@ -98,15 +102,17 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     A document taken in part is cut to its first words. Documents without words stay once.
     """
-    of, n, size, piece = (free_name(docs, x) for x in ("_of", "_taken", "_size", "_piece"))
+    own, of, like, n, size, piece = (free_name(docs, x) for x in ("_own", "_of", "_like", "_taken", "_size", "_piece"))
     takes = mix_sources(docs, id_col, text_col, source_col)
-    takes = takes.groupBy(F.col("doc_id").alias(of)).agg(F.max("taken").alias(n), F.max("size").alias(size)).filter(
+    takes = takes.groupBy(F.col("doc_id").alias(of), F.col("text_key").alias(like)).agg(F.max("taken").alias(n), F.max("size").alias(size)).filter(
         (F.col(n) > 0) | (F.col(size) == 0)
     )
     whole = F.array_repeat(F.col(size), F.when(F.col(size) == 0, 1).otherwise(F.floor(F.col(n) / F.col(size))).cast("int"))
     part = F.when(F.col(size) > 0, F.col(n) % F.col(size)).otherwise(0)
     pieces = F.when(part > 0, F.concat(whole, F.array(part))).otherwise(whole)
-    copies = docs.join(takes.hint("shuffle_hash"), F.col(id_col).eqNullSafe(F.col(of))).withColumn(piece, F.explode(pieces))
+    same = F.col(id_col).eqNullSafe(F.col(of)) & (F.col(own) == F.col(like))
+    keyed = docs.withColumn(own, text_key(F.col(text_col)))
+    copies = keyed.join(takes.hint("shuffle_hash"), same).withColumn(piece, F.explode(pieces))
     text = F.when(F.col(piece) < F.col(size), first_words(F.col(text_col), F.col(piece))).otherwise(F.col(text_col))
     return copies.withColumn(text_col, text).select(*map(quoted, docs.columns))
 

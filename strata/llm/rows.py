@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.session import checkpoint_dir, fresh_folder
@@ -16,17 +16,27 @@ def free_name(df: DataFrame, wanted: str) -> str:
     return wanted
 
 
-def keep_documents(docs: DataFrame, keep_ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The documents whose id is in the one column of ``keep_ids``, one row for each id.
+def text_key(text: Column) -> Column:
+    """Tells rows apart whose ids are equal or null; a null text has the key of an empty one."""
+    return F.xxhash64(F.coalesce(text.cast("string"), F.lit("")))
 
-    The ids are hashed within each partition, so the long text rows are dealt out once. Rows that
-    repeat an id are reduced to one of them; a null id counts as an id of its own.
+
+def keep_documents(docs: DataFrame, keep: DataFrame, key: Column, id_col: str = "doc_id", once: bool = False) -> DataFrame:
+    """The documents whose id and ``key`` are a row of ``keep``, which has these two columns.
+
+    ``key`` is computed from a document's text, so each row has its own decision even where ids
+    repeat or are null. With ``once``, one of the rows that agree in both stays. The rows of
+    ``keep`` are hashed within each partition, so the long text rows are dealt out once.
     """
-    key, row = free_name(docs, "_key"), free_name(docs, "_row")
-    ids = keep_ids.select(F.col(keep_ids.columns[0]).alias(key)).distinct()
-    found = docs.join(ids.hint("shuffle_hash"), F.col(id_col).eqNullSafe(F.col(key)), "left_semi")
-    first = Window.partitionBy(id_col).orderBy(F.lit(1))
-    return found.withColumn(row, F.row_number().over(first)).filter(F.col(row) == 1).select(*map(quoted, docs.columns))
+    own, of, like, row = (free_name(docs, x) for x in ("_own", "_of", "_like", "_row"))
+    wanted = keep.select(*(F.col(c).alias(name) for c, name in zip(keep.columns, (of, like)))).distinct()
+    found = docs.withColumn(own, key).join(
+        wanted.hint("shuffle_hash"), F.col(id_col).eqNullSafe(F.col(of)) & (F.col(own) == F.col(like)), "left_semi"
+    )
+    if once:
+        same = Window.partitionBy(id_col, own).orderBy(F.lit(1))
+        found = found.withColumn(row, F.row_number().over(same)).filter(F.col(row) == 1)
+    return found.select(*map(quoted, docs.columns))
 
 
 def quoted(name: str) -> str:

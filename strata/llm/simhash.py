@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from strata.llm.components import connected_components
-from strata.llm.rows import keep_documents
+from strata.llm.rows import keep_documents, text_key
 from strata.llm.words import lower_words
 from strata.session import cut_lineage, read_table
 
@@ -49,15 +49,17 @@ def fingerprint(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``(doc_id, fp)`` of every document."""
+    """``(doc_id, text_key, fp)`` of every document."""
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [fingerprint(t.as_py(), shingle_words) for t in batch["text"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), pa.array(found, pa.int64())], ["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], pa.array(found, pa.int64())], ["doc_id", "text_key", "fp"])
 
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    return texts.mapInArrow(of, "doc_id long, fp long")
+    texts = docs.select(
+        F.col(id_col).cast("long").alias("doc_id"), text_key(F.col(text_col)).alias("text_key"), F.col(text_col).cast("binary").alias("text")
+    )
+    return texts.mapInArrow(of, "doc_id long, text_key long, fp long")
 
 
 def near_fingerprints(distinct: DataFrame) -> DataFrame:
@@ -87,21 +89,29 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Texts without words have fingerprint zero and link like any other; a null text has no words.
     ``component_id`` is the smallest id in the group, null ids aside. Rows that repeat an id stay.
 
-    Returns ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``.
+    Returns ``doc_id``, ``fingerprint`` (16 hex digits), ``component_id``, ``component``, which
+    names the group even where all its ids are null, and ``text_key``, which tells rows with the
+    same id apart.
     """
     marked = cut_lineage(fingerprints(docs, id_col, text_col, shingle_words))
     distinct = cut_lineage(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
     linked = connected_components(near_fingerprints(distinct.select("fp")))
     grouped = distinct.join(linked, F.col("fp") == F.col("node"), "left").withColumn("component", F.coalesce("component", "fp"))
     names = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    of = grouped.join(names, "component").select("fp", "component_id")
-    return marked.join(of, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    of = grouped.join(names, "component").select("fp", "component_id", "component")
+    fingerprint = F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint")
+    return marked.join(of, "fp").select("doc_id", fingerprint, "component_id", "component", "text_key")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without near duplicates: of each group the one with the smallest id stays."""
+    """The documents without near duplicates: of each group the one with the smallest id stays.
+
+    A null id comes after all others; of rows that repeat the smallest id one stays.
+    """
     groups = simhash_groups(docs, id_col, text_col)
-    return keep_documents(docs, groups.select("component_id"), id_col)
+    smallest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first")
+    kept = groups.groupBy("component").agg(smallest).select("first.doc_id", "first.text_key")
+    return keep_documents(docs, kept, text_key(F.col(text_col)), id_col, once=True)
 
 
 def run_simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,7 @@ import random
 import xxhash
 
 from strata.llm.components import connected_components
-from strata.llm.exact import EXACT_DUPLICATES_SQL, exact_duplicates, run_exact_duplicates
-from strata.llm.rows import keep_documents
+from strata.llm.exact import EXACT_DUPLICATES_SQL, drop_exact_duplicates, exact_duplicates, run_exact_duplicates
 from strata.llm.simhash import drop_near_duplicates, fingerprint, near_fingerprints, simhash_groups
 from tests.conftest import assert_matches_sql
 from tests.llm.conftest import groups
@@ -32,11 +31,19 @@ def test_exact_groups_of_odd_rows(documents):
 
 def test_kept_documents_keep_their_columns(documents):
     docs = documents(ODD)
-    kept = keep_documents(docs, exact_duplicates(docs).filter("kept").select("doc_id"))
+    kept = drop_exact_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [2, 4, 5, 7]
 
 
+def test_rows_without_an_id_of_their_own_are_decided_one_by_one(documents):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    docs = documents([(None, a), (None, a), (None, b), (5, b), (5, c), (5, c), (3, c), (9, None), (None, "")])
+    text = {a: "a", b: "b", c: "c", None: "", "": ""}
+    assert sorted((str(r.doc_id), text[r.text]) for r in drop_exact_duplicates(docs).collect()) == [("5", "b"), ("5", "c"), ("9", ""), ("None", "a")]
+    assert sorted((str(r.doc_id), text[r.text]) for r in drop_near_duplicates(docs).collect()) == [("3", "c"), ("5", "b"), ("9", ""), ("None", "a")]
+
+
 def slow_fingerprint(text):
     words = (text or "").encode().lower().split()
     if not words:

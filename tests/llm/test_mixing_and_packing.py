@@ -44,6 +44,8 @@ def test_mix_takes_each_budget_to_the_word(documents):
         words[r.doc_id] = words.get(r.doc_id, 0) + len((r.text or "").split())
     assert {r.doc_id: r.taken for r in got if r.taken} == {k: n for k, n in words.items() if n}
     assert {900, 902} <= set(words)
+    unnamed = mixed_documents(documents([(None, "a " * 10, "a"), (None, "b " * 500, "a"), (None, None, "a"), (4, "c " * 90, "a")])).collect()
+    assert {(r.text or "")[:1] for r in unnamed} == {"a", "b", "c", ""} and sum(len((r.text or "").split()) for r in unnamed) == 900
     assert mix_sources(documents([])).count() == 0 and mixed_documents(documents([])).count() == 0
 
 

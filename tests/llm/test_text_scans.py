@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.llm import chat
 from strata.llm.licenses import NOTICES, PHRASES, TemplateAutomaton, license_report, license_words, scan_licenses
-from strata.llm.quality import classify_quality, grams, kneser_ney
+from strata.llm.quality import classify_quality, grams, keep_good_documents, kneser_ney
 
 
 def test_matching_statistics_match_brute_force():
@@ -98,3 +98,9 @@ def test_junk_is_rejected_and_odd_rows_pass(documents, spark):
     assert sum(got[i] for i, _ in good) >= 298 and got[2000] and got[2001] and got[2002]
     assert all(r.accepted for r in classify_quality(docs, trusted.limit(0)).select(F.col("accepted")).collect())
     assert classify_quality(documents([]), trusted).count() == 0
+    # Rows that share an id, or have none, are judged by their own texts.
+    mixed = documents([*good, *((1, t) for _, t in good[:20]), (1, junk[0][1]), (None, junk[1][1])])
+    labels = trusted.select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"))
+    kept = keep_good_documents(mixed, labels)
+    assert kept.columns == mixed.columns and kept.count() >= len(good) + 18
+    assert kept.filter(F.col("text").isin(junk[0][1], junk[1][1])).count() == 0
