@@ -86,10 +86,22 @@ ORDER_LINE_DETAIL_ORDER = [
 
 def order_line_detail(orders: DataFrame, lineitem: DataFrame, customer: DataFrame, part: DataFrame, k: int = 100) -> DataFrame:
     """Header, line, customer and part joined; the first ``k`` rows by customer and date
-    (ascending, NULLs first)."""
+    (ascending, NULLs first).
+
+    The first ``k`` orders that have a line of a known part hold all of these rows, so only the
+    keys of lines are matched with all orders, and details are fetched for ``k`` orders at most.
+    """
+    lined = lineitem.join(part.select(F.col("p_partkey").alias("l_partkey")), "l_partkey", "left_semi")
+    first = (
+        orders.select(F.col("o_orderkey").alias("l_orderkey"), "o_custkey", "o_orderdate")
+        .join(customer.select(F.col("c_custkey").alias("o_custkey")), "o_custkey", "left_semi")
+        .join(lined.select("l_orderkey"), "l_orderkey", "left_semi")
+        .orderBy("o_custkey", "o_orderdate", "l_orderkey")
+        .limit(k)
+    )
     joined = (
         lineitem.select("l_orderkey", "l_linenumber", "l_partkey", "l_quantity", "l_extendedprice")
-        .join(orders.select(F.col("o_orderkey").alias("l_orderkey"), "o_custkey", "o_orderdate"), "l_orderkey")
+        .join(F.broadcast(first), "l_orderkey")
         .join(customer.select(F.col("c_custkey").alias("o_custkey"), "c_name"), "o_custkey")
         .join(part.select(F.col("p_partkey").alias("l_partkey"), "p_name"), "l_partkey")
         .withColumnRenamed("o_custkey", "c_custkey")

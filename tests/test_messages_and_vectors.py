@@ -148,3 +148,24 @@ def test_ingestion_stream_in_batches_processes_each_message_once(spark, small, t
     assert executions.select("message_id").distinct().count() == executions.count()
     seen = executions.select("message_id").union(quarantined.select("message_id"))
     assert seen.distinct().count() == seen.count() == len(raw)
+
+
+def test_requests_match_rows_by_id_and_date(spark):
+    from datetime import date, datetime
+
+    # Made-up requests: no filter, dates only, ids only (one repeated, one unknown), an empty list, and both.
+    requests = [
+        ("all", None, None, None), ("dates", date(2024, 1, 3), date(2024, 1, 5), None), ("ids", None, None, [2, 2, 7, 99]),
+        ("empty", None, date(2024, 1, 2), []), ("both", date(2024, 1, 4), None, [2, 5, 7]), ("none", None, None, [99]),
+    ]
+    rows = [(i, datetime(2024, 1, i)) for i in range(1, 9)] + [(7, datetime(2024, 1, 7)), (None, datetime(2024, 1, 4)), (5, None)]
+    want = sorted(
+        (name, str(i)) for name, start, end, ids in requests for i, at in rows
+        if (not ids or i in ids) and (not start or at and at.date() >= start) and (not end or at and at.date() <= end)
+    )
+    spec = stream_ing.SourceSpec("made_up", "id", "made_at")
+    got = stream_ing.match_requests(
+        spark.createDataFrame(rows, "id long, made_at timestamp_ntz"),
+        spark.createDataFrame(requests, "sig string, start_date date, end_date date, filter_ids array<long>"), spec,
+    )
+    assert sorted((r.sig, str(r.id)) for r in got.collect()) == want
