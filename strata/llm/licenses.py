@@ -65,6 +65,11 @@ class TemplateAutomaton:
                 self.ends[state].add((number, place + 1))
         for state in sorted(range(1, len(self.next)), key=self.length.__getitem__, reverse=True):
             self.ends[self.link[state]] |= self.ends[state]
+        #: Phrases that end where each state does, those inside a longer stretch included.
+        self.whole: list[list[int]] = [[] for _ in self.next]
+        for state in sorted(range(1, len(self.next)), key=self.length.__getitem__):
+            own = [t for t, end in self.ends[state] if t < self.n_phrases and end == len(self.templates[t]) == self.length[state]]
+            self.whole[state] = own + self.whole[self.link[state]]
         #: Pairs of words that stand side by side in some template; all else breaks a match.
         self.beside = np.zeros((len(self.ids) + 1,) * 2, bool)
         for template in self.templates:
@@ -126,11 +131,11 @@ class TemplateAutomaton:
             found = list(self.statistics(ids[start : int(run[-1]) + 2].tolist()))
             for i, (length, state) in enumerate(found):
                 longest = i + 1 == len(found) or found[i + 1][0] <= length
+                for phrase in self.whole[state]:
+                    if len(self.templates[phrase]) <= length:
+                        places.append((start + i + 1 - len(self.templates[phrase]), phrase))
                 for template, end in self.ends[state]:
-                    if template < self.n_phrases:
-                        if end == len(self.templates[template]) <= length:
-                            places.append((start + i + 1 - end, template))
-                    elif longest and length >= LEAST_WORDS:
+                    if template >= self.n_phrases and longest and length >= LEAST_WORDS:
                         self._chain(chains, done, template, start + i + 1, end, min(length, end))
         done += [self._span(t, c) for t, c in chains.items()]
         return sorted(places), sorted(s for s in done if s[3] >= LEAST_COVER)

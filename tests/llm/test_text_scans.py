@@ -33,6 +33,7 @@ def test_phrases_and_notices(documents):
     texts = {
         1: None, 2: "", 3: "CC-BY 4.0, cc by; ccby cc é by", 4: "x " * 9 + "General\nPublic LICENSE general public license",
         5: f"so {notice.upper()} ok", 6: notice.replace("apache", "old apache"), 7: "all rights all rights reserved", 8: "licensed under",
+        9: "the GNU Lesser General Public License, all rights reserved",
     }
     got = {r.doc_id: r for r in license_report(scan_licenses(documents(list(texts.items())))).collect()}
     for i, text in texts.items():
@@ -44,6 +45,7 @@ def test_phrases_and_notices(documents):
         assert r.base_labels == ",".join(sorted({v for _, v in starts})) and 0 <= r.score <= 1
         assert license_words((text or "").encode()) == [w.encode() for w in words]
     assert got[5].labels == got[6].labels == "apache-2.0" and got[8].labels == "" and got[7].labels == "reserved"
+    assert (got[9].base_labels, got[9].labels) == ("gpl,reserved", "gpl,lgpl,reserved")
     assert scan_licenses(documents([])).count() == 0
 
 
