@@ -3,7 +3,6 @@
 Words and pairs of words are counted over all training documents. Good-Turing discounts take some
 weight from rare counts; what a word's known successors leave over goes to all other words in
 proportion to their own frequency, by a factor that makes each history's probabilities sum to one.
-Pairs seen once count as unseen.
 
 The probability of a token is looked up recursively: that of the pair if the model has it, else
 the history's factor times the word's own. In a sum of logarithms each word therefore adds a fixed
@@ -11,6 +10,11 @@ amount, and each known pair a correction. Most uses are of the most frequent ent
 task holds in a table of bounded size; the uses of all other entries are joined with the model's
 tables across the cluster.
 
+Most pairs are seen once, and most of these in training documents only. There every pair is known,
+so a document's score starts as if each of its pairs were seen once, and only pairs seen more often
+correct it. The model therefore has an entry for a pair seen once only where a held-out document uses
+it; the backoff factors rest on all pairs.
+
 Words are known by a 64-bit hash, and inside pairs by the upper half of it. Words that share that
 half share their pairs' weight in proportion to their own.
 """
@@ -39,8 +43,9 @@ FREQUENT = {0: 500_000, 1: 2_000_000}
 #: Bits of a filter that tells most pairs which the model lacks, as a power of two.
 FILTER_BITS = 27
 
-#: Documents whose tokens a task holds at once.
+#: Documents whose tokens a task holds at once, to score them and to count them.
 TOGETHER = 1_000
+COUNTED_TOGETHER = 4_000
 
 #: Marks that no word can equal, for they hold a space.
 START, END = (xxh64_intdigest(x) for x in (b" start", b" end"))
@@ -94,23 +99,26 @@ def _discounted(n: Column, factors: list[float]) -> Column:
 
 @dataclass
 class KatzModel:
-    """``entries`` has ``kind``, ``key``, ``n`` and ``value``: what each use of a word or pair adds."""
+    """``entries`` has ``kind``, ``key``, ``n``, ``value`` and ``trained``: what each use of a word or
+    pair adds in a held-out document and in a training document. ``start`` has both for a text's start,
+    and ``once`` is what each token of a training document adds besides."""
 
     entries: DataFrame
     n_tokens: int
     n_words: int
     unknown: float
-    start: float
+    start: tuple[float, float]
+    once: float
 
     def base(self, n: Column) -> Column:
         """log10 of a word's smoothed relative frequency."""
         return F.log10((n + 0.5) / (self.n_tokens + 0.5 * (self.n_words + 1)))
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parts(batches: Iterator[pa.RecordBatch], rows: int = TOGETHER) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, batch.num_rows, TOGETHER):
-            yield batch.slice(start, TOGETHER)
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
 
 
 def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -121,28 +129,52 @@ def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def count_entries(texts: DataFrame) -> DataFrame:
-    """``(kind, key, n)``: all words and pairs of the column ``text`` with their counts."""
+    """``(kind, key, n, asked)``: all words and pairs of the training documents with their counts, and
+    whether a held-out document uses the pair."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, _ = tokens(batch["text"])
-            for kind, keys in ((WORD, found[found != START]), (PAIR, pairs(found)[found[1:] != START])):
-                held, n = np.unique(keys, return_counts=True)
-                kinds = pa.array(np.full(len(held), kind, np.int32))
-                yield pa.RecordBatch.from_arrays([kinds, pa.array(held.view(np.int64)), pa.array(n)], ["kind", "key", "n"])
-
-    return texts.select("text").mapInArrow(count, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
+        for batch in _parts(batches, COUNTED_TOGETHER):
+            for asked in (False, True):
+                part = batch.filter(pc.equal(batch["held_out"], asked))
+                if not part.num_rows:
+                    continue
+                found, _ = tokens(part["text"])
+                for kind, keys in ((WORD, found[found != START]), (PAIR, pairs(found)[found[1:] != START])):
+                    if asked and kind == WORD:
+                        continue
+                    held, n = np.unique(keys, return_counts=True)
+                    columns = [np.full(len(held), kind, np.int32), held.view(np.int64), n * (not asked), np.full(len(held), asked)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["kind", "key", "n", "asked"])
+
+    found = texts.select("held_out", "text").mapInArrow(count, "kind int, key long, n long, asked boolean")
+    return found.groupBy("kind", "key").agg(F.sum("n").alias("n"), F.max("asked").alias("asked")).filter("n > 0")
+
+
+def _level(n: Column) -> Column:
+    """Counts by size, eight levels to each doubling."""
+    return F.floor(F.log2(n) * 8)
+
+
+def _least_level(sizes: list, most: int) -> int:
+    """The lowest level from which on the rows ``(level, count)`` have at most ``most`` entries."""
+    total, least = 0, 1 << 20
+    for row in sorted(sizes, key=lambda r: -r.level):
+        total += row["count"]
+        if total > most:
+            break
+        least = row.level
+    return least
 
 
 def train(texts: DataFrame) -> KatzModel:
-    """Counts, discounts and backoff factors over all rows of ``text``."""
+    """Counts, discounts and backoff factors over all rows of ``text`` that aren't ``held_out``."""
     seen = Observation()
     of = lambda kind, r: F.count_if((F.col("kind") == kind) & (F.col("n") == r)).alias(f"n{kind}_{r}")
     word = F.col("kind") == WORD
     facts = [of(kind, r) for kind in (WORD, PAIR) for r in range(1, DISCOUNTED + 2)]
     facts += [F.sum(F.when(word, F.col("n"))).alias("total"), F.count_if(word).alias("words")]
     facts += [F.max(F.when(word & (F.col("key") == _signed(END)), F.col("n"))).alias("texts")]
-    counts = stored(count_entries(texts).observe(seen, *facts).filter(word | (F.col("n") > 1)), "counts")
+    counts = stored(count_entries(texts).observe(seen, *facts), "counts")
     total, n_texts = seen.get["total"] or 0, seen.get["texts"] or 0
     factors = {k: discounts([seen.get[f"n{k}_{r}"] for r in range(1, DISCOUNTED + 2)]) for k in (WORD, PAIR)}
     left = sum((1 - d) * r * seen.get[f"n{WORD}_{r}"] for r, d in enumerate(factors[WORD], 1))
@@ -150,29 +182,42 @@ def train(texts: DataFrame) -> KatzModel:
     own = _discounted(F.col("n"), factors[WORD]) / (total + 1)
     words = counts.filter(word).select("key", "n", F.shiftrightunsigned("key", 32).alias("half"), own.alias("p"))
     halves = words.groupBy("half").agg(F.sum("n").alias("uses"), F.sum("p").alias("p"))
-    known = counts.filter(F.col("kind") == PAIR).select(
-        "key", "n", F.shiftrightunsigned("key", 32).alias("history"), F.col("key").bitwiseAND(HALF).alias("half"),
+    pair = F.col("kind") == PAIR
+    known = counts.filter(pair).select(
+        "key", "n", "asked", F.shiftrightunsigned("key", 32).alias("history"), F.col("key").bitwiseAND(HALF).alias("half"),
         _discounted(F.col("n"), factors[PAIR]).alias("kept"),
     )
-    known = known.join(halves.select("half", "p"), "half")
+    # Few pairs end in a word that isn't frequent, so few are dealt out to meet its probability.
+    least = _least_level(halves.groupBy(_level(F.col("uses")).alias("level")).count().collect(), FREQUENT[WORD])
+    common = halves.filter(_level(F.col("uses")) >= least).select("half", "p")
+    met = known.join(F.broadcast(common), "half", "left")
+    known = met.filter("p IS NOT NULL").unionByName(met.filter("p IS NULL").drop("p").join(halves.select("half", "p"), "half"))
     histories = known.groupBy("history").agg(F.sum("kept").alias("kept"), F.sum("p").alias("covered"))
     uses = F.coalesce("uses", F.lit(n_texts)) + 1  # only the start of a text is no word
     factor = F.log10((1 - F.col("kept") / uses) / (1 - F.col("covered")))
     histories = stored(
-        histories.join(halves.select(F.col("half").alias("history"), "uses"), "history", "left").select(
-            "history", uses.alias("of"), factor.alias("backoff")
+        histories.join(halves.select(F.col("half").alias("history"), "uses", "p"), "history", "left").select(
+            "history", uses.alias("of"), factor.alias("backoff"), F.col("p").alias("shared")
         ),
         "histories",
     )
     correction = F.log10(F.col("kept") / F.col("of")) - F.col("backoff") - F.log10("p")
-    corrections = known.join(histories, "history").select(F.lit(PAIR).alias("kind"), "key", "n", correction.alias("value"))
+    once = float(np.log10(factors[PAIR][0]))
+    kept = _discounted(F.col("n"), factors[PAIR])
+    more = (F.log10(kept) - once).alias("trained")
+    corrections = known.filter("asked").drop("kept").join(histories, "history").withColumn("kept", kept).select(
+        F.lit(PAIR).alias("kind"), "key", "n", correction.alias("value"), more
+    )
+    unasked = counts.filter(pair & ~F.col("asked") & (F.col("n") > 1)).select("kind", "key", "n", F.lit(0.0).alias("value"), more)
+    trained = F.log10("p") - F.log10("shared") - F.log10("of")
     amounts = words.join(histories, F.col("half") == F.col("history"), "left").select(
-        F.lit(WORD).alias("kind"), "key", "n", (F.log10("p") + F.coalesce("backoff", F.lit(0.0))).alias("value")
+        F.lit(WORD).alias("kind"), "key", "n", (F.log10("p") + F.coalesce("backoff", F.lit(0.0))).alias("value"),
+        F.coalesce(trained, F.lit(0.0)).alias("trained"),
     )
     start = histories.filter(F.col("history") == START >> 32).first()
-    return KatzModel(
-        stored(amounts.union(corrections), "model"), total, seen.get["words"], float(np.log10((left + 1) / (total + 1))), start.backoff if start else 0.0
-    )
+    unknown = float(np.log10((left + 1) / (total + 1)))
+    starts = (start.backoff, -float(np.log10(start.of))) if start else (0.0, 0.0)
+    return KatzModel(stored(amounts.union(corrections).union(unasked), "model"), total, seen.get["words"], unknown, starts, once)
 
 
 def _signed(x: int) -> int:
@@ -187,20 +232,15 @@ class Frequent:
     """The most used words and pairs, sorted by key, and a filter of the other pairs."""
 
     def __init__(self, model: KatzModel):
-        level = F.floor(F.log2("n") * 8)
+        level = _level(F.col("n"))
         sizes = model.entries.groupBy("kind", level.alias("level")).count().collect()
         self.least = {}
         self.tables = {}
         for kind, most in FREQUENT.items():
-            total, self.least[kind] = 0, 1 << 20
-            for row in sorted((r for r in sizes if r.kind == kind), key=lambda r: -r.level):
-                total += row["count"]
-                if total > most:
-                    break
-                self.least[kind] = row.level
+            self.least[kind] = _least_level([r for r in sizes if r.kind == kind], most)
             own = model.entries.filter((F.col("kind") == kind) & (level >= self.least[kind]))
-            value = F.col("value").cast("float" if kind == PAIR else "double").alias("value")
-            table = own.select("key", value, *([model.base(F.col("n"))] if kind == WORD else [])).toArrow()
+            values = [F.col(c).cast("float" if kind == PAIR else "double").alias(c) for c in ("value", "trained")]
+            table = own.select("key", *values, *([model.base(F.col("n"))] if kind == WORD else [])).toArrow()
             columns = [c.to_numpy() for c in table.columns]
             order = np.argsort(columns[0].view(np.uint64))
             self.tables[kind] = [columns[0].view(np.uint64)[order], *(c[order] for c in columns[1:])]
@@ -228,9 +268,12 @@ class Frequent:
 
 
 def _uses(texts: DataFrame, model: KatzModel, frequent: Frequent) -> DataFrame:
-    """``(row, kind, key, amount)``: facts about each document, and its uses of entries that tasks don't hold."""
+    """``(row, kind, key, amount)``: facts about each document, and its uses of entries that tasks don't hold.
+
+    The rows of held-out documents are odd.
+    """
     held = texts.sparkSession.sparkContext.broadcast((frequent.tables, frequent.filter))
-    start = model.start
+    start, once = model.start, model.once
 
     def use(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -241,24 +284,27 @@ def _uses(texts: DataFrame, model: KatzModel, frequent: Frequent) -> DataFrame:
         for batch in _parts(batches):
             found, first = tokens(batch["text"])
             n = len(first) - 1
-            rows = row + np.arange(n)
+            held_out = batch["held_out"].to_numpy(zero_copy_only=False)
+            rows = row + 2 * np.arange(n) + held_out
             of = np.repeat(np.arange(n), np.diff(first))
-            row += n
-            out = [(rows, DOCUMENT, batch["doc_id"].fill_null(_NO_ID).to_numpy(), batch["held_out"].to_numpy(zero_copy_only=False))]
+            row += 2 * n
+            out = [(rows, DOCUMENT, batch["doc_id"].fill_null(_NO_ID).to_numpy(), held_out)]
 
             real = found != START
             words, owner = found[real], of[real]
             different, code = np.unique(words, return_inverse=True)
             at, there = table.find(WORD, different)
-            value, base = (np.where(there, c[at] if len(c) else 0.0, 0.0)[code] for c in table.tables[WORD][1:])
+            value, trained, base = (np.where(there, c[at] if len(c) else 0.0, 0.0)[code] for c in table.tables[WORD][1:])
             total = lambda x: np.bincount(owner, x, n)
-            facts = {TOKENS: np.bincount(owner, minlength=n), KNOWN: total(there[code]), BASE: total(base), SCORE: total(value) + start}
+            facts = {TOKENS: np.bincount(owner, minlength=n), KNOWN: total(there[code]), BASE: total(base)}
+            facts[SCORE] = total(np.where(held_out[owner], value, trained + once)) + np.where(held_out, *start)
             out.append(_summed(rows, WORD, owner[~there[code]], words[~there[code]]))
 
             real = found[1:] != START
             keys, owner = pairs(found)[real], of[1:][real]
             at, there = table.find(PAIR, keys)
-            facts[SCORE] = facts[SCORE] + np.bincount(owner[there], table.tables[PAIR][1][at[there]], n)
+            value, trained = (c[at[there]] for c in table.tables[PAIR][1:])
+            facts[SCORE] = facts[SCORE] + np.bincount(owner[there], np.where(held_out[owner[there]], value, trained), n)
             keys, owner = keys[~there], owner[~there]
             maybe = table.maybe(keys)
             out.append(_summed(rows, PAIR, owner[maybe], keys[maybe]))
@@ -294,7 +340,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     and ``score``.
     """
     texts = _texts(docs, id_col, text_col)
-    model = train(texts.filter(~F.col("held_out")))
+    model = train(texts)
     frequent = Frequent(model)
     used = _uses(texts, model, frequent).join(frequent.rest, ["kind", "key"], "left")
     is_kind = lambda kind: F.col("kind") == kind
@@ -302,7 +348,8 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     n = F.coalesce("n", F.lit(0))
     total = lambda kind, more: F.sum(F.when(is_kind(kind), amount).when(word, amount * more).otherwise(0.0))
     missing = F.when(word, model.unknown).otherwise(0.0)
-    score = F.when(is_kind(SCORE), amount).when(F.col("kind") <= PAIR, amount * F.coalesce("value", missing)).otherwise(0.0)
+    added = F.when(F.col("row") % 2 == 1, F.coalesce("value", missing)).otherwise(F.coalesce("trained", F.lit(0.0)))
+    score = F.when(is_kind(SCORE), amount).when(F.col("kind") <= PAIR, amount * added).otherwise(0.0)
     return (
         used.groupBy("row")
         .agg(
