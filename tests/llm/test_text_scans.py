@@ -106,3 +106,13 @@ def test_junk_is_rejected_and_odd_rows_pass(documents, spark):
     kept = keep_good_documents(mixed, labels)
     assert kept.columns == mixed.columns and kept.count() >= len(good) + 18
     assert kept.filter(F.col("text").isin(junk[0][1], junk[1][1])).count() == 0
+
+
+def test_one_trusted_document_sets_no_limit_for_its_language(spark):
+    rng = random.Random(3)
+    text = lambda end="": " ".join("".join(rng.choices(["an", "the", "re", "in", "on", "ed", "st"], k=rng.randint(1, 3))) + end for _ in range(80))
+    rows = [(i, text(), "en") for i in range(200)] + [(300, "the " * 80, "fo")]
+    rows += [(301 + i, text(), "fo") for i in range(30)] + [(400, text("$$%%"), "fo")]
+    trusted = spark.createDataFrame([(i,) for i in (*range(200), 300)], "id long")
+    got = {r.doc_id: r.accepted for r in classify_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"), trusted).collect()}
+    assert sum(got[301 + i] for i in range(30)) >= 29 and not got[400]
