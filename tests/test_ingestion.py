@@ -73,3 +73,11 @@ def test_listing_load_keeps_first_fifty_distinct_titles(spark, small):
     got = listings.run_listing_scrape_load(spark, small).orderBy("id").collect()
     assert [r.id for r in got] == list(range(1, min(50, len(want)) + 1))
     assert [(r.title, r.authors, r.price, r.rating) for r in got] == want[:50]
+
+
+def test_an_ordered_extract_without_a_limit_is_numbered_in_many_tasks(spark):
+    cars = spark.range(500).selectExpr("id AS car_id", "500 - id AS price")
+    got = ing.extract_filtered(cars, order=["price"])
+    assert got.columns == ["position", "car_id", "price"] and dict(got.dtypes)["position"] == "int"
+    assert all(r.position == r.price for r in got.collect())
+    assert got.selectExpr("spark_partition_id() AS part").distinct().count() > 1
