@@ -90,13 +90,27 @@ def _grouped(df: DataFrame, by: Sequence[str]):
     return df.groupBy(*by) if by else df.groupBy()
 
 
+def row_digest(df: DataFrame) -> Column:
+    """128 bits that tell whole rows apart (NULL equals NULL, NaN equals NaN), so that rows can be
+    compared without moving their text."""
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    # Hash functions skip nulls, so which columns are null is hashed as well.
+    nulls = F.concat(F.lit(""), *(F.when(c.isNull(), "1").otherwise("0") for c in cols))
+    return F.struct(F.xxhash64(*cols, nulls).alias("a"), F.xxhash64(F.lit("second"), nulls, *reversed(cols)).alias("b"))
+
+
 def profile_duplicates(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Whole-row copies beyond the first of each set (NULL equals NULL, NaN equals NaN)."""
-    groups = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
+    groups = df.select(*by, row_digest(df).alias("_row")).groupBy(*by, "_row").agg(F.count(F.lit(1)).alias("_n"))
     one = _grouped(groups, by).agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("total_rows"),
         F.count(F.lit(1)).alias("_distinct"),
     )
+    return duplicate_profile(one, by)
+
+
+def duplicate_profile(one: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The duplicate profile from the numbers of all and of distinct rows, ``total_rows`` and ``_distinct``."""
     dup = F.col("total_rows") - F.col("_distinct")
     return one.select(
         *by,
@@ -196,7 +210,7 @@ def _type_matches(dt: DataType, expected: str) -> bool:
     if want == "int":
         return isinstance(dt, IntegralType)
     if want == "float":
-        return isinstance(dt, (FloatType, DoubleType, DecimalType))
+        return _is_float(dt)
     if want == "bool":
         return dt.typeName() == "boolean"
     if want == "timestamp":
@@ -223,13 +237,27 @@ def run_suite(df: DataFrame, expectations: Iterable[Expectation], by: Sequence[s
 
 def measurements(df: DataFrame, expectations: Iterable[Expectation]) -> DataFrame:
     """All that null profile and suite count, in one row and one pass: see :func:`measured_profile`."""
-    return df.agg(*_null_counts(df), *_suite_counts(df, expectations)[0])
+    return df.agg(*measured_counts(df, expectations)[0])
+
+
+def measured_counts(df: DataFrame, expectations: Iterable[Expectation]) -> tuple[list[Column], dict[str, list[str]]]:
+    """The aggregates of :func:`measurements`, and the columns that those which count repeated keys are about.
 
+    All others add up over parts of a table."""
+    keys: dict[str, list[str]] = {}
+    return [*_null_counts(df), *_suite_counts(df, expectations, keys=keys)[0]], keys
 
-def measured_profile(one: DataFrame, df: DataFrame, expectations: Iterable[Expectation]) -> tuple[DataFrame, DataFrame]:
-    """The results of :func:`profile_nulls` and :func:`run_suite` from the :func:`measurements` of ``df``."""
+
+def measured_profile(one: DataFrame, df: DataFrame, expectations: Iterable[Expectation], by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """The results of :func:`profile_nulls` and :func:`run_suite` from the :func:`measurements` of ``df``,
+    or from a row of them for each group of ``by``."""
     rows = _suite_counts(df, expectations)[1]
-    return _null_profile(one, df), one.select(F.inline(F.array(*rows))) if rows else _no_checks(df)
+    checks = one.select(*by, F.inline(F.array(*rows))) if rows else one.where(F.lit(False)).select(*by, *_check_columns())
+    return _null_profile(one, df, by), checks
+
+
+def _check_columns() -> list[Column]:
+    return [F.lit(None).cast(kind).alias(name) for name, kind in (c.split() for c in CHECK_COLUMNS.split(", "))]
 
 
 def _no_checks(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -237,8 +265,12 @@ def _no_checks(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return df.sparkSession.createDataFrame([], keys + CHECK_COLUMNS)
 
 
-def _suite_counts(df: DataFrame, expectations: Iterable[Expectation], by: Sequence[str] = ()) -> tuple[list[Column], list[Column]]:
-    """The aggregates that a suite needs, and a struct for each check made from them."""
+def _suite_counts(
+    df: DataFrame, expectations: Iterable[Expectation], by: Sequence[str] = (), keys: dict[str, list[str]] | None = None
+) -> tuple[list[Column], list[Column]]:
+    """The aggregates that a suite needs, and a struct for each check made from them.
+
+    ``keys``, if given, gets the columns of each aggregate that counts repeated keys."""
     table_columns = [c for c in df.columns if c not in by]
     cols = set(table_columns)
     aggs: list[Column] = [F.count(F.lit(1)).alias("_rows")]
@@ -257,6 +289,12 @@ def _suite_counts(df: DataFrame, expectations: Iterable[Expectation], by: Sequen
             )
         )
 
+    def repeated(check: str, columns: list[str]) -> None:
+        if keys is not None:
+            keys[f"_u{len(aggs)}"] = columns
+        key = F.struct(*[F.col(f"`{c}`") for c in columns])
+        counted(check, "+".join(columns), F.count(F.lit(1)) - F.count_distinct(key))
+
     def matching(check: str, column: str, elements: Column, unexpected: Column, mostly: float) -> None:
         total, bad = f"_e{len(aggs)}", f"_u{len(aggs)}"
         aggs.extend([elements.alias(total), unexpected.alias(bad)])
@@ -290,8 +328,7 @@ def _suite_counts(df: DataFrame, expectations: Iterable[Expectation], by: Sequen
             group = list(kw["column_list"])
             if not set(group) <= cols:
                 continue
-            tuple_col = F.struct(*[F.col(f"`{c}`") for c in group])
-            counted(kind, "+".join(group), F.count(F.lit(1)) - F.count_distinct(tuple_col))
+            repeated(kind, group)
         elif kind in ("expect_table_columns_to_match_set", "expect_columns_to_match_set"):
             wanted = set(kw["column_set"])
             ok = wanted == cols if kw.get("exact_match") else wanted <= cols
@@ -299,15 +336,15 @@ def _suite_counts(df: DataFrame, expectations: Iterable[Expectation], by: Sequen
         elif kw.get("column") not in cols:
             continue
         elif kind == "expect_column_values_to_be_unique":
-            c = F.col(f"`{kw['column']}`")
-            counted(kind, kw["column"], F.count(F.lit(1)) - F.count_distinct(F.struct(c)))
+            repeated(kind, [kw["column"]])
         elif kind == "expect_column_values_to_not_be_null":
             counted(kind, kw["column"], F.count_if(_missing(df, kw["column"])))
         elif kind == "expect_column_values_to_be_between":
             name = kw["column"]
             if not isinstance(df.schema[name].dataType, NumericType):
                 continue
-            c = F.col(f"`{name}`")
+            # NaN is a missing value, so it passes as NULL does.
+            c = F.when(~_missing(df, name), F.col(f"`{name}`"))
             bad = F.lit(False)
             if kw.get("min_value") is not None:
                 bad = bad | (c < F.lit(kw["min_value"]))
@@ -450,7 +487,7 @@ def check_primary_key(df: DataFrame, key: str) -> DataFrame:
     """Key values that are NULL or occur more than once, with their row count and number of
     distinct whole rows among them."""
     k = F.col(f"`{key}`")
-    rows = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
+    rows = df.select(k, row_digest(df).alias("_row")).groupBy(k, "_row").agg(F.count(F.lit(1)).alias("_n"))
     per_key = rows.groupBy(k).agg(
         F.sum("_n").cast("long").alias("occurrences"), F.count(F.lit(1)).alias("distinct_versions")
     )

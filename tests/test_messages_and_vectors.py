@@ -150,22 +150,51 @@ def test_ingestion_stream_in_batches_processes_each_message_once(spark, small, t
     assert seen.distinct().count() == seen.count() == len(raw)
 
 
-def test_requests_match_rows_by_id_and_date(spark):
+def test_requests_get_the_rows_they_ask_for(spark):
     from datetime import date, datetime
 
-    # Made-up requests: no filter, dates only, ids only (one repeated, one unknown), an empty list, and both.
+    # Made-up requests: no filter, dates, ids (one repeated, one unknown), an empty list, limits, and mixtures.
     requests = [
-        ("all", None, None, None), ("dates", date(2024, 1, 3), date(2024, 1, 5), None), ("ids", None, None, [2, 2, 7, 99]),
-        ("empty", None, date(2024, 1, 2), []), ("both", date(2024, 1, 4), None, [2, 5, 7]), ("none", None, None, [99]),
+        ("all", None, None, None, None), ("dates", date(2024, 1, 3), date(2024, 1, 5), None, None), ("ids", None, None, [2, 2, 7, 99], None),
+        ("empty", None, date(2024, 1, 2), [], None), ("both", date(2024, 1, 4), None, [2, 5, 7], None), ("none", None, None, [99], None),
+        ("first", None, None, None, 3), ("few", None, None, [], 2), ("late", date(2024, 1, 6), None, None, 2), ("one", None, None, [7, 8], 1), ("zero", None, None, None, 0),
     ]
-    rows = [(i, datetime(2024, 1, i)) for i in range(1, 9)] + [(7, datetime(2024, 1, 7)), (None, datetime(2024, 1, 4)), (5, None)]
-    want = sorted(
-        (name, str(i)) for name, start, end, ids in requests for i, at in rows
-        if (not ids or i in ids) and (not start or at and at.date() >= start) and (not end or at and at.date() <= end)
-    )
+    rows = [(i, datetime(2024, 1, i, 5 * (i % 2))) for i in range(1, 9)] + [(7, datetime(2024, 1, 7, 5)), (None, datetime(2024, 1, 4)), (5, None)]
     spec = stream_ing.SourceSpec("made_up", "id", "made_at")
-    got = stream_ing.match_requests(
-        spark.createDataFrame(rows, "id long, made_at timestamp_ntz"),
-        spark.createDataFrame(requests, "sig string, start_date date, end_date date, filter_ids array<long>"), spec,
-    )
-    assert sorted((r.sig, str(r.id)) for r in got.collect()) == want
+    table = spark.createDataFrame(rows, "id long, made_at timestamp_ntz")
+    asked = spark.createDataFrame(requests, "sig string, start_date date, end_date date, filter_ids array<long>, row_limit int")
+    placed = stream_ing.place_requests(asked, spec)
+    found = stream_ing.requested_rows(table, placed, spec, 3)
+    got = {}
+    for r in found.join(placed, found["_cell"].between(placed["low"], placed["high"])).collect():
+        got.setdefault(r.sig, []).append(str(r.id))
+    for name, start, end, ids, limit in requests:
+        want = [
+            i for i, at in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0))
+            if (not ids or i in ids) and (not start or at and at >= datetime(*start.timetuple()[:3])) and (not end or at and at <= datetime(*end.timetuple()[:3]))
+        ]
+        assert sorted(got.get(name, [])) == sorted(map(str, want[:limit])), name
+
+
+def test_a_table_that_fails_leaves_the_others_loaded(spark, small, tmp_path, monkeypatch):
+    from strata.sources.tables import TableStore
+
+    monkeypatch.setitem(stream_ing.SOURCES, "books", stream_ing.SourceSpec("no_such_table", "book_id", None))
+    run = stream_ing.IngestionRun(spark, small, TableStore(spark, str(tmp_path)), "2025-01-01 00:00:00")
+    append = run.store.append
+
+    def failing(name, df):
+        if name == "monitoring.null_monitoring":
+            raise OSError("planted failure")
+        append(name, df)
+
+    monkeypatch.setattr(run.store, "append", failing)
+    run.process(spark.read.parquet(f"{small}/ingest_messages.parquet"))
+    executions = run.store.read(run.EXECUTIONS).toPandas()
+    failed = executions[executions.table_name == "books"]
+    assert len(failed) and not failed.load_success.any() and failed.error.str.contains("no_such_table").all() and failed.rows_processed.isna().all()
+    others = executions[executions.table_name != "books"]
+    assert others.load_success.all() and set(others.table_name) == set(stream_ing.SOURCES) - {"books"}
+    assert run.unlogged == ["monitoring.null_monitoring"]
+    newest = others[others.table_name == "cars"].iloc[0]
+    assert run.loaded("cars", newest.target_table) is not None

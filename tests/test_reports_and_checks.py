@@ -53,3 +53,15 @@ def test_a_table_that_owns_its_files_is_not_dropped(spark, tmp_path):
     spark.sql("CREATE TABLE IF NOT EXISTS skill_test.owner (a INT) USING parquet")
     with pytest.raises(ValueError, match="owns its files"):
         recreate_table(spark, "skill_test.owner", "a INT", str(tmp_path))
+
+
+def test_nan_is_missing_and_decimals_are_no_floats(spark):
+    from strata.operators.quality import Expectation, run_suite
+
+    rows = spark.sql("SELECT * FROM VALUES (double('NaN'), 1.5BD), (null, 2.5BD), (3.0D, null), (9.0D, null) t(price, exact)")
+    suite = [
+        Expectation("expect_column_values_to_be_between", {"column": "price", "max_value": 5}),
+        Expectation("expect_column_values_to_be_of_type", {"column": "price", "type_": "FLOAT"}),
+        Expectation("expect_column_values_to_be_of_type", {"column": "exact", "type_": "FLOAT"}),
+    ]
+    assert [(r.success, r.unexpected_count) for r in run_suite(rows, suite).collect()] == [(False, 1), (True, None), (False, None)]
