@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 
 from strata.operators.numbering import dense_ids, number_rows
 
-# A dimension side is broadcast only when its counted size is at or below this many rows;
-# larger sides fall back to a shuffled join.
-BROADCAST_ROW_LIMIT = 2_000_000
+# A side is broadcast only when its measured size is at or below this many bytes; larger sides
+# fall back to a shuffled join.
+BROADCAST_BYTES = 64 << 20
+
+# Up to this many buckets of keys are looked up by a filter that reaches the index's scan.
+FILTERED_BUCKETS = 1_000
 
 
 def first_delivery(df: DataFrame, key: str | Sequence[str], by: str) -> DataFrame:
@@ -40,18 +43,31 @@ def last_delivery(df: DataFrame, key: str | Sequence[str], by: str) -> DataFrame
     return picked.select(*[F.col(c) if c in keys else F.col(f"_last.{c}") for c in df.columns])
 
 
+def row_bytes(df: DataFrame) -> Column:
+    """Bytes that a row takes in memory, about: 8 for each column, and what text and binary values hold."""
+    size = F.lit(8 * len(df.columns))
+    for field in df.schema.fields:
+        col = F.col(f"`{field.name}`")
+        kind = field.dataType.typeName()
+        if kind in ("string", "binary"):
+            size = size + F.coalesce(F.octet_length(col), F.lit(0))
+        elif kind in ("array", "map", "struct"):
+            size = size + F.coalesce(F.octet_length(F.to_json(F.struct(col))), F.lit(0))
+    return size
+
+
 def join_checked(
     big: DataFrame,
     small: DataFrame,
     on: str | Sequence[str] | Column,
     how: str = "inner",
-    max_rows: int = BROADCAST_ROW_LIMIT,
+    max_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Join, broadcasting ``small`` only after counting it; beyond ``max_rows`` it is shuffled.
+    """Join, broadcasting ``small`` only after measuring it; beyond ``max_bytes`` it is shuffled.
 
-    ``small`` should be cheap to count (a written table or a short aggregate).
+    ``small`` should be cheap to read (a written table or a short aggregate).
     """
-    if small.limit(max_rows + 1).count() <= max_rows:
+    if (small.agg(F.sum(row_bytes(small))).first()[0] or 0) <= max_bytes:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
 
@@ -107,10 +123,27 @@ def build_fact(
     return out
 
 
-def unseen_keys(batch: DataFrame, loaded: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Rows of ``batch`` whose key is not in ``loaded``: the insert-only half of a merge."""
-    keys = [key] if isinstance(key, str) else list(key)
-    return batch.join(loaded.select(*keys), keys, "left_anti")
+def key_bitmaps(rows: DataFrame, key: str) -> DataFrame:
+    """An index of whole-number keys: ``(bucket, bits)`` with a bit for each of a bucket's 32,768 keys."""
+    place = F.bitmap_construct_agg(F.bitmap_bit_position(key)).alias("bits")
+    return rows.where(F.col(key).isNotNull()).groupBy(F.bitmap_bucket_number(key).alias("bucket")).agg(place)
+
+
+def unseen_keys(batch: DataFrame, loaded: DataFrame, key: str) -> DataFrame:
+    """Rows of ``batch`` whose key isn't in ``loaded``, :func:`key_bitmaps` of any number of loads: the
+    insert-only half of a merge.
+
+    Only buckets that the batch has keys in are read, so a late row with an old key costs one bucket. A
+    null key is never in the index.
+    """
+    wanted = batch.select(F.bitmap_bucket_number(key).alias("bucket")).distinct()
+    few = [r.bucket for r in wanted.limit(FILTERED_BUCKETS + 1).collect()]
+    loaded = loaded.where(F.col("bucket").isin(few)) if len(few) <= FILTERED_BUCKETS else loaded.join(wanted, "bucket", "left_semi")
+    held = loaded.groupBy(F.col("bucket").alias("_bucket")).agg(F.bitmap_or_agg("bits").alias("_bits"))
+    place = F.bitmap_bit_position(key)
+    byte = F.conv(F.hex(F.substring("_bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    seen = F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
+    return join_checked(batch, held, F.bitmap_bucket_number(key) == F.col("_bucket"), "left").where(~seen).drop("_bucket", "_bits")
 
 
 def assign_identity(df: DataFrame, order: Sequence[str], name: str = "id", seed: int = 1, step: int = 1,

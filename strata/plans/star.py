@@ -4,15 +4,15 @@ The same insert-only step serves the first load, every later incremental load an
 micro-batch of the streaming load:
 
 1. keep each order key's earliest delivery within the batch;
-2. drop keys the fact table already holds (never update a loaded order);
+2. drop keys the fact table already holds (never update a loaded order), which an index of one bit
+   for each key tells without reading the facts;
 3. add dimension rows for unseen dates and statuses, numbered after the largest id;
 4. swap date and status for dimension ids and append the facts.
 
 Each step's output lands in its own ``load_id=<id>`` partition of the target tables, dimensions
-before facts. Each write goes to an attempt folder of its own, and a row in the table of
-commits, written last, makes it count: readers see only attempts named there. Whatever an
-interrupted write leaves behind is never read, its retry neither loses nor repeats rows, and
-no existing file is ever removed.
+before facts, in a folder of this attempt. One row in the table of commits, written last, makes the whole
+load count: readers see only attempts named there. Whatever an interrupted load leaves behind is
+never read, its retry neither loses nor repeats rows, and no existing file is ever removed.
 """
 
 from __future__ import annotations
@@ -22,9 +22,9 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
-from strata.operators.warehouse import build_fact, first_delivery, new_dimension_rows, unseen_keys
+from strata.operators.warehouse import build_fact, first_delivery, key_bitmaps, new_dimension_rows, unseen_keys
 from strata.session import default_output_root, fresh_folder, read_table
 from strata.sources.tables import TableStore
 
@@ -43,50 +43,41 @@ FACT_COLUMNS = [
 ]
 
 DIMENSION_SCHEMA = StructType([StructField("id", LongType()), StructField("name", StringType())])
+KEY_SCHEMA = StructType([StructField("bucket", LongType()), StructField("bits", BinaryType())])
 
 
 class StarSchema:
-    """The three tables of the order star under one root folder."""
+    """The tables of the order star under one root folder."""
 
     DATE_DIM = "silver.time_dim"
     STATUS_DIM = "silver.orderstatus_dim"
     FACT = "silver.orders"
+    KEYS = "silver.order_keys"
     COMMITS = "silver.commits"
-    COMMIT_SCHEMA = "table string, load_id string, attempt string"
+    COMMIT_SCHEMA = "load_id string, attempt string"
 
     def __init__(self, spark: SparkSession, root: str):
         self.store = TableStore(spark, root)
         self.spark = spark
 
-    def _commits(self, name: str) -> DataFrame:
+    def _commits(self) -> DataFrame | None:
+        """Loads that count; None before the first one."""
         try:
-            commits = self.spark.read.schema(self.COMMIT_SCHEMA).parquet(self.store.path(self.COMMITS))
-        except AnalysisException:
-            commits = self.spark.createDataFrame([], self.COMMIT_SCHEMA)
-        return commits.where(F.col("table") == name).drop("table")
-
-    def _committed(self, name: str, load_id: str) -> bool:
-        return not self._commits(name).where(F.col("load_id") == load_id).isEmpty()
-
-    def _write_partition(self, name: str, df: DataFrame, load_id: str) -> None:
-        attempt = "a" + uuid.uuid4().hex[:12]
-        df.write.mode("errorifexists").parquet(f"{self.store.path(name)}/load_id={load_id}/attempt={attempt}")
-        marker = self.spark.createDataFrame([(name, load_id, attempt)], self.COMMIT_SCHEMA)
-        marker.coalesce(1).write.mode("append").parquet(self.store.path(self.COMMITS))
-
-    def _others(self, name: str, load_id: str) -> DataFrame | None:
-        try:
-            table = self._table(name)
+            return self.spark.read.schema(self.COMMIT_SCHEMA).parquet(self.store.path(self.COMMITS))
         except AnalysisException:
             return None
-        return table.where(F.col("load_id") != F.lit(load_id)).drop("load_id")
 
-    def _table(self, name: str) -> DataFrame:
+    def _schema(self, name: str) -> StructType:
         # The layout is this class's own, so the schema is given instead of inferred.
-        data = self._fact_schema() if name == self.FACT else DIMENSION_SCHEMA
-        schema = StructType([*data.fields, StructField("load_id", StringType()), StructField("attempt", StringType())])
+        return {self.FACT: self._fact_schema(), self.KEYS: KEY_SCHEMA}.get(name, DIMENSION_SCHEMA)
+
+    def _table(self, name: str) -> DataFrame:
+        commits = self._commits()
+        if commits is None:
+            return self.spark.createDataFrame([], StructType([*self._schema(name).fields, StructField("load_id", StringType())]))
+        schema = StructType([*self._schema(name).fields, StructField("load_id", StringType()), StructField("attempt", StringType())])
         rows = self.spark.read.schema(schema).parquet(self.store.path(name))
-        return rows.join(self._commits(name), ["load_id", "attempt"], "left_semi").drop("attempt")
+        return rows.join(commits, ["load_id", "attempt"], "left_semi").drop("attempt")
 
     def dimension(self, name: str) -> DataFrame:
         return self._table(name).drop("load_id")
@@ -95,8 +86,6 @@ class StarSchema:
         return self._table(self.FACT).drop("load_id")
 
     def facts_of_load(self, load_id: str) -> DataFrame:
-        if not self._committed(self.FACT, load_id):
-            return self.spark.createDataFrame([], self._fact_schema())
         return self._table(self.FACT).where(F.col("load_id") == load_id).select(*FACT_COLUMNS)
 
     def _fact_schema(self) -> StructType:
@@ -117,36 +106,41 @@ class StarSchema:
         )
 
     def load(self, batch: DataFrame, load_id: str) -> None:
-        """Insert-only load of one batch of landed order rows under ``load_id``."""
+        """Insert-only load of one batch of landed order rows under ``load_id``; a load that counts already stays."""
+        commits = self._commits()
+        if commits is not None and not commits.where(F.col("load_id") == load_id).isEmpty():
+            return
+        attempt = "a" + uuid.uuid4().hex[:12]
+
+        def written(name: str, rows: DataFrame) -> DataFrame:
+            path = f"{self.store.path(name)}/load_id={load_id}/attempt={attempt}"
+            rows.write.mode("errorifexists").parquet(path)
+            return self.spark.read.schema(self._schema(name)).parquet(path)
+
         orders = first_delivery(batch, "o_orderkey", "_loaded_at").withColumn(
             "_date_name", F.date_format("o_orderdate", "yyyy-MM-dd")
         )
-        loaded = self._others(self.FACT, load_id)
-        if loaded is not None:
-            # Only facts within the batch's range of keys can hold one of them.
-            first, last = batch.agg(F.min("o_orderkey"), F.max("o_orderkey")).first()
-            loaded = loaded.where(F.col("o_orderkey").between(F.lit(first), F.lit(last)))
-        fresh = orders if loaded is None else unseen_keys(orders, loaded, "o_orderkey")
+        fresh = orders if commits is None else unseen_keys(orders, self.dimension(self.KEYS), "o_orderkey")
         fresh = fresh.persist()
         try:
+            names = {}
             for dim, source in ((self.DATE_DIM, "_date_name"), (self.STATUS_DIM, "o_orderstatus")):
-                if self._committed(dim, load_id):
-                    continue
-                existing = self._others(dim, load_id)
-                rows = new_dimension_rows(fresh.select(F.col(source).alias("name")), existing)
-                self._write_partition(dim, rows, load_id)
-            if self._committed(self.FACT, load_id):
-                return
+                existing = None if commits is None else self.dimension(dim)
+                added = written(dim, new_dimension_rows(fresh.select(F.col(source).alias("name")), existing))
+                names[dim] = added if existing is None else existing.unionByName(added)
             facts = build_fact(
                 fresh,
                 [
-                    ("o_orderdate", F.col("_date_name"), self.dimension(self.DATE_DIM), "date_name"),
-                    ("o_orderstatus", F.col("o_orderstatus"), self.dimension(self.STATUS_DIM), "status_name"),
+                    ("o_orderdate", F.col("_date_name"), names[self.DATE_DIM], "date_name"),
+                    ("o_orderstatus", F.col("o_orderstatus"), names[self.STATUS_DIM], "status_name"),
                 ],
             ).withColumn("o_totalprice", F.round("o_totalprice", 0).cast("long"))
-            self._write_partition(self.FACT, facts.select(*FACT_COLUMNS), load_id)
+            written(self.FACT, facts.select(*FACT_COLUMNS))
+            written(self.KEYS, key_bitmaps(fresh, "o_orderkey"))
         finally:
             fresh.unpersist()
+        commit = self.spark.range(1).select(F.lit(load_id).alias("load_id"), F.lit(attempt).alias("attempt"))
+        commit.coalesce(1).write.mode("append").parquet(self.store.path(self.COMMITS))
 
 
 def star_schema_load(spark: SparkSession, order_source: DataFrame, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from strata.operators.warehouse import key_bitmaps, unseen_keys
 from strata.plans.star import FACT_COLUMNS, StarSchema, star_load_incremental, star_schema_load
 from strata.session import read_table
 from strata.streaming.star_load import stream_star_load
@@ -60,6 +61,34 @@ def test_incremental_appends_only_unseen_keys_and_rerun_adds_nothing(spark, smal
     check_ids(star)
 
 
+def test_loads_read_no_facts(spark, small, tmp_path, monkeypatch):
+    src = read_table(spark, small, "order_source").cache()
+    star = StarSchema(spark, str(tmp_path))
+    star.load(src.where("o_orderkey % 3 != 0"), "a")
+    read, table = [], star._table
+    monkeypatch.setattr(star, "_table", lambda name: read.append(name) or table(name))
+    oldest = src.agg(F.min("o_orderkey")).first()[0]
+    star.load(src.where((F.col("o_orderkey") == oldest) | (F.col("o_orderkey") % 3 == 0)), "b")
+    assert star.FACT not in read and star.KEYS in read
+    assert star.facts().count() == src.select("o_orderkey").distinct().count()
+
+
+def test_unseen_keys_look_up_single_buckets(spark, tmp_path):
+    loaded = [1, 2, 9, 32768, 32769, 0, -1, -5, 70000, 10**12, None]
+    asked = [*range(-8, 12), 32766, 32767, 32768, 32769, 32770, 70000, 70001, 10**12, 10**12 + 1, None]
+    keys = lambda xs: spark.createDataFrame([(x, "late") for x in xs], "k long, note string")
+    for part in (loaded[:4], loaded[3:]):
+        key_bitmaps(keys(part), "k").write.mode("append").parquet(str(tmp_path))
+    index = spark.read.parquet(str(tmp_path))
+    found = unseen_keys(keys(asked), index, "k")
+    assert sorted((r.k for r in found.collect()), key=str) == sorted((k for k in asked if k is None or k not in loaded), key=str)
+    # One late order with an old key filters the index down to its bucket.
+    plan = unseen_keys(keys([2, 10**12]), index, "k")._jdf.queryExecution().toString()
+    assert "PushedFilters: [In(bucket, [1,30517579])" in plan
+    many = keys(range(0, 32768 * 1200, 32768))
+    assert unseen_keys(many, index, "k").count() == 1198
+
+
 def test_replayed_load_id_changes_nothing(spark, small, tmp_path):
     src = read_table(spark, small, "order_source")
     star = StarSchema(spark, str(tmp_path))
