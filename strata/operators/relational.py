@@ -75,10 +75,11 @@ def join_left_prefiltered(df: DataFrame, right: DataFrame, on: Keys, pred: Colum
     return df.join(right.where(pred), on, "left")
 
 
-def join_left_postfiltered(df: DataFrame, right: DataFrame, on: Keys, pred: Column, right_key: str) -> DataFrame:
+def join_left_postfiltered(df: DataFrame, right: DataFrame, on: Keys, pred: Column) -> DataFrame:
     """Matches passing ``pred`` plus left rows with no match at all; left rows whose matches
     all fail disappear (a WHERE after an outer join)."""
-    return df.join(right, on, "left").where(pred | F.col(right_key).isNull())
+    marked = right.withColumn("_m", F.lit(True))
+    return df.join(marked, on, "left").where(pred | F.col("_m").isNull()).drop("_m")
 
 
 def join_match_flag(df: DataFrame, right: DataFrame, on: Keys, pred: Column, flag: str = "has_match") -> DataFrame:
@@ -95,15 +96,43 @@ def join_not_equal(df: DataFrame, right: DataFrame, a: str, b: str) -> DataFrame
     return join_checked(df, right, F.col(a) != F.col(b))
 
 
-def join_range(points: DataFrame, intervals: DataFrame, point: str, lo: str, hi: str, inclusive: bool = True) -> DataFrame:
-    """Points inside date intervals, as an equi-join on the month bucket plus a filter:
-    intervals are expanded to the months they touch (few rows each), so no nested loop."""
-    months = intervals.where(F.col(lo) <= F.col(hi)).withColumn(
-        "_b", F.explode(F.sequence(F.trunc(lo, "month"), F.trunc(hi, "month"), F.expr("INTERVAL 1 MONTH")))
-    )
-    keyed = points.withColumn("_b", F.trunc(point, "month"))
+#: Sizes of blocks of days, as powers of two; the largest holds 11,000 years.
+BLOCK_SIZES = 22
+
+
+def day_blocks(lo: Column, hi: Column) -> Column:
+    """The days from ``lo`` to ``hi`` as few blocks ``(size, number)`` of a power of two of days, none overlapping.
+
+    At each size at most one block is taken from either end, so 50 years have under 30 blocks."""
+    first, end = F.unix_date(lo), F.unix_date(hi) + 1
+
+    def at(size: Column) -> Column:
+        from_ = -F.call_function("shiftright", -first, size)
+        to = F.call_function("shiftright", end, size)
+        odd = from_.bitwiseAND(1)
+        left = F.when((odd == 1) & (from_ < to), F.struct(size.alias("size"), from_.alias("number")))
+        right = F.when((to.bitwiseAND(1) == 1) & (from_ + odd < to), F.struct(size.alias("size"), (to - 1).alias("number")))
+        return F.array(left, right)
+
+    return F.array_compact(F.flatten(F.transform(F.sequence(F.lit(0), F.lit(BLOCK_SIZES - 1)), at)))
+
+
+def join_range(
+    points: DataFrame, intervals: DataFrame, point: str, lo: str, hi: str, inclusive: bool = True, on: Sequence[str] = ()
+) -> DataFrame:
+    """Points inside date intervals, of the same ``on`` if given, without a nested loop.
+
+    Intervals are cut into few blocks of days, and each different day is looked up once in a block
+    of each size; the points meet only the intervals that hold their day."""
+    keys = list(on)
+    blocks = intervals.where(F.col(lo) <= F.col(hi)).withColumn("_block", F.explode(day_blocks(F.to_date(lo), F.to_date(hi))))
+    day = F.to_date(point)
+    days = points.select(*keys, day.alias("_day")).where("_day IS NOT NULL").distinct()
+    of = lambda size: F.struct(size.alias("size"), F.call_function("shiftright", F.unix_date("_day"), size).alias("number"))
+    probes = days.withColumn("_block", F.explode(F.transform(F.sequence(F.lit(0), F.lit(BLOCK_SIZES - 1)), of)))
+    held = probes.join(blocks, [*keys, "_block"]).drop("_block")
     inside = (F.col(point) >= F.col(lo)) & (F.col(point) <= F.col(hi)) if inclusive else (F.col(point) > F.col(lo)) & (F.col(point) < F.col(hi))
-    return keyed.join(months, "_b").where(inside).drop("_b")
+    return points.withColumn("_day", day).join(held, [*keys, "_day"]).where(inside).drop("_day")
 
 
 def join_prefix(df: DataFrame, prefixes: DataFrame, col: str, prefix_col: str) -> DataFrame:

@@ -73,32 +73,25 @@ def margin_quartiles(prices: DataFrame) -> DataFrame:
     return ntile_global(rows, ["margin_pct", "product_id"], 4, name="quartile")
 
 
-def price_mismatch(prices: DataFrame) -> DataFrame:
-    """Products whose master list price exceeds the list price of their current (open)
-    version, with the positive difference. The master price is the list price of the
-    product's most recently modified version."""
-    v = versions(prices)
-    master = v.groupBy("product_id").agg(F.max(F.struct("modified_date", "list_price")).alias("_m")).select(
-        "product_id", F.col("_m.list_price").alias("master_list_price")
-    )
-    cur = h.current(v).select("product_id", "start_date", F.col("list_price").alias("current_list_price"))
+def price_mismatch(prices: DataFrame, products: DataFrame) -> DataFrame:
+    """Products whose list price in the product master exceeds the list price of a current (open)
+    version, with the positive difference."""
+    master = products.select("product_id", F.col("list_price").alias("master_list_price"))
+    cur = h.current(versions(prices)).select("product_id", "start_date", F.col("list_price").alias("current_list_price"))
     rows = cur.join(master, "product_id")
     diff = F.col("master_list_price") - F.col("current_list_price")
     return rows.where(diff > 0).select("product_id", "start_date", "master_list_price", "current_list_price", diff.alias("difference"))
 
 
-def sales_outside_window(prices: DataFrame, lineitem: DataFrame, orders: DataFrame) -> DataFrame:
-    """Order lines of a product dated before its first price version starts or after its
-    last closed version ends (open ends are skipped), with the days outside."""
-    window = prices.groupBy("product_id").agg(F.min("start_date").alias("sell_start"), F.max("end_date").alias("sell_end"))
-    lines = lineitem.select("l_orderkey", "l_linenumber", F.col("l_partkey").alias("product_id"))
-    sold = lines.join(orders.select(F.col("o_orderkey").alias("l_orderkey"), F.to_date("o_orderdate").alias("sale_date")), "l_orderkey")
-    rows = sold.join(window, "product_id")
-    before = F.col("sale_date") < F.col("sell_start")
-    after = F.col("sale_date") > F.col("sell_end")
+def sales_outside_window(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Order lines dated before their product's selling start or after its selling end, with the
+    days outside. Exact copies of a line count once; a product without an end is still on sale."""
+    rows = sales.distinct().join(products.select("product_id", "sell_start", "sell_end"), "product_id")
+    before = F.col("order_date") < F.col("sell_start")
+    after = F.col("order_date") > F.col("sell_end")
     return rows.where(before | after).select(
-        "l_orderkey", "l_linenumber", "product_id", "sale_date", "sell_start", "sell_end",
-        F.when(before, F.datediff("sell_start", "sale_date")).otherwise(F.datediff("sale_date", "sell_end")).alias("days_outside"),
+        "order_id", "line_number", "product_id", "order_date", "sell_start", "sell_end",
+        F.when(before, F.datediff("sell_start", "order_date")).otherwise(F.datediff("order_date", "sell_end")).alias("days_outside"),
         F.when(before, F.lit("Sold before start date")).otherwise(F.lit("Sold after end date")).alias("reason"),
     )
 
@@ -155,11 +148,11 @@ def run_margin_quartiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_history_price_mismatch(spark: SparkSession, folder: str) -> DataFrame:
-    return price_mismatch(_p(spark, folder))
+    return price_mismatch(_p(spark, folder), read_table(spark, folder, "products"))
 
 
 def run_sales_outside_window(spark: SparkSession, folder: str) -> DataFrame:
-    return sales_outside_window(_p(spark, folder), read_table(spark, folder, "lineitem"), read_table(spark, folder, "orders"))
+    return sales_outside_window(read_table(spark, folder, "product_sales"), read_table(spark, folder, "products"))
 
 
 # Reference SQL (DuckDB dialect).
@@ -229,20 +222,15 @@ FROM m
 """
 
 HISTORY_PRICE_MISMATCH_SQL = f"""
-WITH m AS (SELECT product_id, list_price AS master_list_price FROM {_V}
-           QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY modified_date DESC, list_price DESC NULLS LAST) = 1),
-cur AS (SELECT product_id, start_date, list_price AS current_list_price FROM {_V} WHERE end_date IS NULL)
-SELECT c.product_id, c.start_date, m.master_list_price, c.current_list_price,
-  m.master_list_price - c.current_list_price AS difference
-FROM cur c JOIN m USING (product_id) WHERE m.master_list_price - c.current_list_price > 0
+SELECT v.product_id, v.start_date, p.list_price AS master_list_price, v.list_price AS current_list_price,
+  p.list_price - v.list_price AS difference
+FROM products p, {_V} v WHERE v.product_id = p.product_id AND v.end_date IS NULL AND p.list_price > v.list_price
 """
 
 SALES_OUTSIDE_WINDOW_SQL = """
-WITH w AS (SELECT product_id, min(start_date) AS sell_start, max(end_date) AS sell_end FROM price_history GROUP BY 1),
-s AS (SELECT l.l_orderkey, l.l_linenumber, l.l_partkey AS product_id, CAST(o.o_orderdate AS DATE) AS sale_date
-      FROM lineitem l JOIN orders o ON o.o_orderkey = l.l_orderkey)
-SELECT s.l_orderkey, s.l_linenumber, s.product_id, s.sale_date, w.sell_start, w.sell_end,
-  CASE WHEN s.sale_date < w.sell_start THEN w.sell_start - s.sale_date ELSE s.sale_date - w.sell_end END AS days_outside,
-  CASE WHEN s.sale_date < w.sell_start THEN 'Sold before start date' ELSE 'Sold after end date' END AS reason
-FROM s JOIN w USING (product_id) WHERE s.sale_date < w.sell_start OR s.sale_date > w.sell_end
+SELECT order_id, line_number, product_id, order_date, sell_start, sell_end,
+  greatest(sell_start - order_date, order_date - sell_end) AS days_outside,
+  CASE WHEN order_date < sell_start THEN 'Sold before start date' ELSE 'Sold after end date' END AS reason
+FROM (SELECT DISTINCT * FROM product_sales) JOIN products USING (product_id)
+WHERE NOT order_date BETWEEN sell_start AND coalesce(sell_end, DATE '9999-12-31')
 """

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.operators.reconcile import differing_rows
+from strata.operators.relational import join_range
 from strata.session import read_table
 
 
@@ -32,6 +34,40 @@ def sales_margin_by_month(sales: DataFrame, prices: DataFrame) -> DataFrame:
     ).withColumn("margin", (F.col("revenue") - F.col("cost")).cast("decimal(38,4)"))
 
 
+def sales_off_list_price(sales: DataFrame, prices: DataFrame) -> DataFrame:
+    """Products sold at another price than the list price in force on the day: how many lines were
+    charged less and more, and what all of them gave away.
+
+    Of overlapping versions the one that started last is in force. Lines without a price or quantity,
+    and days without a list price, are left out. Exact copies of lines and versions count once."""
+    lines = sales.distinct().where("unit_price IS NOT NULL AND quantity IS NOT NULL")
+    versions = prices.select("product_id", "start_date", F.coalesce("end_date", F.lit("9999-12-31").cast("date")).alias("end_date"), "list_price").distinct()
+    days = lines.select("product_id", "order_date").distinct()
+    latest = F.max_by("list_price", F.struct("start_date", "end_date", "list_price")).alias("list_price")
+    listed = join_range(days, versions, "order_date", "start_date", "end_date", on=["product_id"]).groupBy("product_id", "order_date").agg(latest)
+    off = F.col("list_price") - F.col("unit_price")
+    return lines.join(listed, ["product_id", "order_date"]).where(off != 0).groupBy("product_id").agg(
+        F.count_if(off > 0).alias("lines_below"),
+        F.count_if(off < 0).alias("lines_above"),
+        F.sum(F.col("quantity") * off).cast("decimal(38,4)").alias("given_away"),
+    )
+
+
+def master_reconciliation(products: DataFrame, prices: DataFrame) -> DataFrame:
+    """Products that only one of the master and the price history has, or whose list price or
+    selling start differ between them.
+
+    The history's price is that of the open version that started last, its start the earliest of all."""
+    open_start = F.when(F.col("end_date").isNull(), F.struct("start_date", "list_price"))
+    history = prices.groupBy("product_id").agg(F.max(open_start)["list_price"].alias("price"), F.min("start_date").alias("start"))
+    master = products.select("product_id", F.col("list_price").alias("price"), F.col("sell_start").alias("start"))
+    found = F.when(F.col("right").isNull(), "products").when(F.col("left").isNull(), "price_history").otherwise("both")
+    return differing_rows(master, history, "product_id").select(
+        "product_id", found.alias("found_in"), F.col("left.price").alias("list_price"), F.col("right.price").alias("history_price"),
+        F.col("left.start").alias("sell_start"), F.col("right.start").alias("first_start"),
+    )
+
+
 def base_product_sizes(products: DataFrame) -> DataFrame:
     """How many products have a number that begins with each base number.
 
@@ -51,6 +87,14 @@ def run_sales_margin_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return sales_margin_by_month(read_table(spark, folder, "product_sales"), read_table(spark, folder, "price_history"))
 
 
+def run_sales_off_list_price(spark: SparkSession, folder: str) -> DataFrame:
+    return sales_off_list_price(read_table(spark, folder, "product_sales"), read_table(spark, folder, "price_history"))
+
+
+def run_master_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return master_reconciliation(read_table(spark, folder, "products"), read_table(spark, folder, "price_history"))
+
+
 def run_base_product_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return base_product_sizes(read_table(spark, folder, "products"))
 
@@ -76,3 +120,27 @@ WITH bases AS (SELECT DISTINCT split_part(product_number, '-', 1) AS base_number
 SELECT base_number, count(*) AS total_sizes
 FROM bases JOIN products ON starts_with(product_number, base_number) GROUP BY base_number
 """
+
+SALES_OFF_LIST_PRICE_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM product_sales WHERE unit_price IS NOT NULL AND quantity IS NOT NULL),
+listed AS (
+  SELECT l.*, v.list_price FROM lines l JOIN price_history v ON v.product_id = l.product_id
+    AND l.order_date >= v.start_date AND (v.end_date IS NULL OR l.order_date <= v.end_date)
+  QUALIFY row_number() OVER (PARTITION BY l.order_id, l.line_number, l.product_id, l.quantity, l.unit_price
+    ORDER BY v.start_date DESC, v.end_date DESC NULLS FIRST, v.list_price DESC NULLS LAST) = 1)
+SELECT product_id, count(*) FILTER (WHERE unit_price < list_price) AS lines_below,
+  count(*) FILTER (WHERE unit_price > list_price) AS lines_above, sum(quantity * (list_price - unit_price)) AS given_away
+FROM listed WHERE unit_price <> list_price GROUP BY 1
+"""
+
+MASTER_RECONCILIATION_SQL = """
+WITH h AS (SELECT product_id, min(start_date) AS first_start FROM price_history GROUP BY 1),
+o AS (SELECT product_id, list_price AS history_price FROM price_history WHERE end_date IS NULL
+      QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY start_date DESC, list_price DESC NULLS LAST) = 1)
+SELECT coalesce(p.product_id, h.product_id) AS product_id,
+  CASE WHEN h.product_id IS NULL THEN 'products' WHEN p.product_id IS NULL THEN 'price_history' ELSE 'both' END AS found_in,
+  p.list_price, o.history_price, p.sell_start, h.first_start
+FROM products p FULL JOIN h ON p.product_id = h.product_id LEFT JOIN o ON o.product_id = h.product_id
+WHERE p.product_id IS NULL OR h.product_id IS NULL
+  OR p.list_price IS DISTINCT FROM o.history_price OR p.sell_start IS DISTINCT FROM h.first_start
+"""

@@ -69,7 +69,7 @@ def test_left_join_filter_placement(spark):
     right = spark.createDataFrame([(1, "x"), (2, "y")], "rk int, v string")
     pre = R.join_left_prefiltered(left, right.withColumnRenamed("rk", "k"), "k", F.col("v") == "x")
     assert pre.count() == 3
-    post = R.join_left_postfiltered(left, right.withColumnRenamed("rk", "k"), "k", F.col("v") == "x", "v")
+    post = R.join_left_postfiltered(left, right.withColumnRenamed("rk", "k"), "k", F.col("v") == "x")
     assert sorted(r.k for r in post.collect()) == [1, 3]
 
 
