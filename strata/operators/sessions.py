@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from datetime import datetime, timedelta
 
+from pyspark import cloudpickle
 from pyspark.sql import Row
 from pyspark.sql.functions import udtf
 
+# Executors run this function without this package installed: ship it by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class SessionPieces:
     """Cuts a user's events, which come in order of ``ts``, wherever none came for some minutes."""

@@ -138,9 +138,14 @@ def snapshot_as_of(changes: DataFrame, run_at: Column | None = None) -> DataFram
 def snapshot_replay(
     store: TableStore, name: str, extracts: DataFrame, time_col: str, key: Sequence[str], check_cols: Sequence[str]
 ) -> DataFrame:
-    """Replay successive extracts and return the final versions. Every run that changes the
-    snapshot adds a table version, one ``_run_at`` partition with its changes alone, so storage
-    grows with changes and :func:`snapshot_as_of` reads the snapshot of any run."""
+    """Replay successive extracts and return the final versions. Each run adds a table version, a
+    ``_run_at`` partition with its changes alone, so storage grows with changes and
+    :func:`snapshot_as_of` reads the snapshot of any run. The table ``<name>_log`` lists all runs with the
+    number of their changes, those without any included."""
     changes = snapshot_changes(replay_versions(extracts, time_col, key, check_cols))
     changes.write.mode("append").partitionBy("_run_at").parquet(store.path(f"{name}_runs"))
-    return snapshot_as_of(store.read(f"{name}_runs"))
+    written = store.read(f"{name}_runs")
+    runs = extracts.select(F.col(time_col).alias("run_at")).distinct()
+    made = written.groupBy(F.col("_run_at").cast(extracts.schema[time_col].dataType).alias("run_at")).agg(F.count("*").alias("changes"))
+    store.append(f"{name}_log", runs.join(made, "run_at", "left").fillna(0, ["changes"]))
+    return snapshot_as_of(written)

@@ -139,7 +139,7 @@ def late_arrivals(orders: DataFrame, late_days: int = 30) -> DataFrame:
     """Per landing day: rows delivered, rows whose order date is more than ``late_days`` before
     delivery, and rows whose order key was already delivered at an earlier landing time."""
     first = orders.groupBy("o_orderkey").agg(F.min("_loaded_at").alias("_first_loaded"))
-    rows = orders.select("o_orderkey", "o_orderdate", "_loaded_at").join(first, "o_orderkey")
+    rows = orders.select("o_orderkey", "o_orderdate", "_loaded_at").join(first, "o_orderkey", "left")
     day = F.to_date("_loaded_at")
     return rows.groupBy(day.alias("load_day")).agg(
         F.count(F.lit(1)).alias("rows_loaded"),
@@ -325,7 +325,7 @@ LATE_ARRIVALS_SQL = """
 SELECT CAST(s._loaded_at AS DATE) AS load_day, count(*) AS rows_loaded,
   count(*) FILTER (WHERE CAST(s._loaded_at AS DATE) - s.o_orderdate > 30) AS late_rows,
   count(*) FILTER (WHERE s._loaded_at > f.first_loaded) AS redelivered
-FROM order_source s JOIN (SELECT o_orderkey, min(_loaded_at) AS first_loaded FROM order_source GROUP BY 1) f
+FROM order_source s LEFT JOIN (SELECT o_orderkey, min(_loaded_at) AS first_loaded FROM order_source GROUP BY 1) f
   USING (o_orderkey)
 GROUP BY 1
 """

@@ -38,6 +38,8 @@ def build_skill_tables(events: DataFrame, database: str, root: str) -> DataFrame
         recreate_table(spark, f"{database}.{table}", columns, f"{root}/{table}")
     spark.sql(f"ALTER TABLE {database}.skill ADD COLUMNS (skill_description STRING)")
 
+    # A position names a skill even if only events without an employee have it.
+    names = events.select(F.col("position").alias("skill_name")).where("skill_name IS NOT NULL").distinct()
     events = events.where(F.col("id").isNotNull())
     latest = last_delivery(events.select("id", "firstname", "lastname", "event_date"), "id", "event_date")
     named = events.where(F.col("position").isNotNull())
@@ -49,7 +51,6 @@ def build_skill_tables(events: DataFrame, database: str, root: str) -> DataFrame
     first = named.groupBy(F.col("id").alias("employee_id"), F.col("position").alias("skill_name")).agg(
         F.min("event_date").alias("certified_date")
     )
-    names = named.select(F.col("position").alias("skill_name")).distinct()
     skills = assign_identity(names, ["skill_name"], "skill_id", FIRST_SKILL, SKILL_STEP)
     in_range = F.col("skill_id").between(FIRST_SKILL, LAST_SKILL)
     certified = first.join(skills, "skill_name").select("employee_id", "skill_id", "certified_date")

@@ -53,15 +53,16 @@ class _RecordParser(HTMLParser):
         if tag not in VOID_TAGS:
             self.stack.append(tag)
         depth = len(self.stack)
-        if self.container.matches(tag, classes) and tag not in VOID_TAGS:
-            self.open.append({"position": self.count, "depth": depth, "values": {}, "capturing": {}})
-            self.count += 1
+        if tag in VOID_TAGS:
             return
-        if self.open and tag not in VOID_TAGS:
-            rec = self.open[-1]
+        # An element belongs to all containers around it.
+        for rec in self.open:
             for name, sel in self.fields:
                 if name not in rec["values"] and name not in rec["capturing"] and sel.matches(tag, classes):
                     rec["capturing"][name] = {"depth": depth, "text": []}
+        if self.container.matches(tag, classes):
+            self.open.append({"position": self.count, "depth": depth, "values": {}, "capturing": {}})
+            self.count += 1
 
     def handle_endtag(self, tag):
         if tag not in self.stack:
