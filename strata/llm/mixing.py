@@ -7,11 +7,11 @@ give the number of words before each document, so no source is ever sorted in on
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.rows import free_name, quoted, text_key
-from strata.llm.words import WORD, word_count
+from strata.llm.words import word_count
 from strata.session import cut_lineage, read_table
 
 #: Weights of the sources in code-point order, repeating; a null source comes last.
@@ -92,29 +92,21 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return placed.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"), "text_key")
 
 
-def first_words(text: Column, n: Column) -> Column:
-    """The first ``n`` words of a text, joined by spaces."""
-    return F.array_join(F.slice(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.lit(1), n.cast("int")), " ")
-
-
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The mix itself: each document as often as it is taken, with the columns of ``docs``.
 
-    A document taken in part is cut to its first words. Documents without words stay once.
+    Texts stay whole: a document that would be taken in part is taken once more if at least half of it
+    is, and else not, whichever is nearer to the target. Documents without words stay once. A null
+    text has no words, rows that repeat an id and text are taken alike, and an empty table gives an
+    empty mix.
     """
-    own, of, like, n, size, piece = (free_name(docs, x) for x in ("_own", "_of", "_like", "_taken", "_size", "_piece"))
-    takes = mix_sources(docs, id_col, text_col, source_col)
-    takes = takes.groupBy(F.col("doc_id").alias(of), F.col("text_key").alias(like)).agg(F.max("taken").alias(n), F.max("size").alias(size)).filter(
-        (F.col(n) > 0) | (F.col(size) == 0)
-    )
-    whole = F.array_repeat(F.col(size), F.when(F.col(size) == 0, 1).otherwise(F.floor(F.col(n) / F.col(size))).cast("int"))
-    part = F.when(F.col(size) > 0, F.col(n) % F.col(size)).otherwise(0)
-    pieces = F.when(part > 0, F.concat(whole, F.array(part))).otherwise(whole)
+    own, of, like, n, copy = (free_name(docs, x) for x in ("_own", "_of", "_like", "_times", "_copy"))
+    times = F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size"))).cast("int")
+    takes = mix_sources(docs, id_col, text_col, source_col).groupBy(F.col("doc_id").alias(of), F.col("text_key").alias(like)).agg(F.max(times).alias(n))
     same = F.col(id_col).eqNullSafe(F.col(of)) & (F.col(own) == F.col(like))
     keyed = docs.withColumn(own, text_key(F.col(text_col)))
-    copies = keyed.join(takes.hint("shuffle_hash"), same).withColumn(piece, F.explode(pieces))
-    text = F.when(F.col(piece) < F.col(size), first_words(F.col(text_col), F.col(piece))).otherwise(F.col(text_col))
-    return copies.withColumn(text_col, text).select(*map(quoted, docs.columns))
+    copies = keyed.join(takes.filter(F.col(n) > 0).hint("shuffle_hash"), same).withColumn(copy, F.explode(F.array_repeat(F.lit(0), F.col(n))))
+    return copies.select(*map(quoted, docs.columns))
 
 
 def run_mix_sources(spark: SparkSession, folder: str) -> DataFrame:

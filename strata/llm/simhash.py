@@ -20,11 +20,14 @@ from xxhash import xxh64_intdigest
 from strata.llm.components import connected_components
 from strata.llm.rows import keep_documents, text_key
 from strata.llm.words import lower_words
+from strata.operators.warehouse import join_checked
 from strata.session import cut_lineage, read_table
 
 #: Words in a shingle, and the most bits in which linked fingerprints differ.
 SHINGLE_WORDS = 3
 MAX_BITS = 3
+#: Fingerprints with one half in common from which on that half is split.
+CROWDED = 1_000
 #: Seed of the shingles' 64-bit hash.
 SEED = 42
 
@@ -62,11 +65,13 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int
     return texts.mapInArrow(of, "doc_id long, text_key long, fp long")
 
 
-def near_fingerprints(distinct: DataFrame) -> DataFrame:
+def near_fingerprints(distinct: DataFrame, crowded: int = CROWDED) -> DataFrame:
     """Pairs ``(a, b)`` of the different fingerprints in the column ``fp`` with at most three bits between them.
 
     Each pair is found once: under the upper half if that half differs in one bit at most, else
-    under the lower.
+    under the lower. Halves that more than ``crowded`` fingerprints share are split by the bytes of the
+    other half. Three bits reach three of its four bytes at most, so near fingerprints share one, and
+    they are compared under the first one that they share.
     """
     upper = F.shiftrightunsigned("fp", 32)
     lower = F.col("fp").bitwiseAND(2**32 - 1)
@@ -77,10 +82,23 @@ def near_fingerprints(distinct: DataFrame) -> DataFrame:
     probes = distinct.select(F.col("fp").alias("a"), F.explode(keys).alias("half")).select(
         "a", F.col("half").alias("own"), F.explode(ball).alias("key")
     )
-    between = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    upper_between = F.bit_count(F.shiftrightunsigned(F.col("a").bitwiseXOR(F.col("b")), 32))
+    # There are few crowded halves, for each has many fingerprints of its own.
+    full = stored.groupBy("key").count().filter(F.col("count") > crowded).select("key", F.lit(True).alias("full"))
+
+    def parted(side: DataFrame, fp: str) -> DataFrame:
+        other = F.when(F.col("key") < 2**32, F.col(fp)).otherwise(F.shiftrightunsigned(fp, 32)).bitwiseAND(2**32 - 1)
+        bytes_ = F.array(*(F.shiftright(other, 8 * i).bitwiseAND(255) + 256 * i for i in range(4)))
+        whole = F.array(F.lit(-1).cast("long"))
+        return join_checked(side, full, "key", "left").withColumn("part", F.explode(F.when(F.col("full"), bytes_).otherwise(whole))).drop("full")
+
+    bits = F.col("a").bitwiseXOR(F.col("b"))
+    upper_between = F.bit_count(F.shiftrightunsigned(bits, 32))
     once = ((F.col("own") != F.col("key")) | (F.col("a") < F.col("b"))) & ((F.col("key") < 2**32) | (upper_between > 1))
-    return probes.join(stored, "key").filter((between <= MAX_BITS) & once).select("a", "b")
+    apart = F.when(F.col("key") < 2**32, bits).otherwise(F.shiftrightunsigned(bits, 32))
+    equal = [F.shiftright(apart, 8 * i).bitwiseAND(255) == 0 for i in range(4)]
+    first = F.when(equal[0], 0).when(equal[1], 1).when(equal[2], 2).otherwise(3)
+    once = once & ((F.col("part") < 0) | (F.shiftright("part", 8) == first))
+    return parted(probes, "a").join(parted(stored, "b"), ["key", "part"]).filter((F.bit_count(bits) <= MAX_BITS) & once).select("a", "b")
 
 
 def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS) -> DataFrame:

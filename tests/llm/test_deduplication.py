@@ -90,3 +90,17 @@ def test_components_of_paths_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, 100 + i) for i in range(9)] + [(205, 203), (203, 201), (201, 205), (9, 8)]
     got = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
     assert got == {i: 0 for i in range(31)} | {100 + i: 100 for i in range(9)} | {201: 201, 203: 201, 205: 201}
+
+
+def test_crowded_halves_are_split(spark):
+    # Made-up fingerprints, many of which share one half; some differ in few bits.
+    rng = random.Random(3)
+    signed = lambda x: x - (1 << 64) * (x >> 63)
+    base = rng.getrandbits(32)
+    shared = {(base << 32) | rng.getrandbits(32) for _ in range(3000)} | {(rng.getrandbits(32) << 32) | base for _ in range(3000)}
+    near = {x ^ sum(1 << b for b in rng.sample(range(64), rng.randrange(1, 5))) for x in rng.sample(sorted(shared), 400)}
+    values = sorted(shared | near)
+    table = spark.createDataFrame([(signed(v),) for v in values], "fp long")
+    split, plain = (sorted(tuple(sorted(r)) for r in near_fingerprints(table, n).collect()) for n in (1_000, 1 << 40))
+    assert split == plain and len(set(split)) == len(split) > 200
+    assert all((a ^ b).bit_count() <= 3 or ((a ^ b) & (2**64 - 1)).bit_count() <= 3 for a, b in split)

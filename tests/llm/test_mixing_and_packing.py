@@ -1,6 +1,7 @@
 """Mixes meet their budgets; packed pieces give back every document."""
 
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -39,13 +40,12 @@ def test_mix_takes_each_budget_to_the_word(documents):
         assert all(0 <= r.taken <= 2 * r.size for r in own)
     mixed = mixed_documents(docs)
     assert mixed.columns == docs.columns
-    words = {}
-    for r in mixed.collect():
-        words[r.doc_id] = words.get(r.doc_id, 0) + len((r.text or "").split())
-    assert {r.doc_id: r.taken for r in got if r.taken} == {k: n for k, n in words.items() if n}
-    assert {900, 902} <= set(words)
+    times = Counter((r.doc_id, r.text) for r in mixed.collect())
+    text = {r[0]: r[1] for r in rows}
+    # Documents stay whole: the one at the cut is taken if at least half of it is.
+    assert times == Counter({(r.doc_id, text[r.doc_id]): n for r in got if (n := int(r.taken / r.size + 0.5) if r.size else 1)})
     unnamed = mixed_documents(documents([(None, "a " * 10, "a"), (None, "b " * 500, "a"), (None, None, "a"), (4, "c " * 90, "a")])).collect()
-    assert {(r.text or "")[:1] for r in unnamed} == {"a", "b", "c", ""} and sum(len((r.text or "").split()) for r in unnamed) == 900
+    assert {(r.text or "")[:1] for r in unnamed} == {"a", "b", "c", ""}
     assert mix_sources(documents([])).count() == 0 and mixed_documents(documents([])).count() == 0
 
 
