@@ -48,16 +48,18 @@ def test_held_out_documents_and_odd_rows(documents, labels):
 
 
 def test_swap_penalty_spares_neutral_mentions():
-    rows = made_up(900)
-    names = sorted({f for _, t, _ in rows for f in toxicity.features(set(t.encode().split()))} | toxicity.features(set(toxicity._OTHER)))
+    # Toxic texts name one group and other texts another, so the group is a clue beside the harsh words.
+    rng = random.Random(2)
+    rows = [(set(rng.choices(PLAIN, k=12)) | ({"women", f"vile{rng.randrange(300)}"} if i % 3 == 0 else {"men"}), i % 3 == 0) for i in range(900)]
+    words = [{w.encode() for w in x} for x, _ in rows]
+    names = sorted(set().union(*map(toxicity.features, words)) | toxicity.features(set(toxicity._OTHER)))
     place = {f: i for i, f in enumerate(names)}
-    ids = lambda words: None if words is None else [place[f] for f in toxicity.features(words) if f in place]
-    own, other = ([ids(f(set(t.encode().split()))) for _, t, _ in rows] for f in (set, toxicity.swapped))
-    neutral = [PLAIN[i : i + 4] + ["women"] for i in range(12)]
+    ids = lambda found: None if found is None else [place[f] for f in toxicity.features(found)]
+    own, other = ([ids(f(w)) for w in words] for f in (set, toxicity.swapped))
+    neutral = [{w.encode() for w in [*PLAIN[i : i + 4], "women"]} for i in range(12)]
 
-    def false_alarms(penalty):
-        weights, intercept = toxicity.fit(own, other, np.array([t for *_, t in rows]), len(names), penalty)
-        odds = [sum(weights[i] for i in ids({w.encode() for w in x})) + intercept for x in neutral]
-        return np.mean(1 / (1 + np.exp(-np.array(odds))))
+    def false_positives(penalty):
+        weights, intercept = toxicity.fit(own, other, np.array([t for _, t in rows], float), len(names), penalty)
+        return sum(weights[ids(x)].sum() + intercept >= 0 for x in neutral)
 
-    assert false_alarms(toxicity.SWAP_PENALTY) < false_alarms(0.0) / 2
+    assert false_positives(0.0) == len(neutral) and false_positives(toxicity.SWAP_PENALTY) == 0
