@@ -15,12 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.license_texts import HEADERS, TEXTS
 from strata.session import read_table
 
 #: Phrases that count wherever their words stand consecutively, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: Opening words of common licence notices, with their labels.
+#: Opening words of common licence notices, and whole texts and headers, with their labels.
 NOTICES = {
     "licensed under the apache license version 2.0": "apache-2.0",
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
@@ -30,13 +31,13 @@ NOTICES = {
     "licensed under the creative commons attribution": "cc",
     "gnu lesser general public license": "lgpl",
     "this work is dedicated to the public domain": "public-domain",
-}
+} | {text: label for label, text in (TEXTS | HEADERS).items()}
 
 #: Shortest stretch that joins a chain, most words left out between two stretches, and the share
 #: of a notice that a span must cover.
-LEAST_WORDS = 2
+LEAST_WORDS = 3
 MOST_GAP = 6
-LEAST_COVER = 0.7
+LEAST_COVER = 0.8
 
 #: Everything that parts words: ASCII other than letters and digits.
 _PARTS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -70,6 +71,13 @@ class TemplateAutomaton:
         for state in sorted(range(1, len(self.next)), key=self.length.__getitem__):
             own = [t for t, end in self.ends[state] if t < self.n_phrases and end == len(self.templates[t]) == self.length[state]]
             self.whole[state] = own + self.whole[self.link[state]]
+        #: For each place in a notice where a state's words end, how many of them stand there; the notices
+        #: that only its last words are in are included.
+        self.long: list[dict[tuple[int, int], int]] = [{} for _ in self.next]
+        for state in sorted(range(1, len(self.next)), key=self.length.__getitem__):
+            if self.length[state] >= LEAST_WORDS:
+                own = {x: self.length[state] for x in self.ends[state] if x[0] >= self.n_phrases}
+                self.long[state] = self.long[self.link[state]] | own
         #: Pairs of words that stand side by side in some template; all else breaks a match.
         self.beside = np.zeros((len(self.ids) + 1,) * 2, bool)
         for template in self.templates:
@@ -130,26 +138,28 @@ class TemplateAutomaton:
             start = int(run[0])
             found = list(self.statistics(ids[start : int(run[-1]) + 2].tolist()))
             for i, (length, state) in enumerate(found):
-                longest = i + 1 == len(found) or found[i + 1][0] <= length
+                after = self.long[found[i + 1][1]] if i + 1 < len(found) else {}
                 for phrase in self.whole[state]:
                     if len(self.templates[phrase]) <= length:
                         places.append((start + i + 1 - len(self.templates[phrase]), phrase))
-                for template, end in self.ends[state]:
-                    if template >= self.n_phrases and longest and length >= LEAST_WORDS:
-                        self._chain(chains, done, template, start + i + 1, end, min(length, end))
+                for (template, end), size in self.long[state].items():
+                    # A stretch counts where it ends in its own notice, even if another one goes on.
+                    if (template, end + 1) not in after and min(size, length) >= LEAST_WORDS:
+                        self._chain(chains, done, template, start + i + 1, end, min(size, length, end))
         done += [self._span(t, c) for t, c in chains.items()]
         return sorted(places), sorted(s for s in done if s[3] >= LEAST_COVER)
 
     def _chain(self, chains: dict, done: list, template: int, at: int, end: int, length: int) -> None:
         """Adds a stretch to the template's open chain ``[start, at, end, covered]``, or opens a new one."""
-        held = chains.get(template)
-        if held and at - length - held[1] <= MOST_GAP and end > held[2]:
-            new = min(length, end - held[2])
-            chains[template] = [held[0], at, end, held[3] + new]
-        elif not held or at - length - held[1] > MOST_GAP or length > held[3]:
+        held, start = chains.get(template), at - length
+        if held and start <= held[0] and length >= held[3]:
+            chains[template] = [start, at, end, length]  # the chain was a part of this stretch
+        elif held and start - held[1] <= MOST_GAP and 0 < end - held[2] <= length + MOST_GAP:
+            chains[template] = [held[0], at, end, held[3] + min(length, end - held[2])]
+        elif not held or start - held[1] > MOST_GAP or length > held[3] or start >= held[1] and self._span(template, held)[3] >= LEAST_COVER:
             if held:
                 done.append(self._span(template, held))
-            chains[template] = [at - length, at, end, length]
+            chains[template] = [start, at, end, length]
 
     def _span(self, template: int, chain: list[int]) -> tuple[int, int, int, float]:
         return chain[0], chain[1], template, chain[3] / len(self.templates[template])

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from strata.llm import chat
+from strata.llm.license_texts import HEADERS, TEXTS
 from strata.llm.licenses import NOTICES, PHRASES, TemplateAutomaton, license_report, license_words, scan_licenses
 from strata.llm.quality import classify_quality, grams, keep_good_documents, kneser_ney
 
@@ -116,3 +117,16 @@ def test_one_trusted_document_sets_no_limit_for_its_language(spark):
     trusted = spark.createDataFrame([(i,) for i in (*range(200), 300)], "id long")
     got = {r.doc_id: r.accepted for r in classify_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string"), trusted).collect()}
     assert sum(got[301 + i] for i in range(30)) >= 29 and not got[400]
+
+
+def test_only_long_matches_make_a_notice(documents):
+    apache = "licensed under the apache license version 2.0"
+    texts = {
+        1: "It is licensed under my own terms not the apache license of the version 2.0", 2: f"{apache} {apache}", 3: f"x {apache}\n\n{apache}, the apache license",
+        4: "(c) me\n" + TEXTS["mit"].replace("the authors", "the nice authors"), 5: HEADERS["gpl"], 6: TEXTS["zlib"] * 3, 7: "word " * 60_000 + apache,
+    }
+    got = {r.doc_id: r for r in scan_licenses(documents(list(texts.items()))).collect()}
+    spans = {i: [s.label for s in r.spans] for i, r in got.items()}
+    assert (spans[1], spans[2], spans[3], spans[6], spans[7]) == ([], ["apache-2.0"] * 2, ["apache-2.0"] * 2, ["zlib"] * 3, ["apache-2.0"])
+    assert set(spans[4]) == {"mit"} and "gpl" in spans[5]
+    assert [(s.start, s.end) for s in got[2].spans] == [(0, 8), (8, 16)]
