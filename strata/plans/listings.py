@@ -39,10 +39,11 @@ def first_distinct_titles(records: DataFrame, n: int = 50) -> DataFrame:
 
 def load_listing(store: TableStore, pages: DataFrame, table: str = "shop.books", n: int = 50) -> DataFrame:
     """Append the day's first ``n`` distinct titles to the books table, creating it if
-    missing; an empty day fails instead of writing nothing."""
+    missing; an empty day fails instead of writing nothing. Ids go on after those of earlier days."""
     records = listing_records(pages, ["page_id", "fetched_at"])
+    last = store.read(table).agg(F.max("id")).first()[0] if store.exists(table) else 0
     # At most n rows: kept in memory so the pages are parsed once for the check and the write.
-    rows = first_distinct_titles(records, n).persist()
+    rows = first_distinct_titles(records, n).withColumn("id", F.col("id") + (last or 0)).persist()
     try:
         if rows.limit(1).count() == 0:
             raise ValueError("no listing records to load")

@@ -21,9 +21,11 @@ def literal_table(spark: SparkSession, rows: list, schema: StructType | str | No
     return spark.createDataFrame(rows, schema)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """CSV with a header row; quoted fields may hold the separator and escaped quotes."""
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = False) -> DataFrame:
+    """CSV with a header row; quoted fields may hold the separator and escaped quotes.
+
+    With ``multi_line`` they may hold line breaks too; each file is then read by one task."""
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
 
@@ -38,7 +40,7 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str | None =
 
 def load_seed(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A small CSV lookup list as a typed table."""
-    return read_csv(spark, path, schema)
+    return read_csv(spark, path, schema, multi_line=True)
 
 
 def read_jdbc(

@@ -80,3 +80,24 @@ def test_runs_without_changes_are_recorded(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     assert snapshot_replay(store, "s.t", extracts, "at", ["id"], ["v"]).count() == 2
     assert [r.changes for r in store.read("s.t_log").orderBy("run_at").collect()] == [1, 0, 2]
+
+
+def test_ids_of_listings_go_on(spark, small, tmp_path):
+    from strata.plans.listings import load_listing
+
+    pages, store = read_table(spark, small, "listing_pages"), TableStore(spark, str(tmp_path))
+    for _ in range(2):
+        ids = [r.id for r in load_listing(store, pages, n=5).select("id").collect()]
+    assert sorted(ids) == list(range(1, 11))
+
+
+def test_csv_files_can_be_split(spark, tmp_path):
+    from strata.sources.files import read_csv
+
+    (tmp_path / "a.csv").write_text("i,note\n" + "\n".join(f'{i},"x, ""{i}"""' for i in range(200_000)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 1 << 20)
+    try:
+        rows = read_csv(spark, str(tmp_path / "a.csv"), "i int, note string")
+        assert rows.rdd.getNumPartitions() > 1 and rows.where("note = concat('x, \"', i, '\"')").count() == 200_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
