@@ -3,20 +3,17 @@
 Words and pairs of words are counted over all training documents. Good-Turing discounts take some
 weight from rare counts; what a word's known successors leave over goes to all other words in
 proportion to their own frequency, by a factor that makes each history's probabilities sum to one.
+The probability of a token is that of the pair if the model has it, else the history's factor times
+the word's own.
 
-The probability of a token is looked up recursively: that of the pair if the model has it, else
-the history's factor times the word's own. In a sum of logarithms each word therefore adds a fixed
-amount, and each known pair a correction. Most uses are of the most frequent entries, which every
-task holds in a table of bounded size; the uses of all other entries are joined with the model's
-tables across the cluster.
+Nearly as many pairs are different as there are tokens, so pairs travel once, as packed runs: each task
+sends the pairs of its documents, with the documents' places, to buckets of histories. A bucket counts its
+pairs and says for each document how many of its pairs were seen how often. As sums of logarithms these
+parts add up, and discounts and backoff factors, which rest on the counts of all buckets, are put in last.
+The histories that are most used are split over all buckets.
 
-Most pairs are seen once, and most of these in training documents only. There every pair is known,
-so a document's score starts as if each of its pairs were seen once, and only pairs seen more often
-correct it. The model therefore has an entry for a pair seen once only where a held-out document uses
-it; the backoff factors rest on all pairs.
-
-Words are known by a 64-bit hash, and inside pairs by the upper half of it. Words that share that
-half share their pairs' weight in proportion to their own.
+Words are known by a 64-bit hash, and as the second of a pair by 40 bits of it; words that share these are
+one word there.
 """
 
 from __future__ import annotations
@@ -27,32 +24,43 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from strata.llm.rows import stored
-from strata.session import read_table
+from strata.llm.words import slices
+from strata.session import read_table, shuffle_partitions
 
 #: One document in this many is held out of training, by the checksum of its id.
 FOLDS, HELD_OUT = 5, 1
 #: Counts up to this are discounted.
 DISCOUNTED = 5
-#: Entries that every task holds, at most: words, and pairs.
-FREQUENT = {0: 500_000, 1: 2_000_000}
-#: Bits of a filter that tells most pairs which the model lacks, as a power of two.
-FILTER_BITS = 27
-
-#: Documents whose tokens a task holds at once, to score them and to count them.
-TOGETHER = 1_000
-COUNTED_TOGETHER = 4_000
+#: Words that every task holds, at most; the others are joined with the model's tables.
+FREQUENT = 500_000
+#: Bytes of text whose pairs a task holds at once, and pairs in a bucket, about. A history with more than a
+#: quarter of them is split.
+TEXT_BYTES = 8 << 20
+BUCKET_PAIRS = 1_000_000
+#: Documents in a part, at most, so that a place and a mark for held-out ones fit in 16 bits.
+PART_DOCS = 1 << 15
 
 #: Marks that no word can equal, for they hold a space.
 START, END = (xxh64_intdigest(x) for x in (b" start", b" end"))
-HALF = 2**32 - 1
-
-#: Kinds of rows: uses of a word and of a pair, then facts about a document.
-WORD, PAIR, DOCUMENT, TOKENS, KNOWN, BASE, SCORE = range(7)
+#: Bits that a word loses as the second of a pair.
+LOST = 24
+
+#: What tasks send to buckets: facts about documents, uses of words that tasks don't hold, and pairs.
+SENT = "kind int, part long, bucket int, a binary, b binary, c binary"
+#: What buckets find. For a document of a part: facts; a word's key; numbers of pairs seen once, twice, and so
+#: on, and a sum of logarithms; a history whose factor it needs; a word whose probability it needs. For a
+#: history: the pairs seen once, twice, and so on; a word that follows it.
+FACT, RARE, SCORE, BACKOFF, ASKED, HISTORY, FOLLOWED = range(7)
+FOUND = "kind int, part long, doc int, key long, " + ", ".join(f"x{i} double" for i in range(8))
+PAIRS = -1
+_FACTS = np.dtype([("id", "i8"), ("held", "i8"), ("tokens", "i8"), ("known", "i8"), ("base", "f8")])
+#: Stands for a null id between tasks.
+_NO_ID = -(2**63)
 
 
 def tokens(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -72,12 +80,6 @@ def tokens(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     return out, first
 
 
-def pairs(found: np.ndarray) -> np.ndarray:
-    """The pair that ends at each token but the first; those that end at a ``START`` mean nothing."""
-    half = found >> np.uint64(32)
-    return (half[:-1] << np.uint64(32)) | half[1:]
-
-
 def discounts(n: list[int]) -> list[float]:
     """Factors for counts 1 to ``DISCOUNTED``, from the numbers of entries with each count up to one more.
 
@@ -97,235 +99,252 @@ def _discounted(n: Column, factors: list[float]) -> Column:
     return n * F.element_at(F.array(*map(F.lit, [*factors, 1.0])), F.least(n, F.lit(DISCOUNTED + 1)).cast("int"))
 
 
-@dataclass
-class KatzModel:
-    """``entries`` has ``kind``, ``key``, ``n``, ``value`` and ``trained``: what each use of a word or
-    pair adds in a held-out document and in a training document. ``start`` has both for a text's start,
-    and ``once`` is what each token of a training document adds besides."""
-
-    entries: DataFrame
-    n_tokens: int
-    n_words: int
-    unknown: float
-    start: tuple[float, float]
-    once: float
-
-    def base(self, n: Column) -> Column:
-        """log10 of a word's smoothed relative frequency."""
-        return F.log10((n + 0.5) / (self.n_tokens + 0.5 * (self.n_words + 1)))
-
-
-def _parts(batches: Iterator[pa.RecordBatch], rows: int = TOGETHER) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
-
-
-def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    fold = F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit("")).cast("binary")) % FOLDS
-    return docs.select(
-        F.col(id_col).cast("long").alias("doc_id"), (fold == HELD_OUT).alias("held_out"), F.coalesce(F.col(text_col), F.lit("")).alias("text")
-    )
-
+def _signed(x: int) -> int:
+    return x - (1 << 64) * (x >> 63)
 
-def count_entries(texts: DataFrame) -> DataFrame:
-    """``(kind, key, n, asked)``: all words and pairs of the training documents with their counts, and
-    whether a held-out document uses the pair."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _parts(batches, COUNTED_TOGETHER):
-            for asked in (False, True):
-                part = batch.filter(pc.equal(batch["held_out"], asked))
-                if not part.num_rows:
-                    continue
-                found, _ = tokens(part["text"])
-                for kind, keys in ((WORD, found[found != START]), (PAIR, pairs(found)[found[1:] != START])):
-                    if asked and kind == WORD:
-                        continue
-                    held, n = np.unique(keys, return_counts=True)
-                    columns = [np.full(len(held), kind, np.int32), held.view(np.int64), n * (not asked), np.full(len(held), asked)]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["kind", "key", "n", "asked"])
-
-    found = texts.select("held_out", "text").mapInArrow(count, "kind int, key long, n long, asked boolean")
-    return found.groupBy("kind", "key").agg(F.sum("n").alias("n"), F.max("asked").alias("asked")).filter("n > 0")
-
-
-def _level(n: Column) -> Column:
-    """Counts by size, eight levels to each doubling."""
-    return F.floor(F.log2(n) * 8)
-
-
-def _least_level(sizes: list, most: int) -> int:
-    """The lowest level from which on the rows ``(level, count)`` have at most ``most`` entries."""
+@dataclass
+class Table:
+    """Numbers by key, for lookups of many keys at once; keys ascend."""
+
+    keys: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Table:
+        """The two columns of ``rows``, which must be few."""
+        keys, values = (c.to_numpy() for c in rows.toArrow().columns)
+        keys = keys.view(np.uint64)
+        order = np.argsort(keys)
+        return cls(keys[order], values[order])
+
+    def find(self, keys: np.ndarray, missing: float) -> tuple[np.ndarray, np.ndarray]:
+        """Each key's number, or ``missing``, and whether it is there."""
+        if not len(self.keys):
+            return np.full(len(keys), missing), np.zeros(len(keys), bool)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        there = self.keys[at] == keys
+        return np.where(there, self.values[at], missing), there
+
+
+def _most_used(rows: DataFrame, n: str, most: int) -> Column:
+    """Whether a row is among the ``most`` most used, or a few less, by its count ``n``."""
+    level = F.floor(F.log2(n) * 8)
     total, least = 0, 1 << 20
-    for row in sorted(sizes, key=lambda r: -r.level):
+    for row in sorted(rows.groupBy(level.alias("level")).count().collect(), key=lambda r: -r.level):
         total += row["count"]
         if total > most:
             break
         least = row.level
-    return least
-
-
-def train(texts: DataFrame) -> KatzModel:
-    """Counts, discounts and backoff factors over all rows of ``text`` that aren't ``held_out``."""
-    seen = Observation()
-    of = lambda kind, r: F.count_if((F.col("kind") == kind) & (F.col("n") == r)).alias(f"n{kind}_{r}")
-    word = F.col("kind") == WORD
-    facts = [of(kind, r) for kind in (WORD, PAIR) for r in range(1, DISCOUNTED + 2)]
-    facts += [F.sum(F.when(word, F.col("n"))).alias("total"), F.count_if(word).alias("words")]
-    facts += [F.max(F.when(word & (F.col("key") == _signed(END)), F.col("n"))).alias("texts")]
-    counts = stored(count_entries(texts).observe(seen, *facts), "counts")
-    total, n_texts = seen.get["total"] or 0, seen.get["texts"] or 0
-    factors = {k: discounts([seen.get[f"n{k}_{r}"] for r in range(1, DISCOUNTED + 2)]) for k in (WORD, PAIR)}
-    left = sum((1 - d) * r * seen.get[f"n{WORD}_{r}"] for r, d in enumerate(factors[WORD], 1))
-
-    own = _discounted(F.col("n"), factors[WORD]) / (total + 1)
-    words = counts.filter(word).select("key", "n", F.shiftrightunsigned("key", 32).alias("half"), own.alias("p"))
-    halves = words.groupBy("half").agg(F.sum("n").alias("uses"), F.sum("p").alias("p"))
-    pair = F.col("kind") == PAIR
-    known = counts.filter(pair).select(
-        "key", "n", "asked", F.shiftrightunsigned("key", 32).alias("history"), F.col("key").bitwiseAND(HALF).alias("half"),
-        _discounted(F.col("n"), factors[PAIR]).alias("kept"),
-    )
-    # Few pairs end in a word that isn't frequent, so few are dealt out to meet its probability.
-    least = _least_level(halves.groupBy(_level(F.col("uses")).alias("level")).count().collect(), FREQUENT[WORD])
-    common = halves.filter(_level(F.col("uses")) >= least).select("half", "p")
-    met = known.join(F.broadcast(common), "half", "left")
-    known = met.filter("p IS NOT NULL").unionByName(met.filter("p IS NULL").drop("p").join(halves.select("half", "p"), "half"))
-    histories = known.groupBy("history").agg(F.sum("kept").alias("kept"), F.sum("p").alias("covered"))
-    uses = F.coalesce("uses", F.lit(n_texts)) + 1  # only the start of a text is no word
-    factor = F.log10((1 - F.col("kept") / uses) / (1 - F.col("covered")))
-    histories = stored(
-        histories.join(halves.select(F.col("half").alias("history"), "uses", "p"), "history", "left").select(
-            "history", uses.alias("of"), factor.alias("backoff"), F.col("p").alias("shared")
-        ),
-        "histories",
-    )
-    correction = F.log10(F.col("kept") / F.col("of")) - F.col("backoff") - F.log10("p")
-    once = float(np.log10(factors[PAIR][0]))
-    kept = _discounted(F.col("n"), factors[PAIR])
-    more = (F.log10(kept) - once).alias("trained")
-    corrections = known.filter("asked").drop("kept").join(histories, "history").withColumn("kept", kept).select(
-        F.lit(PAIR).alias("kind"), "key", "n", correction.alias("value"), more
-    )
-    unasked = counts.filter(pair & ~F.col("asked") & (F.col("n") > 1)).select("kind", "key", "n", F.lit(0.0).alias("value"), more)
-    trained = F.log10("p") - F.log10("shared") - F.log10("of")
-    amounts = words.join(histories, F.col("half") == F.col("history"), "left").select(
-        F.lit(WORD).alias("kind"), "key", "n", (F.log10("p") + F.coalesce("backoff", F.lit(0.0))).alias("value"),
-        F.coalesce(trained, F.lit(0.0)).alias("trained"),
-    )
-    start = histories.filter(F.col("history") == START >> 32).first()
-    unknown = float(np.log10((left + 1) / (total + 1)))
-    starts = (start.backoff, -float(np.log10(start.of))) if start else (0.0, 0.0)
-    return KatzModel(stored(amounts.union(corrections).union(unasked), "model"), total, seen.get["words"], unknown, starts, once)
-
-
-def _signed(x: int) -> int:
-    return x - (1 << 64) * (x >> 63)
-
-
-def _filter_place(key: Column) -> Column:
-    return F.shiftrightunsigned(key, 32).bitwiseXOR(F.shiftleft(key, 5)).bitwiseAND(2**FILTER_BITS - 1)
-
-
-class Frequent:
-    """The most used words and pairs, sorted by key, and a filter of the other pairs."""
-
-    def __init__(self, model: KatzModel):
-        level = _level(F.col("n"))
-        sizes = model.entries.groupBy("kind", level.alias("level")).count().collect()
-        self.least = {}
-        self.tables = {}
-        for kind, most in FREQUENT.items():
-            self.least[kind] = _least_level([r for r in sizes if r.kind == kind], most)
-            own = model.entries.filter((F.col("kind") == kind) & (level >= self.least[kind]))
-            values = [F.col(c).cast("float" if kind == PAIR else "double").alias(c) for c in ("value", "trained")]
-            table = own.select("key", *values, *([model.base(F.col("n"))] if kind == WORD else [])).toArrow()
-            columns = [c.to_numpy() for c in table.columns]
-            order = np.argsort(columns[0].view(np.uint64))
-            self.tables[kind] = [columns[0].view(np.uint64)[order], *(c[order] for c in columns[1:])]
-        self.rest = model.entries.filter(level < F.when(F.col("kind") == WORD, self.least[WORD]).otherwise(self.least[PAIR]))
-        place = _filter_place(F.col("key"))
-        bits = self.rest.filter(F.col("kind") == PAIR).groupBy(F.shiftright(place, 6).alias("place")).agg(
-            F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))).alias("bits")
-        ).toArrow()
-        self.filter = np.zeros(1 << FILTER_BITS - 6, np.int64)
-        self.filter[bits["place"].to_numpy()] = bits["bits"].to_numpy()
-
-    def find(self, kind: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The place of each key in its table, and whether it is there."""
-        held = self.tables[kind][0]
-        if not len(held):
-            return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
-        at = np.minimum(np.searchsorted(held, keys), len(held) - 1)
-        return at, held[at] == keys
-
-    def maybe(self, keys: np.ndarray) -> np.ndarray:
-        """Whether each pair may be among the others; it isn't where the filter says no."""
-        place = ((keys >> np.uint64(32)) ^ (keys << np.uint64(5))) & np.uint64(2**FILTER_BITS - 1)
-        bits = self.filter[(place >> np.uint64(6)).astype(np.int64)].view(np.uint64)
-        return (bits >> (place & np.uint64(63))) & np.uint64(1) == 1
-
-
-def _uses(texts: DataFrame, model: KatzModel, frequent: Frequent) -> DataFrame:
-    """``(row, kind, key, amount)``: facts about each document, and its uses of entries that tasks don't hold.
-
-    The rows of held-out documents are odd.
-    """
-    held = texts.sparkSession.sparkContext.broadcast((frequent.tables, frequent.filter))
-    start, once = model.start, model.once
-
-    def use(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return level >= least
+
+
+class Words:
+    """Counts of all training words: ``counts`` (``key``, ``n``) and ``codes`` (``key``, ``p``), by the bits
+    that a word has as the second of a pair, with its probability."""
+
+    def __init__(self, texts: DataFrame):
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches, 2 * TEXT_BYTES):
+                found, _ = tokens(batch["text"])
+                keys, n = np.unique(found[found != START], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+
+        counted = texts.filter("NOT held_out").select("text").mapInArrow(count, "key long, n long")
+        self.counts = stored(counted.groupBy("key").agg(F.sum("n").alias("n")), "words")
+        of = [F.count_if(F.col("n") == r) for r in range(1, DISCOUNTED + 2)]
+        ends = F.max(F.when(F.col("key") == _signed(END), F.col("n")))
+        *with_count, total, words, texts_ = self.counts.agg(*of, F.sum("n"), F.count("*"), ends).first()
+        self.total, self.words, self.texts = total or 0, words, texts_ or 0
+        factors = discounts(with_count)
+        left = sum((1 - d) * r * n for r, (d, n) in enumerate(zip(factors, with_count), 1))
+        self.unseen = float(np.log10((left + 1) / (self.total + 1)))
+        own = _discounted(F.col("n"), factors) / (self.total + 1)
+        code = F.shiftrightunsigned("key", LOST)
+        codes = self.counts.groupBy(code.alias("key")).agg(F.sum(own).alias("p"), F.sum("n").alias("n"))
+        codes = codes.withColumn("held", _most_used(codes, "n", FREQUENT))
+        self.rare_codes = codes.filter("NOT held").select("key", "p")
+        self.code_table = Table.of(codes.filter("held").select("key", "p"))
+        self.table = Table.of(self.counts.filter(_most_used(self.counts, "n", FREQUENT)))
+
+    def base(self, n):
+        """log10 of the smoothed relative frequency of words with the counts ``n``."""
+        return (F if isinstance(n, Column) else np).log10((n + 0.5) / (self.total + 0.5 * (self.words + 1)))
+
+
+def _bucket(history: np.ndarray, code: np.ndarray, split: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each pair; those of a split history are dealt out by their second word."""
+    mixed = np.where(split, history ^ (code * np.uint64(0x9E3779B97F4A7C15)), history)
+    return ((mixed >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64)
+
+
+def _send(texts: DataFrame, words: Words, split: Table, buckets: int) -> DataFrame:
+    """Rows of ``SENT`` for all documents."""
+    held = texts.sparkSession.sparkContext.broadcast((words.table, split))
+    smoothing = words.total + 0.5 * (words.words + 1)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        table = Frequent.__new__(Frequent)
-        table.tables, table.filter = held.value
-        row = TaskContext.get().partitionId() << 33
-        for batch in _parts(batches):
-            found, first = tokens(batch["text"])
-            n = len(first) - 1
-            held_out = batch["held_out"].to_numpy(zero_copy_only=False)
-            rows = row + 2 * np.arange(n) + held_out
-            of = np.repeat(np.arange(n), np.diff(first))
-            row += 2 * n
-            out = [(rows, DOCUMENT, batch["doc_id"].fill_null(_NO_ID).to_numpy(), held_out)]
-
-            real = found != START
-            words, owner = found[real], of[real]
-            different, code = np.unique(words, return_inverse=True)
-            at, there = table.find(WORD, different)
-            value, trained, base = (np.where(there, c[at] if len(c) else 0.0, 0.0)[code] for c in table.tables[WORD][1:])
-            total = lambda x: np.bincount(owner, x, n)
-            facts = {TOKENS: np.bincount(owner, minlength=n), KNOWN: total(there[code]), BASE: total(base)}
-            facts[SCORE] = total(np.where(held_out[owner], value, trained + once)) + np.where(held_out, *start)
-            out.append(_summed(rows, WORD, owner[~there[code]], words[~there[code]]))
-
-            real = found[1:] != START
-            keys, owner = pairs(found)[real], of[1:][real]
-            at, there = table.find(PAIR, keys)
-            value, trained = (c[at[there]] for c in table.tables[PAIR][1:])
-            facts[SCORE] = facts[SCORE] + np.bincount(owner[there], np.where(held_out[owner[there]], value, trained), n)
-            keys, owner = keys[~there], owner[~there]
-            maybe = table.maybe(keys)
-            out.append(_summed(rows, PAIR, owner[maybe], keys[maybe]))
-            out += [(rows, kind, rows, amount) for kind, amount in facts.items()]
-            for own, kind, key, amount in out:
-                columns = [own, np.full(len(own), kind, np.int32), key, np.asarray(amount, float)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["row", "kind", "key", "amount"])
-
-    return texts.mapInArrow(use, "row long, kind int, key long, amount double")
-
-
-#: Stands for a null id between tasks.
-_NO_ID = -(2**63)
-
+        table, divided = held.value
+        part = TaskContext.get().partitionId() << 32
+        for whole in slices(batches, TEXT_BYTES):
+            for start in range(0, whole.num_rows, PART_DOCS):
+                batch = whole.slice(start, PART_DOCS)
+                found, first = tokens(batch["text"])
+                docs = len(first) - 1
+                owner = np.repeat(np.arange(docs), np.diff(first))
+                real = found != START
+                keys, of = found[real], owner[real]
+                different, code = np.unique(keys, return_inverse=True)
+                n, there = table.find(different, 0.0)
+                facts = np.zeros(docs, _FACTS)
+                facts["id"], facts["held"] = batch["doc_id"].fill_null(_NO_ID).to_numpy(), batch["held_out"].to_numpy(zero_copy_only=False)
+                facts["tokens"] = np.bincount(of, minlength=docs)
+                facts["known"] = np.bincount(of, there[code], docs)
+                facts["base"] = np.bincount(of, np.where(there, np.log10((n + 0.5) / smoothing), 0.0)[code], docs)
+                rare = ~there[code]
+                rows = [(FACT, part % buckets, facts, b"", b""), (RARE, part % buckets, keys[rare], of[rare].astype(np.uint16), b"")]
+
+                ends = np.flatnonzero(real)
+                history, second = found[ends - 1], found[ends] >> np.uint64(LOST)
+                mark = (2 * of + facts["held"][of]).astype(np.uint16)
+                bucket = _bucket(history, second, divided.find(history, 0.0)[1], buckets)
+                # Sorted histories repeat, so they take little room once compressed.
+                order = np.lexsort((history, bucket))
+                cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+                for to in np.flatnonzero(np.diff(cuts)):
+                    at = order[cuts[to] : cuts[to + 1]]
+                    rows.append((PAIRS, int(to), history[at], second[at].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].T.copy(), mark[at]))
+                kinds, to, *data = zip(*rows)
+                columns = [pa.array(kinds, pa.int32()), pa.array([part] * len(rows), pa.int64()), pa.array(to, pa.int32())]
+                columns += [pa.array([x if isinstance(x, bytes) else x.tobytes() for x in c], pa.binary()) for c in data]
+                yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in SENT.split(", ")])
+                part += 1
+
+    return texts.mapInArrow(send, SENT)
+
+
+def _found(kind: int, part=0, doc=0, key=0, x=()) -> pa.RecordBatch:
+    """Rows of ``FOUND``; single numbers hold for all."""
+    size = next(len(c) for c in (*x, part, doc, key) if isinstance(c, np.ndarray))
+    whole = lambda c, kind: pa.array(np.broadcast_to(np.asarray(c), size).astype(kind))
+    signed = np.asarray(key, np.uint64).view(np.int64) if isinstance(key, np.ndarray) and key.dtype == np.uint64 else key
+    columns = [whole(kind, np.int32), whole(part, np.int64), whole(doc, np.int32), whole(signed, np.int64)]
+    columns += [whole(x[i] if i < len(x) else 0, np.float64) for i in range(8)]
+    return pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in FOUND.split(", ")])
+
+
+class Scores:
+    """Adds up what several buckets say about the same documents, before it leaves the task."""
+
+    #: Documents held at once, at most.
+    MOST = 500_000
+
+    def __init__(self):
+        self.held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+
+    def add(self, part: np.ndarray, doc: np.ndarray, x: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """``x`` has a row for each document; gives rows only when too many are held."""
+        self.held.append((part, doc, x))
+        if sum(len(p) for p, _, _ in self.held) > self.MOST:
+            part, doc, x = map(np.concatenate, zip(*self.held))
+            order = np.lexsort((doc, part))
+            part, doc = part[order], doc[order]
+            new = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (doc[1:] != doc[:-1])))
+            self.held = [(part[new], doc[new], np.add.reduceat(x[order], new))]
+            if len(new) > self.MOST // 2:
+                yield from self.take()
+
+    def take(self) -> Iterator[pa.RecordBatch]:
+        held, self.held = self.held, []
+        for part, doc, x in held:
+            yield _found(SCORE, part, doc, x=list(x.T))
+
+
+def _count_bucket(
+    parts: list[tuple[int, np.ndarray, np.ndarray, np.ndarray]], codes: Table, split: Table, scores: Scores
+) -> Iterator[pa.RecordBatch]:
+    """Counts the pairs of a bucket and says what they mean for its documents and histories."""
+    number, *columns = zip(*parts)
+    history, second, mark = map(np.concatenate, columns)
+    source = np.repeat(np.arange(len(parts)), [len(c) for c in columns[0]])
+    order = np.argsort(history, kind="stable")
+    history = history[order]
+    begin = np.flatnonzero(np.append(True, history[1:] != history[:-1]))
+    histories = history[begin]
+    of = np.repeat(np.arange(len(begin)), np.diff(np.append(begin, len(history))))
+    pair = (of.astype(np.uint64) << np.uint64(64 - LOST)) | second[order]
+    by = np.argsort(pair, kind="stable")
+    pair, order = pair[by], order[by]
+    mark, source = mark[order], source[order]
+    trained = (mark & 1 == 0).astype(np.int64)
+
+    # How often each pair and each history was seen in training.
+    start = np.flatnonzero(np.append(True, pair[1:] != pair[:-1]))
+    counts = np.add.reduceat(trained, start)
+    of = (pair >> np.uint64(64 - LOST)).astype(np.int64)
+    uses = np.add.reduceat(trained, begin)
+    all_uses, divided = split.find(histories, 0.0)
+    uses = np.where(divided, all_uses, uses)
+
+    seen = counts > 0
+    by_history, n = of[start][seen], counts[seen]
+    code = pair[start][seen] & np.uint64((1 << 64 - LOST) - 1)
+    p, there = codes.find(code, 0.0)
+    few = n <= DISCOUNTED + 1
+    table = np.bincount(by_history[few] * 6 + n[few] - 1, minlength=6 * len(histories)).reshape(-1, 6)
+    more = np.bincount(by_history, np.where(n > DISCOUNTED, n, 0), len(histories))
+    covered = np.bincount(by_history, p, len(histories))
+    known = np.bincount(by_history, minlength=len(histories)) > 0
+    yield _found(HISTORY, key=histories[known], x=[*table[known].T, more[known], covered[known]])
+    yield _found(FOLLOWED, part=histories[by_history[~there]].view(np.int64), key=code[~there])
+
+    n = np.repeat(counts, np.diff(np.append(start, len(pair))))
+    unknown = n == 0
+    doc = mark.astype(np.int64) >> 1
+    owners, owner = np.unique(source * PART_DOCS + doc, return_inverse=True)
+    amount = np.log10(np.where(n > DISCOUNTED, n, 1)) - np.where(unknown, 0, np.log10(uses + 1.0)[of])
+    code = pair[unknown] & np.uint64((1 << 64 - LOST) - 1)
+    p, there = codes.find(code, 1.0)
+    amount[unknown] = np.log10(p)
+    few = ~unknown & (n <= DISCOUNTED)
+    table = np.bincount(owner[few] * DISCOUNTED + n[few] - 1, minlength=DISCOUNTED * len(owners)).reshape(-1, DISCOUNTED)
+    parts_ = np.array(number)
+    table = np.column_stack([table, np.bincount(owner, amount, len(owners))])
+    yield from scores.add(parts_[owners // PART_DOCS], owners % PART_DOCS, table)
+    part, doc = parts_[source[unknown]], doc[unknown]
+    yield _found(BACKOFF, part, doc, histories[of[unknown]])
+    yield _found(ASKED, part[~there], doc[~there], code[~there])
+
+
+def _count(sent: DataFrame, codes: Table, split: Table) -> DataFrame:
+    """Rows of ``FOUND`` from those of ``SENT``, bucket by bucket."""
+    held = sent.sparkSession.sparkContext.broadcast((codes, split))
 
-def _summed(rows: np.ndarray, kind: int, owner: np.ndarray, keys: np.ndarray) -> tuple:
-    """One row for each document and key, with the number of uses."""
-    order = np.lexsort((keys, owner))
-    owner, keys = owner[order], keys[order]
-    new = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (keys[1:] != keys[:-1]))[: len(keys)])
-    return rows[owner[new]], kind, keys[new].view(np.int64), np.diff(np.append(new, len(keys)))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, parts, scores = None, [], Scores()
+        for batch in batches:
+            for row in range(batch.num_rows):
+                kind, part, bucket, a, b, c = (x[row].as_py() for x in batch.columns)
+                if bucket != current:
+                    if parts:
+                        yield from _count_bucket(parts, *held.value, scores)
+                    current, parts = bucket, []
+                if kind == FACT:
+                    facts = np.frombuffer(a, _FACTS)
+                    yield _found(FACT, part, np.arange(len(facts)), facts["id"], [facts[c] for c in ("held", "tokens", "known", "base")])
+                elif kind == RARE:
+                    yield _found(RARE, part, np.frombuffer(b, np.uint16), np.frombuffer(a, np.uint64))
+                else:
+                    second = np.zeros((len(b) // 5, 8), np.uint8)
+                    second[:, :5] = np.frombuffer(b, np.uint8).reshape(5, -1).T
+                    parts.append((part, np.frombuffer(a, np.uint64), second.view("<u8").ravel(), np.frombuffer(c, np.uint16)))
+        if parts:
+            yield from _count_bucket(parts, *held.value, scores)
+        yield from scores.take()
+
+    return sent.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(count, FOUND)
 
 
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -339,29 +358,58 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``
     and ``score``.
     """
-    texts = _texts(docs, id_col, text_col)
-    model = train(texts)
-    frequent = Frequent(model)
-    used = _uses(texts, model, frequent).join(frequent.rest, ["kind", "key"], "left")
-    is_kind = lambda kind: F.col("kind") == kind
-    amount, word = F.col("amount"), F.col("kind") == WORD
+    fold = F.crc32(F.coalesce(F.col(id_col).cast("string"), F.lit("")).cast("binary")) % FOLDS
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), (fold == HELD_OUT).alias("held_out"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    words = Words(texts)
+    buckets = max(shuffle_partitions(docs.sparkSession), words.total // BUCKET_PAIRS + 1)
+    often = words.table.values > BUCKET_PAIRS // 4
+    split = Table(np.append(words.table.keys[often], np.uint64(START)), np.append(words.table.values[often], words.texts))
+    order = np.argsort(split.keys)
+    split = Table(split.keys[order], split.values[order])
+    found = stored(_count(_send(texts, words, split, buckets), words.code_table, split), "pairs", by="kind")
+    of = lambda kind: found.filter(F.col("kind") == kind)
+
+    with_count = of(HISTORY).agg(*(F.coalesce(F.sum(f"x{i}"), F.lit(0.0)) for i in range(DISCOUNTED + 1))).first()
+    kept = [d * r for r, d in enumerate(discounts(list(with_count)), 1)]
+    followed = of(FOLLOWED).join(words.rare_codes, "key").select(F.col("part").alias("key"), *(F.lit(0.0).alias(f"x{i}") for i in range(7)), F.col("p").alias("x7"))
+    sums = of(HISTORY).select("key", *(f"x{i}" for i in range(8))).union(followed).groupBy("key").agg(*(F.sum(f"x{i}").alias(f"x{i}") for i in range(8)))
+    uses = sum((F.col(f"x{i}") * (i + 1) for i in range(DISCOUNTED)), F.col("x6"))
+    weight = sum((F.col(f"x{i}") * k for i, k in enumerate(kept)), F.col("x6"))
+    factor = F.log10((1 - weight / (uses + 1)) / (1 - F.col("x7")))
+    histories = stored(sums.select("key", uses.alias("n"), factor.alias("factor")), "histories")
+
+    zero = F.lit(0.0)
+
+    def added(rows: DataFrame, **columns: Column) -> DataFrame:
+        names = ("doc_id", "held", "tokens", "known", "base", "score")
+        return rows.select("part", "doc", *(columns.get(c, F.lit(None) if c in names[:2] else zero).cast("double" if c != "doc_id" else "long").alias(c) for c in names))
+
+    # The most used histories meet their factor where their uses lie, so none of them fills a task.
+    common = _most_used(histories, "n", FREQUENT)
+    backoff = of(BACKOFF).select("part", "doc", "key").join(F.broadcast(histories.filter(common).select("key", "factor")), "key", "left")
+    others = backoff.filter("factor IS NULL").drop("factor").join(histories.filter(~common).select("key", "factor"), "key")
     n = F.coalesce("n", F.lit(0))
-    total = lambda kind, more: F.sum(F.when(is_kind(kind), amount).when(word, amount * more).otherwise(0.0))
-    missing = F.when(word, model.unknown).otherwise(0.0)
-    added = F.when(F.col("row") % 2 == 1, F.coalesce("value", missing)).otherwise(F.coalesce("trained", F.lit(0.0)))
-    score = F.when(is_kind(SCORE), amount).when(F.col("kind") <= PAIR, amount * added).otherwise(0.0)
-    return (
-        used.groupBy("row")
-        .agg(
-            F.max(F.when(is_kind(DOCUMENT), F.col("key"))).alias("id"),
-            (F.max(F.when(is_kind(DOCUMENT), amount)) > 0).alias("held_out"),
-            F.sum(F.when(is_kind(TOKENS), amount)).cast("long").alias("n_tokens"),
-            total(KNOWN, F.when(n > 0, 1.0).otherwise(0.0)).cast("long").alias("n_known"),
-            F.lit(model.n_tokens).cast("long").alias("train_tokens"),
-            total(BASE, model.base(n)).alias("base_score"),
-            F.sum(score).alias("score"),
-        )
-        .select(F.nullif("id", F.lit(_NO_ID)).alias("doc_id"), "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    by_count = sum((F.col(f"x{i}") * float(np.log10(k)) for i, k in enumerate(kept)), F.col("x5"))
+    parts = [
+        added(of(FACT), doc_id=F.col("key"), held=F.col("x0"), tokens=F.col("x1"), known=F.col("x2"), base=F.col("x3")),
+        added(of(RARE).join(words.counts, "key", "left"), known=F.when(n > 0, 1.0).otherwise(0.0), base=words.base(n)),
+        added(of(SCORE), score=by_count),
+        added(backoff.filter("factor IS NOT NULL"), score=F.col("factor")),
+        added(others, score=F.col("factor")),
+        added(of(ASKED).join(words.rare_codes, "key", "left"), score=F.coalesce(F.log10("p"), F.lit(words.unseen))),
+    ]
+    together = parts[0]
+    for part in parts[1:]:
+        together = together.union(part)
+    sums = [F.sum(c).alias(c) for c in ("tokens", "known", "base", "score")]
+    return together.groupBy("part", "doc").agg(F.max("doc_id").alias("id"), F.max("held").alias("held"), *sums).select(
+        F.nullif("id", F.lit(_NO_ID)).alias("doc_id"),
+        (F.col("held") > 0).alias("held_out"),
+        F.col("tokens").cast("long").alias("n_tokens"),
+        F.col("known").cast("long").alias("n_known"),
+        F.lit(words.total).cast("long").alias("train_tokens"),
+        F.col("base").alias("base_score"),
+        "score",
     )
 
 

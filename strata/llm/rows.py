@@ -44,11 +44,12 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, by: str | None = None) -> DataFrame:
     """``df`` written as Parquet below the shared checkpoint folder, and read again.
 
-    Takes less room than a checkpoint, and a scan of it reads only the columns it needs.
+    Takes less room than a checkpoint, and a scan of it reads only the columns it needs, and only the
+    files of the wanted values of ``by``.
     """
     path = fresh_folder(checkpoint_dir(df.sparkSession), label)
-    df.write.parquet(path)
+    df.write.partitionBy(*[by] * (by is not None)).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

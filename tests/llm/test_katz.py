@@ -38,9 +38,11 @@ def slow_scores(rows):
     ]
 
 
-@pytest.mark.parametrize("held", [{0: 1_000_000, 1: 4_000_000}, {0: 5, 1: 10}, {0: 0, 1: 0}])
-def test_scores_match_recursion(documents, monkeypatch, held):
+@pytest.mark.parametrize("held, pairs", [(1_000_000, 1_000_000), (5, 400), (0, 400)])
+def test_scores_match_recursion(documents, monkeypatch, held, pairs):
     monkeypatch.setattr(katz, "FREQUENT", held)
+    monkeypatch.setattr(katz, "BUCKET_PAIRS", pairs)
+    monkeypatch.setattr(katz.Scores, "MOST", pairs)
     rng = random.Random(6)
     rows = [(i, " ".join(f"W{int(rng.paretovariate(0.7))}" for _ in range(rng.randrange(60)))) for i in range(150)]
     rows += [(500, None), (501, " \t"), (502, "é É new " * 30), (503, "w1 " * 5000)]
