@@ -68,7 +68,7 @@ def fold(id_col: str):
 def _labelled(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``(toxic, text)`` of a bounded number of labelled documents outside the held-out fold, drawn by hash.
 
-    The bound holds for documents too, however often a labelled id repeats."""
+    Of documents that repeat a labelled id one is taken, so the bound holds for them too."""
     known = (
         labels.select(F.col("doc_id").alias("labelled"), F.col("toxic").cast("int").alias("toxic"))
         .filter(F.col("toxic").isin(0, 1) & (fold("labelled") != HELD_OUT))
@@ -79,7 +79,7 @@ def _labelled(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str) ->
     )
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     found = texts.join(F.broadcast(known), F.col("id") == F.col("labelled"))
-    return found.orderBy(F.xxhash64("labelled", "text"), "labelled", "text").limit(TRAINING_DOCS).select("toxic", "text")
+    return found.groupBy("labelled", "toxic").agg(F.min("text").alias("text")).select("toxic", "text")
 
 
 def telling_features(labelled: DataFrame) -> list[bytes]:
