@@ -12,6 +12,9 @@ pairs and says for each document how many of its pairs were seen how often. As s
 parts add up, and discounts and backoff factors, which rest on the counts of all buckets, are put in last.
 The histories that are most used are split over all buckets.
 
+All uses of one pair meet in one bucket, so a pair that makes up a large share of a corpus sets how much
+memory a task needs.
+
 Words are known by a 64-bit hash, and as the second of a pair by 40 bits of it; words that share these are
 one word there.
 """
@@ -318,7 +321,7 @@ def _count_bucket(
     yield _found(ASKED, part[~there], doc[~there], code[~there])
 
 
-def _count(sent: DataFrame, codes: Table, split: Table) -> DataFrame:
+def _count(sent: DataFrame, codes: Table, split: Table, buckets: int) -> DataFrame:
     """Rows of ``FOUND`` from those of ``SENT``, bucket by bucket."""
     held = sent.sparkSession.sparkContext.broadcast((codes, split))
 
@@ -344,7 +347,8 @@ def _count(sent: DataFrame, codes: Table, split: Table) -> DataFrame:
             yield from _count_bucket(parts, *held.value, scores)
         yield from scores.take()
 
-    return sent.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(count, FOUND)
+    # A fixed number of partitions, since joined ones would hand their runs to a task all at once.
+    return sent.repartition(buckets // 2 + 1, "bucket").sortWithinPartitions("bucket").mapInArrow(count, FOUND)
 
 
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -366,7 +370,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     split = Table(np.append(words.table.keys[often], np.uint64(START)), np.append(words.table.values[often], words.texts))
     order = np.argsort(split.keys)
     split = Table(split.keys[order], split.values[order])
-    found = stored(_count(_send(texts, words, split, buckets), words.code_table, split), "pairs", by="kind")
+    found = stored(_count(_send(texts, words, split, buckets), words.code_table, split, buckets), "pairs", by="kind")
     of = lambda kind: found.filter(F.col("kind") == kind)
 
     with_count = of(HISTORY).agg(*(F.coalesce(F.sum(f"x{i}"), F.lit(0.0)) for i in range(DISCOUNTED + 1))).first()
