@@ -29,6 +29,7 @@ def test_a_warehouse_that_is_set_is_used(spark):
 WRITING_JOBS = [
     "plans.library.run_alert_on_bad_returns",
     "plans.library.run_books_snapshot",
+    "plans.library.run_delete_loans_with_audit",
 ]
 
 
