@@ -30,6 +30,7 @@ WRITING_JOBS = [
     "plans.library.run_alert_on_bad_returns",
     "plans.library.run_books_snapshot",
     "plans.library.run_delete_loans_with_audit",
+    "plans.messages.run_decode_trigger_messages",
 ]
 
 
