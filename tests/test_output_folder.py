@@ -31,6 +31,7 @@ WRITING_JOBS = [
     "plans.library.run_books_snapshot",
     "plans.library.run_delete_loans_with_audit",
     "plans.messages.run_decode_trigger_messages",
+    "plans.skills.run_hr_skill_tables",
 ]
 
 
