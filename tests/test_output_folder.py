@@ -32,6 +32,7 @@ WRITING_JOBS = [
     "plans.library.run_delete_loans_with_audit",
     "plans.messages.run_decode_trigger_messages",
     "plans.skills.run_hr_skill_tables",
+    "plans.staff.run_land_staff_strings",
 ]
 
 
