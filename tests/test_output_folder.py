@@ -33,6 +33,7 @@ WRITING_JOBS = [
     "plans.messages.run_decode_trigger_messages",
     "plans.skills.run_hr_skill_tables",
     "plans.staff.run_land_staff_strings",
+    "plans.library.run_library_build",
 ]
 
 
