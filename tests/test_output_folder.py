@@ -34,6 +34,7 @@ WRITING_JOBS = [
     "plans.skills.run_hr_skill_tables",
     "plans.staff.run_land_staff_strings",
     "plans.library.run_library_build",
+    "plans.listings.run_listing_scrape_load",
 ]
 
 
