@@ -35,6 +35,7 @@ WRITING_JOBS = [
     "plans.staff.run_land_staff_strings",
     "plans.library.run_library_build",
     "plans.listings.run_listing_scrape_load",
+    "plans.ingestion.run_load_with_lineage",
 ]
 
 
