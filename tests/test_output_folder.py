@@ -36,6 +36,7 @@ WRITING_JOBS = [
     "plans.library.run_library_build",
     "plans.listings.run_listing_scrape_load",
     "plans.ingestion.run_load_with_lineage",
+    "plans.library.run_mart_book_usage",
 ]
 
 
