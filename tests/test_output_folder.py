@@ -37,6 +37,7 @@ WRITING_JOBS = [
     "plans.listings.run_listing_scrape_load",
     "plans.ingestion.run_load_with_lineage",
     "plans.library.run_mart_book_usage",
+    "plans.library.run_mart_dim_books",
 ]
 
 
