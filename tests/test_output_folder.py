@@ -38,6 +38,7 @@ WRITING_JOBS = [
     "plans.ingestion.run_load_with_lineage",
     "plans.library.run_mart_book_usage",
     "plans.library.run_mart_dim_books",
+    "plans.library.run_mart_fact_loans",
 ]
 
 
