@@ -182,8 +182,10 @@ def test_a_table_that_fails_leaves_the_others_loaded(spark, small, tmp_path, mon
     monkeypatch.setitem(stream_ing.SOURCES, "books", stream_ing.SourceSpec("no_such_table", "book_id", None))
     run = stream_ing.IngestionRun(spark, small, TableStore(spark, str(tmp_path)), "2025-01-01 00:00:00")
     append = run.store.append
+    appended = []
 
     def failing(name, df):
+        appended.append(name)
         if name == "monitoring.null_monitoring":
             raise OSError("planted failure")
         append(name, df)
@@ -196,5 +198,7 @@ def test_a_table_that_fails_leaves_the_others_loaded(spark, small, tmp_path, mon
     others = executions[executions.table_name != "books"]
     assert others.load_success.all() and set(others.table_name) == set(stream_ing.SOURCES) - {"books"}
     assert run.unlogged == ["monitoring.null_monitoring"]
+    # Writers that share a folder remove each other's temporary files.
+    assert appended.count(run.COMMITS) == 1
     newest = others[others.table_name == "cars"].iloc[0]
     assert run.loaded("cars", newest.target_table) is not None
