@@ -41,6 +41,7 @@ WRITING_JOBS = [
     "plans.library.run_mart_fact_loans",
     "plans.ingestion.run_monitoring_tables_append",
     "streaming.ingestion.run_message_triggered_ingestion",
+    "plans.order_state.run_order_incremental_merge",
 ]
 
 
