@@ -42,6 +42,7 @@ WRITING_JOBS = [
     "plans.ingestion.run_monitoring_tables_append",
     "streaming.ingestion.run_message_triggered_ingestion",
     "plans.order_state.run_order_incremental_merge",
+    "plans.posting.run_product_sales_posting",
 ]
 
 
