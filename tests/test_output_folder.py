@@ -43,6 +43,7 @@ WRITING_JOBS = [
     "streaming.ingestion.run_message_triggered_ingestion",
     "plans.order_state.run_order_incremental_merge",
     "plans.posting.run_product_sales_posting",
+    "plans.star.run_star_load_incremental",
 ]
 
 
