@@ -44,6 +44,7 @@ WRITING_JOBS = [
     "plans.order_state.run_order_incremental_merge",
     "plans.posting.run_product_sales_posting",
     "plans.star.run_star_load_incremental",
+    "plans.activity.run_rolling_active_customers",
 ]
 
 
