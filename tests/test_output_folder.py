@@ -45,6 +45,7 @@ WRITING_JOBS = [
     "plans.posting.run_product_sales_posting",
     "plans.star.run_star_load_incremental",
     "plans.activity.run_rolling_active_customers",
+    "plans.star.run_star_schema_load",
 ]
 
 
