@@ -46,6 +46,7 @@ WRITING_JOBS = [
     "plans.star.run_star_load_incremental",
     "plans.activity.run_rolling_active_customers",
     "plans.star.run_star_schema_load",
+    "streaming.star_load.run_stream_star_load",
 ]
 
 
