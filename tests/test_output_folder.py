@@ -47,6 +47,7 @@ WRITING_JOBS = [
     "plans.activity.run_rolling_active_customers",
     "plans.star.run_star_schema_load",
     "streaming.star_load.run_stream_star_load",
+    "plans.library.run_users_snapshot",
 ]
 
 
