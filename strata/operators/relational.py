@@ -122,19 +122,29 @@ def join_range(
 ) -> DataFrame:
     """Points inside date intervals, of the same ``on`` if given, without a nested loop.
 
-    Intervals are cut into few blocks of days, and each different day is looked up once in a block
-    of each size; the points meet only the intervals that hold their day."""
+    With ``on``, the different days of each key are compared with the key's own intervals. Without, intervals
+    are cut into few blocks of days, and each different day is looked up once in a block of each size. The
+    points meet only the intervals that hold their day."""
     keys = list(on)
-    blocks = intervals.where(F.col(lo) <= F.col(hi)).withColumn("_block", F.explode(day_blocks(F.to_date(lo), F.to_date(hi))))
+    proper = intervals.where(F.col(lo) <= F.col(hi))
     day = F.to_date(point)
     days = points.select(*keys, day.alias("_day")).where("_day IS NOT NULL").distinct()
-    of = lambda size: F.struct(size.alias("size"), F.call_function("shiftright", F.unix_date("_day"), size).alias("number"))
-    probes = days.withColumn("_block", F.explode(F.transform(F.sequence(F.lit(0), F.lit(BLOCK_SIZES - 1)), of)))
-    held = probes.join(blocks, [*keys, "_block"]).drop("_block")
+    if keys:
+        held = days.join(proper, keys).where(F.col("_day").between(F.to_date(lo), F.to_date(hi)))
+    else:
+        held = _held_days(days, proper, lo, hi)
     inside = (F.col(point) >= F.col(lo)) & (F.col(point) <= F.col(hi)) if inclusive else (F.col(point) > F.col(lo)) & (F.col(point) < F.col(hi))
     return points.withColumn("_day", day).join(held, [*keys, "_day"]).where(inside).drop("_day")
 
 
+def _held_days(days: DataFrame, intervals: DataFrame, lo: str, hi: str) -> DataFrame:
+    """Each ``_day`` with the intervals that hold it."""
+    blocks = intervals.withColumn("_block", F.explode(day_blocks(F.to_date(lo), F.to_date(hi))))
+    of = lambda size: F.struct(size.alias("size"), F.call_function("shiftright", F.unix_date("_day"), size).alias("number"))
+    probes = days.withColumn("_block", F.explode(F.transform(F.sequence(F.lit(0), F.lit(BLOCK_SIZES - 1)), of)))
+    return probes.join(blocks, "_block").drop("_block")
+
+
 def join_prefix(df: DataFrame, prefixes: DataFrame, col: str, prefix_col: str) -> DataFrame:
     """``col LIKE prefix + '%'``: an equi-join on the leading substring, one join per distinct
     prefix length (prefix lengths are few), so a row may match several prefixes."""

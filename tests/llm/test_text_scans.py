@@ -109,6 +109,26 @@ def test_junk_is_rejected_and_odd_rows_pass(documents, spark):
     assert kept.filter(F.col("text").isin(junk[0][1], junk[1][1])).count() == 0
 
 
+def test_known_words_in_an_order_of_no_trusted_text_are_rejected(documents, spark):
+    rng = random.Random(5)
+    after = {w: [f"{w[0]}{x}a" for x in "bdgk"] for w in (f"{c}{x}a" for c in "lmnprst" for x in "bdgk")}
+    follow = dict(zip("lmnprst", "mnprstl"))
+
+    def text(ordered):
+        words = ["lba"]
+        while len(words) < 120:
+            first = follow[words[-1][0]] if ordered else rng.choice("lmnprst")
+            words.append(rng.choice(after[f"{first}ba"]))
+        return " ".join(words)
+
+    # Made-up words: in trusted text one letter's words always follow another's.
+    docs = documents([*((i, text(True)) for i in range(300)), *((1000 + i, text(False)) for i in range(20))])
+    trusted = spark.createDataFrame([(i,) for i in range(0, 300, 2)], "id long")
+    got = {r.doc_id: r for r in classify_quality(docs, trusted).collect()}
+    assert sum(got[i].accepted for i in range(300)) >= 297 and not any(got[1000 + i].accepted for i in range(20))
+    assert min(got[1000 + i].perplexity for i in range(20)) > 1.2 * max(got[i].perplexity for i in range(300))
+
+
 def test_one_trusted_document_sets_no_limit_for_its_language(spark):
     rng = random.Random(3)
     text = lambda end="": " ".join("".join(rng.choices(["an", "the", "re", "in", "on", "ed", "st"], k=rng.randint(1, 3))) + end for _ in range(80))
