@@ -21,6 +21,18 @@ def _keys(on: Keys) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
+#: Rows that a task of :func:`deal` gets, about.
+ROWS_A_TASK = 500_000
+
+
+def deal(df: DataFrame, on: Keys, rows: int) -> DataFrame:
+    """``df``, of ``rows`` rows, dealt by ``on`` over as many partitions as keep each small.
+
+    Spark sizes partitions by their compressed bytes, and a task that groups or sorts well compressed
+    rows needs many times these. Dealt rows keep its memory the same however many there are."""
+    return df.repartition(rows // ROWS_A_TASK + 1, *_keys(on))
+
+
 # Projection and filtering.
 
 

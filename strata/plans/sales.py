@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators.numbering import global_rank
+from strata.operators.relational import deal
 from strata.operators.warehouse import join_checked
 from strata.operators.windows import top_k_per_group
 from strata.session import read_table
@@ -141,9 +142,9 @@ def last_purchase_category(customer: DataFrame, orders: DataFrame, lineitem: Dat
 def top_categories_wide(orders: DataFrame, lineitem: DataFrame, part: DataFrame, n: int = 3) -> DataFrame:
     """Each customer's ``n`` biggest (order, part type) spends, as columns category_1..n."""
     lines = lineitem.select(F.col("l_orderkey").alias("o_orderkey"), "l_partkey", "l_extendedprice")
-    typed = lines.join(part.select(F.col("p_partkey").alias("l_partkey"), "p_type"), "l_partkey").join(
-        orders.select("o_orderkey", "o_custkey"), "o_orderkey"
-    )
+    typed = lines.join(part.select(F.col("p_partkey").alias("l_partkey"), "p_type"), "l_partkey")
+    # An order's lines are joined and summed in one task, whose memory grows with its orders.
+    typed = deal(typed, "o_orderkey", lineitem.count()).join(orders.select("o_orderkey", "o_custkey"), "o_orderkey")
     spend = typed.groupBy("o_custkey", "o_orderkey", "p_type").agg(F.sum("l_extendedprice").alias("spend"))
     # Top n per customer, limited per input partition before the shuffle, so a customer with
     # very many orders is never sorted whole in one task.

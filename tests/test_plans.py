@@ -64,3 +64,12 @@ def test_an_extract_is_validated_in_two_scans(spark, small):
     run = ValidationRun(cars)
     for result in (run.nulls, run.duplicates, run.checks, run.score, run.summary):
         assert "FileScan" not in tree(result)
+
+
+def test_order_lines_are_dealt_to_more_tasks_as_they_grow(spark, small, monkeypatch):
+    from strata.operators import relational
+
+    t = lambda n: read_table(spark, small, n)  # shorthand for the test's table reads
+    monkeypatch.setattr(relational, "ROWS_A_TASK", 500)
+    dealt = f"{t('lineitem').count() // 500 + 1}), REPARTITION_BY_NUM"
+    assert dealt in plan(sales.top_categories_wide(t("orders"), t("lineitem"), t("part")))
