@@ -73,3 +73,10 @@ def test_order_lines_are_dealt_to_more_tasks_as_they_grow(spark, small, monkeypa
     monkeypatch.setattr(relational, "ROWS_A_TASK", 500)
     dealt = f"{t('lineitem').count() // 500 + 1}), REPARTITION_BY_NUM"
     assert dealt in plan(sales.top_categories_wide(t("orders"), t("lineitem"), t("part")))
+
+
+def test_days_meet_their_own_key_s_intervals_without_blocks(spark, small):
+    from strata.plans import products
+
+    text = plan(products.sales_off_list_price(read_table(spark, small, "product_sales"), read_table(spark, small, "price_history")))
+    assert "Generate" not in text
