@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.numbering import number_rows
 from strata.operators.quality import check_foreign_key, expect_format, parse_suite, run_suite, test_is_recent, unexpected_percent
+from strata.operators.relational import deal
 from strata.operators.snapshots import Snapshot, snapshot_replay
 from strata.operators.windows import top_k_per_group
 from strata.session import default_output_root, fresh_folder, read_table, utc_instants
@@ -229,13 +230,15 @@ def books_borrowed_together(loans: DataFrame, books: DataFrame, k: int = 3) -> D
     """For each book, the ``k`` other books that share most readers with it.
 
     A reader counts once for a book, however often it was lent to them. Each pair of a reader's
-    books is formed once and counted where it arises, so that only counts are exchanged; the
-    other direction is added afterwards.
+    books is formed once, and the other direction is added after counting. Readers share few pairs,
+    so pairs are dealt out before they are counted, to tasks whose number grows with them.
     """
     known = books.select("book_id", "title")
     read = loans.select("user_id", "book_id").distinct().join(known.select("book_id"), "book_id", "left_semi")
     other = read.select("user_id", F.col("book_id").alias("companion_id"))
-    shared = read.join(other, "user_id").where("book_id < companion_id").groupBy("book_id", "companion_id").agg(
+    n_pairs = read.groupBy("user_id").count().agg(F.sum(F.expr("count * (count - 1) div 2"))).first()[0] or 0
+    pairs = read.join(other, "user_id").where("book_id < companion_id").select("book_id", "companion_id")
+    shared = deal(pairs, ["book_id", "companion_id"], n_pairs).groupBy("book_id", "companion_id").agg(
         F.count(F.lit(1)).alias("shared_readers")
     )
     directions = F.array(

@@ -80,3 +80,15 @@ def test_days_meet_their_own_key_s_intervals_without_blocks(spark, small):
 
     text = plan(products.sales_off_list_price(read_table(spark, small, "product_sales"), read_table(spark, small, "price_history")))
     assert "Generate" not in text
+
+
+def test_pairs_of_books_are_dealt_to_more_tasks_as_they_grow(spark, monkeypatch):
+    from strata.operators import relational
+    from strata.plans import library
+
+    monkeypatch.setattr(relational, "ROWS_A_TASK", 500)
+    loans = spark.createDataFrame([(user, book) for user in range(40) for book in range(10)], "user_id long, book_id long")
+    books = spark.range(10).selectExpr("id AS book_id", "string(id) AS title")
+    found = library.books_borrowed_together(loans, books)
+    assert f"{40 * 45 // 500 + 1}), REPARTITION_BY_NUM" in plan(found)
+    assert found.where("book_id = 4").select("companion_id", "shared_readers").collect() == [(0, 40), (1, 40), (2, 40)]
