@@ -26,6 +26,11 @@ def test_a_warehouse_that_is_set_is_used(spark):
     assert default_output_root(spark) == spark.conf.get("spark.sql.warehouse.dir")
 
 
+def test_the_default_warehouse_is_known_from_another_folder(cluster, tmp_path, monkeypatch):
+    monkeypatch.chdir(tmp_path)
+    assert default_output_root(cluster) == checkpoint_dir(cluster)
+
+
 WRITING_JOBS = [
     "plans.library.run_alert_on_bad_returns",
     "plans.library.run_books_snapshot",
