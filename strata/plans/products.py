@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.reconcile import differing_rows
-from strata.operators.relational import join_range
+from strata.operators.relational import deal, join_range
 from strata.session import read_table
 
 
@@ -39,8 +39,10 @@ def sales_off_list_price(sales: DataFrame, prices: DataFrame) -> DataFrame:
     charged less and more, and what all of them gave away.
 
     Of overlapping versions the one that started last is in force. Lines without a price or quantity,
-    and days without a list price, are left out. Exact copies of lines and versions count once."""
-    lines = sales.distinct().where("unit_price IS NOT NULL AND quantity IS NOT NULL")
+    and days without a list price, are left out. Exact copies of lines and versions count once. Lines are
+    dealt out by product and day, so they move once, both to find copies and to meet their price."""
+    lines = sales.where("unit_price IS NOT NULL AND quantity IS NOT NULL AND product_id IS NOT NULL AND order_date IS NOT NULL")
+    lines = deal(lines, ["product_id", "order_date"], sales.count()).distinct()
     versions = prices.select("product_id", "start_date", F.coalesce("end_date", F.lit("9999-12-31").cast("date")).alias("end_date"), "list_price").distinct()
     days = lines.select("product_id", "order_date").distinct()
     latest = F.max_by("list_price", F.struct("start_date", "end_date", "list_price")).alias("list_price")

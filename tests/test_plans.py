@@ -82,6 +82,16 @@ def test_days_meet_their_own_key_s_intervals_without_blocks(spark, small):
     assert "Generate" not in text
 
 
+def test_sales_move_once_to_meet_their_list_price(spark, small):
+    import re
+
+    from strata.plans import products
+
+    text = plan(products.sales_off_list_price(read_table(spark, small, "product_sales"), read_table(spark, small, "price_history")))
+    assert not re.search(r"hashpartitioning\([^)]*order_id", text)
+    assert "REPARTITION_BY_NUM" in text
+
+
 def test_pairs_of_books_are_dealt_to_more_tasks_as_they_grow(spark, monkeypatch):
     from strata.operators import relational
     from strata.plans import library
