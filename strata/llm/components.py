@@ -15,12 +15,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours, on the smallest of them, until the links form one star for each component. A round
     handles each link a fixed number of times, rounds grow with the logarithm of a path's length,
     and the minimum of a large star is pre-aggregated where its links lie. Nodes may not be null.
+
+    A round refers to its links four times, so they are stored before the first one: what finds them is
+    planned and run once.
     """
     a, b = (F.col(c) for c in links.columns)
-    links = links.filter(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct()
+    links = cut_lineage(links.filter(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct())
     before = None
     while True:
-        both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        both = links.select(F.inline(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))))
         links = _hung(both, F.col("v") > F.col("u"))
         links = cut_lineage(_hung(links, F.lit(True)))
         state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
@@ -36,8 +39,6 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _hung(links: DataFrame, moved) -> DataFrame:
     """Links from the ``moved`` neighbours of each ``u``, and from ``u``, to the smallest of them all."""
     least = links.groupBy(F.col("u").alias("of")).agg(F.min(F.least("u", "v")).alias("least"))
-    joined = links.filter(moved).join(least, F.col("u") == F.col("of"))
-    hung = joined.select(F.col("v").alias("u"), F.col("least").alias("v")).union(
-        least.select(F.col("of").alias("u"), F.col("least").alias("v"))
-    )
+    ends = F.array_compact(F.array(F.when(moved, F.col("v")), F.col("u")))
+    hung = links.join(least, F.col("u") == F.col("of")).select(F.explode(ends).alias("u"), F.col("least").alias("v"))
     return hung.filter(F.col("u") != F.col("v")).distinct()

@@ -83,7 +83,7 @@ def near_fingerprints(distinct: DataFrame, crowded: int = CROWDED) -> DataFrame:
         "a", F.col("half").alias("own"), F.explode(ball).alias("key")
     )
     # There are few crowded halves, for each has many fingerprints of its own.
-    full = stored.groupBy("key").count().filter(F.col("count") > crowded).select("key", F.lit(True).alias("full"))
+    full = cut_lineage(stored.groupBy("key").count().filter(F.col("count") > crowded).select("key", F.lit(True).alias("full")))
 
     def parted(side: DataFrame, fp: str) -> DataFrame:
         other = F.when(F.col("key") < 2**32, F.col(fp)).otherwise(F.shiftrightunsigned(fp, 32)).bitwiseAND(2**32 - 1)

@@ -5,9 +5,11 @@ import random
 
 import xxhash
 
+from strata.llm import components
 from strata.llm.components import connected_components
 from strata.llm.exact import EXACT_DUPLICATES_SQL, drop_exact_duplicates, exact_duplicates, run_exact_duplicates
 from strata.llm.simhash import drop_near_duplicates, fingerprint, near_fingerprints, simhash_groups
+from strata.session import cut_lineage
 from tests.conftest import assert_matches_sql
 from tests.llm.conftest import groups
 
@@ -92,6 +94,19 @@ def test_components_of_paths_stars_and_loops(spark):
     assert got == {i: 0 for i in range(31)} | {100 + i: 100 for i in range(9)} | {201: 201, 203: 201, 205: 201}
 
 
+def test_rounds_have_small_plans(spark, monkeypatch):
+    scans = []
+
+    def counted(df):
+        scans.append(df._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD"))
+        return cut_lineage(df)
+
+    monkeypatch.setattr(components, "cut_lineage", counted)
+    table = cut_lineage(spark.createDataFrame([(i,) for i in range(40)], "fp long"))
+    assert {c for _, c in connected_components(near_fingerprints(table)).collect()} == {0}
+    assert len(scans) > 2 and max(scans) <= 4
+
+
 def test_crowded_halves_are_split(spark):
     # Made-up fingerprints, many of which share one half; some differ in few bits.
     rng = random.Random(3)
