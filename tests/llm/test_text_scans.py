@@ -3,14 +3,16 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from strata.llm import chat
 from strata.llm.license_texts import HEADERS, TEXTS
 from strata.llm.licenses import NOTICES, PHRASES, TemplateAutomaton, license_report, license_words, scan_licenses
-from strata.llm.quality import classify_quality, grams, keep_good_documents, kneser_ney
+from strata.llm.quality import Words, classify_quality, grams, keep_good_documents, kneser_ney
 
 
 def test_matching_statistics_match_brute_force():
@@ -89,6 +91,41 @@ def test_kneser_ney_sums_to_one():
     assert p[grams(b"the cat")].mean() > 5 * p[grams(b"xq!zk7")].mean()
 
 
+def test_words_and_their_order_are_rated_as_by_a_plain_kneser_ney_model(spark):
+    rng = random.Random(8)
+    # Made-up text in which few words are frequent and many are rare.
+    text = lambda: " ".join(f"word{int(rng.paretovariate(0.7)) % 300}" for _ in range(60))
+    docs = [(text(), i % 2) for i in range(60)]
+
+    def less_discount(counts):
+        n = [sum(c == k for c in counts.values()) for k in range(1, 5)]
+        y = n[0] / (n[0] + 2 * n[1])
+        cuts = [k + 1 - (k + 2) * y * n[k + 1] / n[k] for k in range(3)]
+        return {key: c - min(max(cuts[min(c, 3) - 1], 0), min(c, 3)) for key, c in counts.items()}
+
+    # A document is rated by the model of the half that it isn't in.
+    pairs = Counter((1 - h, a, b) for t, h in docs for a, b in zip(["", *t.split()], t.split()))
+    before = Counter((h, b) for h, _, b in pairs)
+    all_before = Counter(h for h, _, _ in pairs)
+    pair_share, word_share = less_discount(pairs), less_discount(before)
+    uses, kept = Counter(), Counter()
+    for (h, a, _), n in pairs.items():
+        uses[h, a] += n
+    for (h, a, _), n in pair_share.items():
+        kept[h, a] += n
+
+    def probability(h, a, b):
+        left = 1 - kept[h, a] / uses[h, a] if uses[h, a] else 1
+        return pair_share.get((h, a, b), 0) / max(uses[h, a], 1) + left * word_share[h, b] / all_before[h]
+
+    known = [(" ".join(w for w in t.split() if (h, w) in before), h) for t, h in docs]
+    want = [sum(np.log10(probability(h, a, b)) for a, b in zip(["", *t.split()], t.split())) for t, h in known]
+    model = Words.of(spark.createDataFrame([(t.encode(), h) for t, h in docs], "text binary, half int").repartition(3))
+    # Spelling is made all but impossible, so that words alone count.
+    got, _ = model.log10(pa.array([t.encode() for t, _ in known]), np.array([h for _, h in known]), np.full(1 << 20, -9.0))
+    assert np.allclose(got, want, rtol=1e-5)
+
+
 def test_junk_is_rejected_and_odd_rows_pass(documents, spark):
     rng = random.Random(1)
     word = lambda: "".join(rng.choice(["an", "the", "re", "in", "on", "ed", "st"]) for _ in range(rng.randint(1, 3)))
