@@ -3,9 +3,9 @@
 The same insert-only step serves the first load, every later incremental load and each
 micro-batch of the streaming load:
 
-1. keep each order key's earliest delivery within the batch;
-2. drop keys the fact table already holds (never update a loaded order), which an index of one bit
+1. drop keys the fact table already holds (never update a loaded order), which an index of one bit
    for each key tells without reading the facts;
+2. keep each remaining order key's earliest delivery within the batch;
 3. add dimension rows for unseen dates and statuses, numbered after the largest id;
 4. swap date and status for dimension ids and append the facts.
 
@@ -117,10 +117,11 @@ class StarSchema:
             rows.write.mode("errorifexists").parquet(path)
             return self.spark.read.schema(self._schema(name)).parquet(path)
 
-        orders = first_delivery(batch, "o_orderkey", "_loaded_at").withColumn(
+        # Whether a key is loaded doesn't depend on which delivery is picked, so loaded orders go before the shuffle.
+        unseen = batch if commits is None else unseen_keys(batch, self.dimension(self.KEYS), "o_orderkey")
+        fresh = first_delivery(unseen, "o_orderkey", "_loaded_at").withColumn(
             "_date_name", F.date_format("o_orderdate", "yyyy-MM-dd")
         )
-        fresh = orders if commits is None else unseen_keys(orders, self.dimension(self.KEYS), "o_orderkey")
         fresh = fresh.persist()
         try:
             names = {}

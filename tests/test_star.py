@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from strata.operators.warehouse import key_bitmaps, unseen_keys
+from strata.operators.warehouse import first_delivery, key_bitmaps, unseen_keys
 from strata.plans.star import FACT_COLUMNS, StarSchema, star_load_incremental, star_schema_load
 from strata.session import read_table
 from strata.streaming.star_load import stream_star_load
@@ -152,3 +152,22 @@ def test_replace_adds_a_version_and_reads_the_newest(spark, tmp_path):
     assert sorted(r.v for r in TableStore(spark, str(tmp_path)).read("db.t").collect()) == [2, 3]
     versions = [p.name for p in (tmp_path / "db" / "t").iterdir() if p.name.startswith("table_version=")]
     assert len(versions) == 2
+
+
+def test_loaded_orders_leave_before_deliveries_are_grouped(spark, tmp_path, monkeypatch):
+    def landed(*rows):
+        values = ", ".join(f"({'null' if k is None else k}, '{status}', {day})" for k, status, day in rows)
+        return spark.sql(
+            "SELECT CAST(k AS BIGINT) AS o_orderkey, 1L AS o_custkey, status AS o_orderstatus, 1.5D AS o_totalprice, DATE'2024-01-01' AS o_orderdate,"
+            " 'p' AS o_orderpriority, 'c' AS o_clerk, 0 AS o_shippriority, CAST(null AS STRING) AS o_comment,"
+            f" TIMESTAMP_NTZ'2024-02-01' + make_dt_interval(day) AS _loaded_at FROM VALUES {values} t(k, status, day)"
+        )
+
+    star = StarSchema(spark, str(tmp_path))
+    star.load(landed((1, "O", 1), (2, "O", 1), (None, "O", 1)), "a")
+    grouped = []
+    monkeypatch.setattr("strata.plans.star.first_delivery", lambda rows, *by: grouped.append(rows.count()) or first_delivery(rows, *by))
+    star.load(landed((1, "F", 2), (1, "F", 0), (2, "F", 2), (3, "F", 3), (3, "P", 2), (3, "P", 2), (None, "P", 3), (None, "F", 2)), "b")
+    # Keys 1 and 2 are loaded; a row without a key is never known to be.
+    assert grouped == [5]
+    assert sorted(((r.o_orderkey, r.status_name) for r in star.facts_of_load("b").collect()), key=str) == [(3, "P"), (None, "F")]
