books_borrowed_together: pairs of one book meet in few tasks

Symptom: The job shuffled far more than it read, and the second shuffle grew with the number of books times the number of tasks.
Evidence: Pairs were spread over all tasks, so every task passed on three companions for almost every book. Both sides of the join of a reader's books were also shuffled separately.
Fix: A book's pairs go to about twice as many tasks as the square root of their number. The join reads one shuffle for both sides.
Effect: at 1 GB of input CPU 955 -> 681 s, shuffle 2.89 -> 1.55 GB, spill 0.00 -> 0.01 GB, read 0.12 -> 0.12 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 772 -> 839 MB; at 6 GB of input CPU 3942 -> 3361 s, shuffle 23.75 -> 13.31 GB, spill 6.80 -> 6.59 GB, read 0.71 -> 0.71 GB, longest task 42 -> 39 s, peak JVM execution memory of a task 2986 -> 2382 MB.

@@ -9,6 +9,7 @@ the plan (one-row aggregates joined back), never fetched to the driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -25,12 +26,25 @@ def _keys(on: Keys) -> list[str]:
 ROWS_A_TASK = 500_000
 
 
-def deal(df: DataFrame, on: Keys, rows: int) -> DataFrame:
+def deal(df: DataFrame, on: Keys, rows: int, cell: str | None = None) -> DataFrame:
     """``df``, of ``rows`` rows, dealt by ``on`` over as many partitions as keep each small.
 
     Spark sizes partitions by their compressed bytes, and a task that groups or sorts well compressed
-    rows needs many times these. Dealt rows keep its memory the same however many there are."""
-    return df.repartition(rows // ROWS_A_TASK + 1, *_keys(on))
+    rows needs many times these. Dealt rows keep its memory the same however many there are.
+
+    With ``cell``, ``on`` names two columns: the first picks a run of partitions, the second one of the run. The
+    rows of one value then lie in about as many partitions as the square root of their number, in either column,
+    not in all. The partition's number becomes the column ``cell``; group by it too, to count rows where they lie."""
+    if cell is None:
+        return df.repartition(rows // ROWS_A_TASK + 1, *_keys(on))
+    first, second = _keys(on)
+    # Runs of partitions differ more in size than single ones, so tasks get a tenth less on average.
+    parts = (rows + rows // 10) // ROWS_A_TASK + 1
+    run = math.ceil(math.sqrt(parts))
+    place = F.pmod(F.hash(first), F.lit(parts))
+    start = place - place % run
+    placed = df.withColumn(cell, start + F.pmod(F.hash(second), F.least(F.lit(run), parts - start)))
+    return placed.repartitionById(parts, F.col(cell))
 
 
 # Projection and filtering.

@@ -231,14 +231,15 @@ def books_borrowed_together(loans: DataFrame, books: DataFrame, k: int = 3) -> D
 
     A reader counts once for a book, however often it was lent to them. Each pair of a reader's
     books is formed once, and the other direction is added after counting. Readers share few pairs,
-    so pairs are dealt out before they are counted, to tasks whose number grows with them.
+    so pairs are dealt out before they are counted, to tasks whose number grows with them. Each task passes on
+    the best ``k`` of a book only, so the pairs of one book are kept to few tasks.
     """
     known = books.select("book_id", "title")
     read = loans.select("user_id", "book_id").distinct().join(known.select("book_id"), "book_id", "left_semi")
-    other = read.select("user_id", F.col("book_id").alias("companion_id"))
     n_pairs = read.groupBy("user_id").count().agg(F.sum(F.expr("count * (count - 1) div 2"))).first()[0] or 0
-    pairs = read.join(other, "user_id").where("book_id < companion_id").select("book_id", "companion_id")
-    shared = deal(pairs, ["book_id", "companion_id"], n_pairs).groupBy("book_id", "companion_id").agg(
+    same_reader = F.expr("a.user_id = b.user_id AND a.book_id < b.book_id")
+    pairs = read.alias("a").join(read.alias("b"), same_reader).select("a.book_id", F.col("b.book_id").alias("companion_id"))
+    shared = deal(pairs, ["book_id", "companion_id"], n_pairs, "_cell").groupBy("_cell", "book_id", "companion_id").agg(
         F.count(F.lit(1)).alias("shared_readers")
     )
     directions = F.array(

@@ -4,6 +4,8 @@ large inputs never runs in a single partition."""
 import contextlib
 import io
 
+from pyspark.sql import functions as F
+
 from strata.plans import events, orders, sales, staff
 from strata.session import read_table
 
@@ -102,3 +104,28 @@ def test_pairs_of_books_are_dealt_to_more_tasks_as_they_grow(spark, monkeypatch)
     found = library.books_borrowed_together(loans, books)
     assert f"{40 * 45 // 500 + 1}), REPARTITION_BY_NUM" in plan(found)
     assert found.where("book_id = 4").select("companion_id", "shared_readers").collect() == [(0, 40), (1, 40), (2, 40)]
+
+
+def test_pairs_of_one_book_meet_in_few_tasks(spark, monkeypatch):
+    from strata.operators import relational
+    from strata.plans import library
+
+    monkeypatch.setattr(relational, "ROWS_A_TASK", 50)
+    pairs = spark.range(100).join(spark.range(100).toDF("other"), F.expr("id < other"))
+    placed = relational.deal(pairs, ["id", "other"], 4950, "cell").withColumn("task", F.spark_partition_id())
+    assert placed.where("cell <> task").count() == 0 and placed.rdd.getNumPartitions() == 109
+    tasks = placed.select(F.explode(F.array("id", "other")).alias("book"), "task").groupBy("book").agg(F.count_distinct("task").alias("n"))
+    assert tasks.agg(F.max("n")).first()[0] <= 22
+
+    # Repeated loans, unknown books, and loans without a reader or a book.
+    loans = [(u, b) for u in range(30) for b in range(12) if (u + b) % 3] * 2 + [(None, 1), (None, 2), (1, None), (1, 99), (2, 99)]
+    books = spark.createDataFrame([*((b, f"t{b % 5}") for b in range(12)), (12, "unread"), (None, "none")], "book_id long, title string")
+    found = library.books_borrowed_together(spark.createDataFrame(loans, "user_id long, book_id long"), books)
+    shared = lambda a, b: sum((u + a) % 3 > 0 and (u + b) % 3 > 0 for u in range(30))
+    want = []
+    for a in range(12):
+        best = sorted((-shared(a, b), b) for b in range(12) if b != a)[:3]
+        want += [(a, i, b, f"t{b % 5}", -n) for i, (n, b) in enumerate(best, 1)]
+    assert sorted(map(tuple, found.collect())) == want
+    # Both sides of the join of a reader's books read one shuffle.
+    assert "ReusedExchange" in plan(found)
