api_paged_extract: many pages take few tasks

Symptom: Requesting many pages took far more Python CPU than the pages need.
Evidence: Each task asked for 20 pages only, and a Python worker spends about 45 ms on collecting garbage after every task, more than on the pages themselves.
Fix: Once there are four tasks for each core, tasks request more pages, up to 100. They pass on responses in batches of 20, so they hold no more at once.
Effect: at 1 GB of input CPU 1005 -> 898 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.09 GB, longest task 66 -> 85 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4575 -> 3619 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.53 GB, longest task 357 -> 363 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 1052 -> 942 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.09 GB, longest task 64 -> 105 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -9,6 +9,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -20,8 +21,14 @@ from strata.sources.tables import TableStore
 # Executors run these functions without this package installed: ship them by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Pages that one task requests.
-PAGES_A_TASK = 20
+#: Pages that one task requests, at least and at most. Each task costs a Python worker some CPU of its own, so
+#: there are no more small tasks than keep all cores busy.
+PAGES_A_TASK, MOST_PAGES_A_TASK = 20, 100
+
+#: Pages whose responses a task holds at once.
+PAGES_A_BATCH = 20
+
+RESPONSE = pa.schema({"page": pa.int32(), "status": pa.int32(), "size_bytes": pa.int64(), "error": pa.string(), "body": pa.string()})
 
 RESPONSES, REQUESTS = "api.responses", "api.requests"
 
@@ -40,14 +47,19 @@ class PageReader(DataSourceReader):
     def partitions(self) -> list[Pages]:
         return [Pages(first, min(first + self.together - 1, self.pages)) for first in range(1, self.pages + 1, self.together)] or [Pages(1, 0)]
 
-    def read(self, partition: Pages) -> Iterator[tuple]:
-        for page in range(partition.first, partition.last + 1):
-            try:
-                status, body = self.transport(self.url, {"page": str(page)})
-                error = None if 200 <= status < 300 else f"HTTP {status}"
-            except Exception as exc:
-                status, body, error = None, "", str(exc)
-            yield page, status, len(body.encode()), error, None if error else body
+    def read(self, partition: Pages) -> Iterator[pa.RecordBatch]:
+        for first in range(partition.first, partition.last + 1, PAGES_A_BATCH):
+            pages = range(first, min(first + PAGES_A_BATCH, partition.last + 1))
+            columns = zip(*(self.response(page) for page in pages))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, RESPONSE.types)], schema=RESPONSE)
+
+    def response(self, page: int) -> tuple:
+        try:
+            status, body = self.transport(self.url, {"page": str(page)})
+            error = None if 200 <= status < 300 else f"HTTP {status}"
+        except Exception as exc:
+            status, body, error = None, "", str(exc)
+        return page, status, len(body.encode()), error, None if error else body
 
 
 def paged_api(transport: Transport) -> type[DataSource]:
@@ -73,7 +85,9 @@ def extract_pages(spark: SparkSession, store: TableStore, transport: Transport,
     Every page is requested once and its response stored; the table of requests lists their status, size
     and error."""
     spark.dataSource.register(paged_api(transport))
-    store.replace(RESPONSES, spark.read.format("paged_api").options(url=url, pages=pages).load())
+    share = pages // (4 * spark.sparkContext.defaultParallelism)
+    together = min(max(share, PAGES_A_TASK), MOST_PAGES_A_TASK)
+    store.replace(RESPONSES, spark.read.format("paged_api").options(url=url, pages=pages, pages_a_task=together).load())
     responses = store.read(RESPONSES)
     store.replace(REQUESTS, responses.drop("body"))
     return normalize_api_payload(responses.where("error IS NULL"), "body", record, keep=["page"])

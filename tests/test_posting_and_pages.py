@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strata.functions.nested import decode_payload, json_fields
 from strata.plans import orders, posting, skills
 from strata.sources.html import Selector, extract_records
-from strata.sources.paged_api import REQUESTS, extract_pages, paged_api
+from strata.sources.paged_api import REQUESTS, RESPONSES, extract_pages, paged_api
 from strata.sources.tables import TableStore
 from strata.session import read_table
 from tests.conftest import assert_matches_sql
@@ -45,6 +45,27 @@ def test_pages_are_read_in_parts(spark, tmp_path):
     assert {r.page: r.error for r in store.read(REQUESTS).where("error IS NOT NULL").collect()} == {2: "HTTP 500", 3: "connection lost"}
 
 
+def test_many_pages_take_few_tasks(spark, tmp_path):
+    # Made-up responses: every seventh page fails, and every page has one record, some of them empty.
+    def transport(url, params):
+        page = int(params["page"])
+        return (503, "") if page % 7 == 0 else (200, f'{{"data": [{{"id": {page if page % 5 else "null"}}}]}}')
+
+    def extracted(pages):
+        store = TableStore(spark, f"{tmp_path}/{pages}")
+        rows = extract_pages(spark, store, transport, "x", pages, spark.range(0).schema)
+        answered = [p for p in range(1, pages + 1) if p % 7]
+        assert sorted((r.page, r.id) for r in rows.collect()) == [(p, p if p % 5 else None) for p in answered]
+        requests = {r.page: (r.status, r.size_bytes, r.error) for r in store.read(REQUESTS).collect()}
+        assert requests == {p: (200, len(transport("x", {"page": p})[1]), None) if p % 7 else (503, 0, "HTTP 503") for p in range(1, pages + 1)}
+        return store.read(RESPONSES).select(F.input_file_name()).distinct().count()
+
+    # Each task writes a file.
+    cores = spark.sparkContext.defaultParallelism
+    assert extracted(0) == 0 and extracted(45) == 3
+    assert extracted(200 * cores) == 4 * cores
+
+
 def test_json_numbers_keep_their_spelling(spark):
     texts = {
         '{"k": 1.50}': "1.50", '{"k":1e3}': "1e3", '{"k": [1.0, {"a": -0}]}': '[1.0,{"a":-0}]', '{"k":true}': "true", '{"k":"1.0"}': "1.0", '{"K":1}': None,
