@@ -129,16 +129,18 @@ def key_bitmaps(rows: DataFrame, key: str) -> DataFrame:
     return rows.where(F.col(key).isNotNull()).groupBy(F.bitmap_bucket_number(key).alias("bucket")).agg(place)
 
 
-def unseen_keys(batch: DataFrame, loaded: DataFrame, key: str) -> DataFrame:
+def unseen_keys(batch: DataFrame, loaded: DataFrame, key: str, whole: bool = False) -> DataFrame:
     """Rows of ``batch`` whose key isn't in ``loaded``, :func:`key_bitmaps` of any number of loads: the
     insert-only half of a merge.
 
-    Only buckets that the batch has keys in are read, so a late row with an old key costs one bucket. A
-    null key is never in the index.
+    Only buckets that the batch has keys in are read, so a late row with an old key costs one bucket. For a
+    batch known to repeat all loaded keys, ``whole`` spares the passes over it that find these buckets. A null
+    key is never in the index.
     """
-    wanted = batch.select(F.bitmap_bucket_number(key).alias("bucket")).distinct()
-    few = [r.bucket for r in wanted.limit(FILTERED_BUCKETS + 1).collect()]
-    loaded = loaded.where(F.col("bucket").isin(few)) if len(few) <= FILTERED_BUCKETS else loaded.join(wanted, "bucket", "left_semi")
+    if not whole:
+        wanted = batch.select(F.bitmap_bucket_number(key).alias("bucket")).distinct()
+        few = [r.bucket for r in wanted.limit(FILTERED_BUCKETS + 1).collect()]
+        loaded = loaded.where(F.col("bucket").isin(few)) if len(few) <= FILTERED_BUCKETS else loaded.join(wanted, "bucket", "left_semi")
     held = loaded.groupBy(F.col("bucket").alias("_bucket")).agg(F.bitmap_or_agg("bits").alias("_bits"))
     place = F.bitmap_bit_position(key)
     byte = F.conv(F.hex(F.substring("_bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")

@@ -105,8 +105,10 @@ class StarSchema:
             ]
         )
 
-    def load(self, batch: DataFrame, load_id: str) -> None:
-        """Insert-only load of one batch of landed order rows under ``load_id``; a load that counts already stays."""
+    def load(self, batch: DataFrame, load_id: str, whole: bool = False) -> None:
+        """Insert-only load of one batch of landed order rows under ``load_id``; a load that counts already stays.
+
+        ``whole`` tells that the batch repeats all rows loaded before, so that it needs the whole index of keys."""
         commits = self._commits()
         if commits is not None and not commits.where(F.col("load_id") == load_id).isEmpty():
             return
@@ -118,7 +120,7 @@ class StarSchema:
             return self.spark.read.schema(self._schema(name)).parquet(path)
 
         # Whether a key is loaded doesn't depend on which delivery is picked, so loaded orders go before the shuffle.
-        unseen = batch if commits is None else unseen_keys(batch, self.dimension(self.KEYS), "o_orderkey")
+        unseen = batch if commits is None else unseen_keys(batch, self.dimension(self.KEYS), "o_orderkey", whole)
         fresh = first_delivery(unseen, "o_orderkey", "_loaded_at").withColumn(
             "_date_name", F.date_format("o_orderdate", "yyyy-MM-dd")
         )
@@ -158,7 +160,7 @@ def star_load_incremental(
     star = StarSchema(spark, root)
     earlier = order_source.where(F.col("_loaded_at") < F.lit(cutoff).cast("timestamp_ntz"))
     star.load(earlier, "first")
-    star.load(order_source, "second")
+    star.load(order_source, "second", whole=True)
     return star.facts_of_load("second")
 
 

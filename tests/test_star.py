@@ -171,3 +171,19 @@ def test_loaded_orders_leave_before_deliveries_are_grouped(spark, tmp_path, monk
     # Keys 1 and 2 are loaded; a row without a key is never known to be.
     assert grouped == [5]
     assert sorted(((r.o_orderkey, r.status_name) for r in star.facts_of_load("b").collect()), key=str) == [(3, "P"), (None, "F")]
+
+
+def test_a_batch_that_repeats_all_keys_is_read_once(spark, tmp_path):
+    index = f"{tmp_path}/index"
+    loaded, asked = [1, 2, 40_000, -7], [1, 2, 3, 40_000, -7, -8, 10**12, 1, 3, None]
+    key_bitmaps(spark.createDataFrame([(k,) for k in loaded], "k long"), "k").write.parquet(index)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    batch = spark.createDataFrame(spark.sparkContext.parallelize([(k,) for k in asked], 2).map(counted), "k long")
+    found = unseen_keys(batch, spark.read.parquet(index), "k", whole=True)
+    assert sorted((r.k for r in found.collect()), key=str) == sorted([3, 3, -8, 10**12, None], key=str)
+    assert read.value == len(asked)
